@@ -81,3 +81,17 @@ def lookup_join(
         .drop(_BUCKETS)
     )
     return salted_facts.join(salted_dim, [key, _SALT], how).drop(_SALT)
+
+
+def semi_join_unique(facts: DataFrame, keys: DataFrame, key: str, key_source: DataFrame | None = None) -> DataFrame:
+    """Fact rows whose key is in ``keys`` (a frame of distinct keys), skew-safe."""
+    return lookup_join(facts, keys.select(key), key, "inner", key_source=key_source)
+
+
+def anti_join_unique(facts: DataFrame, dim: DataFrame, key: str, key_source: DataFrame | None = None) -> DataFrame:
+    """Fact rows whose key has no row in ``dim`` (unique on key), skew-safe.
+
+    Null keys never match, so their rows are kept, as in SQL's NOT EXISTS.
+    """
+    hit = dim.select(key).distinct().withColumn("__hit", F.lit(True))
+    return lookup_join(facts, hit, key, "left", key_source=key_source).where(F.col("__hit").isNull()).drop("__hit")
