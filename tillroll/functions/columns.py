@@ -42,3 +42,19 @@ def hashed_uniform(seed: int, tag: str, *ids: Column) -> Column:
     """
     key = F.concat_ws(":", F.lit(str(seed)), F.lit(tag), *[c.cast("string") for c in ids])
     return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint")
+
+
+def wall_clock_instant(ts: str) -> Column:
+    """A zoned TIMESTAMP whose UTC reading equals the zone-less ``ts``.
+
+    Event-time watermarks and windows need zoned timestamps.  Mapping the
+    wall clock as if it were UTC keeps day windows aligned with the stored
+    dates in every session time zone and avoids daylight-saving gaps.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ts)))
+
+
+def utc_day(instant: Column) -> Column:
+    """Calendar date of a zoned timestamp read in UTC, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
