@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# One timestamp text form for both directions, with microseconds, so a round
-# trip keeps every timestamp exactly.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Timestamp text form: written with microseconds so a round trip keeps every
+# timestamp exactly; on reading the fraction is optional, so exports that
+# carry whole seconds ("2024-01-01 00:00:00") parse too.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 _CSV_OPTIONS = {
     "header": "true",
