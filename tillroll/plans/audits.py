@@ -141,23 +141,30 @@ def late_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def filled_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+def filled_order_totals(orders: DataFrame, items: DataFrame, null_if_any_null: bool = False) -> DataFrame:
     """Orders with total_amount set to the sum of their lines, where they have lines.
 
-    A null sum (all subtotals null) is written as null.  Orders without lines
-    keep their total; lines of unknown orders change nothing.  Idempotent.
+    Null subtotals are skipped and an all-null sum is written as null; with
+    ``null_if_any_null`` one null subtotal makes the total null.  Orders
+    without lines keep their total; lines of unknown orders change nothing.
+    Idempotent.
     """
-    sums = items.groupBy("order_id").agg(F.sum("price_at_purchase").cast("decimal(18,2)").alias("total_amount"))
+    total = F.sum("price_at_purchase")
+    if null_if_any_null:
+        total = F.when(F.count_if(F.col("price_at_purchase").isNull()) > 0, F.lit(None)).otherwise(total)
+    sums = items.groupBy("order_id").agg(total.cast("decimal(18,2)").alias("total_amount"))
     return update_by_key(orders, sums, "order_id", ["total_amount"])
 
 
-def fill_order_totals_table(spark: SparkSession, orders_path: str, items: DataFrame) -> DataFrame:
+def fill_order_totals_table(
+    spark: SparkSession, orders_path: str, items: DataFrame, null_if_any_null: bool = False
+) -> DataFrame:
     """Rewrite the orders table at ``orders_path`` with totals filled from ``items``.
 
     The table is replaced as one unit; no order is inserted.
     """
     orders = spark.read.parquet(orders_path)
-    replace_table(filled_order_totals(orders, items), orders_path)
+    replace_table(filled_order_totals(orders, items, null_if_any_null), orders_path)
     return spark.read.parquet(orders_path)
 
 

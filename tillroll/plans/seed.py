@@ -117,7 +117,7 @@ def seed_tables(
     )
     append_rows(headers, orders_path)
     append_rows(lines, items_path)
-    fill_order_totals_table(spark, orders_path, spark.read.parquet(items_path))
+    fill_order_totals_table(spark, orders_path, spark.read.parquet(items_path), null_if_any_null=True)
     written = spark.read.parquet(orders_path)
     counts = spark.read.parquet(items_path).groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("line_count"))
     return written.join(counts, "order_id").select(

@@ -28,7 +28,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     extra scan and may pick narrower types than the data needs; jobs pass
     their declared schema.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    # An unquoted empty field is null and a quoted "" is an empty string.
+    # Spark turns a field into null when it equals nullValue, and both kinds
+    # of empty field would equal the default "", so the parser is told to
+    # report unquoted empty fields as \N, which then maps to null.
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", "\\N")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("mode", "FAILFAST").csv(path)
