@@ -21,8 +21,9 @@ value in code-point order.
 Plan shape: one shuffle join of lines with completed orders on order_id (the
 status filter and column pruning reach the Parquet scan), a skew-safe lookup
 join to the catalog (a best-selling product holds a large share of lines),
-then one partially aggregated roll-up per (day, order, category) that
-both the totals and the top-category branch read, so the join runs once.
+then one GROUPING SETS aggregation that rolls the lines up per (day,
+category) and per (day, order) in a single shuffle, and a small per-day
+fold of those roll-ups.  The join runs once.
 """
 
 from __future__ import annotations
@@ -67,67 +68,67 @@ def _dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("order_date").isNotNull()).withColumn("report_date", day_of("order_date"))
 
 
-def _order_category_rollup(lines: DataFrame) -> DataFrame:
-    """Lines rolled up per (day, order, category): line count and amount.
+def _day_rollups(lines: DataFrame) -> DataFrame:
+    """Completed lines rolled up two ways in one pass (GROUPING SETS).
 
-    Both report branches read this one partially aggregated shuffle (Spark
-    reuses the exchange), so the join below it runs once.
+    * per (day, category): ``lines`` - the line count that ranks categories;
+    * per (day, order): ``amount`` - the order's total_amount once per line.
+
+    One Expand feeds one partially aggregated shuffle, so the line join
+    below runs once even though the report needs both roll-ups.
     """
-    return _dated(lines).groupBy("report_date", "order_id", "category").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("amount")
+    return _dated(lines).groupingSets(
+        [["report_date", "category"], ["report_date", "order_id"]], "report_date", "category", "order_id"
+    ).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_amount").alias("amount"),
     )
 
 
-def _top_category(per_day_category: DataFrame, nulls_compete: bool) -> DataFrame:
-    """The category with most lines per day; ties to the smallest value.
+# grouping_id of each roll-up: a bit is set for every column left out.
+_BY_CATEGORY = 1  # order_id left out
+_BY_ORDER = 2  # category left out
+
 
-    ``min_by`` over (-lines, [is null,] category) picks it in one
-    aggregation, with no window sort.  With ``nulls_compete`` a null
-    category is a value of its own that sorts after every string.
+def _report(lines: DataFrame, nulls_compete: bool) -> DataFrame:
+    """Fold both roll-ups into one row per day.
+
+    Revenue sums the per-order amounts (nulls skipped, null when all are
+    null); orders counts the per-order rows; the top category is picked
+    with ``min_by`` over (-lines, [is null,] category), i.e. most lines,
+    then the smallest value - no window sort.
     """
-    counts = per_day_category.groupBy("report_date", "category").agg(F.sum("lines").alias("items_sold"))
+    by_cat = F.col("gid") == _BY_CATEGORY
+    by_order = F.col("gid") == _BY_ORDER
     if nulls_compete:
-        key = F.struct(-F.col("items_sold"), F.col("category").isNull(), F.col("category"))
+        rank_key = F.when(by_cat, F.struct(-F.col("lines"), F.col("category").isNull(), F.col("category")))
     else:
-        counts = counts.where(F.col("category").isNotNull())
-        key = F.struct(-F.col("items_sold"), F.col("category"))
-    return counts.groupBy("report_date").agg(F.min_by("category", key).alias("top_selling_category"))
-
-
-def _daily_totals(rollup: DataFrame) -> DataFrame:
-    return rollup.groupBy("report_date").agg(
-        F.sum("amount").alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
+        rank_key = F.when(by_cat & F.col("category").isNotNull(), F.struct(-F.col("lines"), F.col("category")))
+    return _day_rollups(lines).groupBy("report_date").agg(
+        F.sum(F.when(by_order, F.col("amount"))).alias("total_revenue"),
+        F.count_if(by_order).alias("total_orders"),
+        F.min_by("category", rank_key).alias("top_selling_category"),
     )
 
 
 def daily_report(lines: DataFrame) -> DataFrame:
     """Upsert-version report from completed lines: zero-filled revenue, non-null top."""
-    rollup = _order_category_rollup(lines)
-    return (
-        _daily_totals(rollup)
-        .join(_top_category(rollup, nulls_compete=False), "report_date", "left")
-        .select(
-            "report_date",
-            F.coalesce(F.col("total_revenue"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),
-            "total_orders",
-            "top_selling_category",
-        )
+    return _report(lines, nulls_compete=False).select(
+        "report_date",
+        F.coalesce(F.col("total_revenue"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),
+        "total_orders",
+        "top_selling_category",
     )
 
 
 def daily_report_model(lines: DataFrame) -> DataFrame:
     """Model-version report: null revenue kept, null category ranked (ties: null last)."""
-    rollup = _order_category_rollup(lines)
-    return (
-        _daily_totals(rollup)
-        .join(_top_category(rollup, nulls_compete=True), "report_date")
-        .select(
-            "report_date",
-            F.col("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
-            "total_orders",
-            "top_selling_category",
-        )
+    return _report(lines, nulls_compete=True).select(
+        "report_date",
+        F.col("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
+        "total_orders",
+        "top_selling_category",
     )
 
 
