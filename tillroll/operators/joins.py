@@ -32,12 +32,13 @@ def hot_keys(keys: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFra
     every bucket ends up the size of an ordinary key at the threshold.
     """
     counted = keys.where(F.col(key).isNotNull()).select(key)
-    threshold = counted.select((F.count(F.lit(1)) * F.lit(hot_share)).alias("t")).scalar()
+    threshold = counted.select(F.greatest(F.count(F.lit(1)) * F.lit(hot_share), F.lit(1.0)).alias("t")).scalar()
     return (
         counted.groupBy(key)
         .agg(F.count(F.lit(1)).alias(_ROWS))
-        .where(F.col(_ROWS) >= F.greatest(threshold, F.lit(1.0)))
-        .select(key, F.ceil(F.col(_ROWS) / F.greatest(threshold, F.lit(1.0))).cast("int").alias(_BUCKETS))
+        .withColumn("__t", threshold)
+        .where(F.col(_ROWS) >= F.col("__t"))
+        .select(key, F.ceil(F.col(_ROWS) / F.col("__t")).cast("int").alias(_BUCKETS))
     )
 
 

@@ -91,27 +91,37 @@ _BY_CATEGORY = 1  # order_id left out
 _BY_ORDER = 2  # category left out
 
 
-def _report(lines: DataFrame, nulls_compete: bool) -> DataFrame:
-    """Fold both roll-ups into one row per day.
+def _rank_key(nulls_compete: bool) -> Column:
+    """Ordering key of the top-category pick: most lines, then smallest value.
 
-    Revenue sums the per-order amounts (nulls skipped, null when all are
-    null); orders counts the per-order rows; the top category is picked
-    with ``min_by`` over (-lines, [is null,] category), i.e. most lines,
-    then the smallest value - no window sort.
+    With ``nulls_compete`` a null category is a value of its own that sorts
+    after every string; otherwise null categories are not candidates.
     """
     by_cat = F.col("gid") == _BY_CATEGORY
-    by_order = F.col("gid") == _BY_ORDER
     if nulls_compete:
-        rank_key = F.when(by_cat, F.struct(-F.col("lines"), F.col("category").isNull(), F.col("category")))
-    else:
-        rank_key = F.when(by_cat & F.col("category").isNotNull(), F.struct(-F.col("lines"), F.col("category")))
-    return _day_rollups(lines).groupBy("report_date").agg(
+        return F.when(by_cat, F.struct(-F.col("lines"), F.col("category").isNull(), F.col("category")))
+    return F.when(by_cat & F.col("category").isNotNull(), F.struct(-F.col("lines"), F.col("category")))
+
+
+def _fold_days(rollups: DataFrame, *tops: tuple[str, bool]) -> DataFrame:
+    """Fold the roll-ups into one row per day: revenue, orders and top categories.
+
+    Revenue sums the per-order amounts (nulls skipped, null when all are
+    null); orders counts the per-order rows; each top category is picked
+    with ``min_by`` over its rank key - no window sort.
+    """
+    by_order = F.col("gid") == _BY_ORDER
+    return rollups.groupBy("report_date").agg(
         F.sum(F.when(by_order, F.col("amount"))).alias("total_revenue"),
         F.count_if(by_order).alias("total_orders"),
-        F.min_by("category", rank_key).alias("top_selling_category"),
+        *[F.min_by("category", _rank_key(nulls)).alias(name) for name, nulls in tops],
     )
 
 
+def _report(lines: DataFrame, nulls_compete: bool) -> DataFrame:
+    return _fold_days(_day_rollups(lines), ("top_selling_category", nulls_compete))
+
+
 def daily_report(lines: DataFrame) -> DataFrame:
     """Upsert-version report from completed lines: zero-filled revenue, non-null top."""
     return _report(lines, nulls_compete=False).select(
@@ -201,31 +211,45 @@ def daily_sales_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_rule_differences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days where the two report versions disagree on revenue or top category."""
-    lines = _sources_lines(spark, source_dir)
-    a = daily_report(lines).select(
-        "report_date", F.col("total_revenue").alias("revenue_a"), F.col("top_selling_category").alias("top_a")
-    )
-    b = daily_report_model(lines).select(
-        "report_date", F.col("total_revenue").alias("revenue_b"), F.col("top_selling_category").alias("top_b")
+    """Days where the two report versions disagree on revenue or top category.
+
+    Both versions come out of one fold of the same roll-ups, so the lines
+    are joined and aggregated once.
+    """
+    folded = _fold_days(_day_rollups(_sources_lines(spark, source_dir)), ("top_a", False), ("top_b", True))
+    both = folded.select(
+        "report_date",
+        F.coalesce(F.col("total_revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue_a"),
+        F.col("total_revenue").cast("decimal(28,2)").alias("revenue_b"),
+        "top_a",
+        "top_b",
     )
-    differs: Column = ~F.col("revenue_a").eqNullSafe(F.col("revenue_b")) | ~F.col("top_a").eqNullSafe(F.col("top_b"))
-    return a.join(b, "report_date").where(differs).select("report_date", "revenue_a", "revenue_b", "top_a", "top_b")
+    differs = ~F.col("revenue_a").eqNullSafe(F.col("revenue_b")) | ~F.col("top_a").eqNullSafe(F.col("top_b"))
+    return both.where(differs)
 
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows at each report stage: orders read, completed lines extracted, report days."""
+    """Rows at each report stage: orders read, completed lines extracted, report days.
+
+    The two line counts come from one aggregation over the joined lines.
+    """
     s = RetailSources(spark, source_dir)
     lines = completed_lines(s.store_orders, s.order_items, s.products)
-    stages = [
-        s.store_orders.agg(F.lit("orders").alias("stage"), F.count(F.lit(1)).alias("rows"), F.lit(1).alias("i")),
-        lines.agg(F.lit("extracted").alias("stage"), F.count(F.lit(1)).alias("rows"), F.lit(2).alias("i")),
-        _dated(lines).agg(
-            F.lit("report").alias("stage"), F.count_distinct("report_date").alias("rows"), F.lit(3).alias("i")
-        ),
-    ]
-    out = stages[0].unionByName(stages[1]).unionByName(stages[2])
-    return out.orderBy("i").select("stage", "rows")
+    line_counts = lines.agg(
+        F.count(F.lit(1)).alias("extracted"), F.count_distinct(day_of("order_date")).alias("report")
+    )
+    orders = s.store_orders.agg(
+        F.lit(1).alias("i"), F.lit("orders").alias("stage"), F.count(F.lit(1)).alias("rows")
+    )
+    line_stages = line_counts.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(2).alias("i"), F.lit("extracted").alias("stage"), F.col("extracted").alias("rows")),
+                F.struct(F.lit(3).alias("i"), F.lit("report").alias("stage"), F.col("report").alias("rows")),
+            )
+        )
+    )
+    return orders.unionByName(line_stages).orderBy("i").select("stage", "rows")
 
 
 def daily_revenue_order_grain(spark: SparkSession, source_dir: str) -> DataFrame:

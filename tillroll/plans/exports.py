@@ -52,7 +52,9 @@ ENRICHED_SCHEMA = T.StructType(
 
 def write_enriched_lines(df: DataFrame, out_path: str) -> DataFrame:
     """Write the wide line table partitioned by order month; return it as read back."""
-    write_parquet(df, out_path, partition_by=["order_month"])
+    # Rebalance by month: AQE splits a heavy month over several tasks and
+    # packs light months together, so files come out at a steady size.
+    write_parquet(df.hint("rebalance", "order_month"), out_path, partition_by=["order_month"])
     return df.sparkSession.read.schema(ENRICHED_SCHEMA).parquet(out_path).select(*ENRICHED_COLUMNS)
 
 

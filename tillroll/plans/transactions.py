@@ -140,7 +140,8 @@ def export_by_month(transactions: DataFrame, out_path: str) -> DataFrame:
     month back touches only that partition folder.
     """
     spark = transactions.sparkSession
-    write_parquet(transactions.withColumn("month", month_of("order_date")), out_path, partition_by=["month"])
+    by_month = transactions.withColumn("month", month_of("order_date")).hint("rebalance", "month")
+    write_parquet(by_month, out_path, partition_by=["month"])
     schema = T.StructType(schemas.TRANSACTIONS.fields + [T.StructField("month", T.DateType())])
     written = spark.read.schema(schema).parquet(out_path)
     return written.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
