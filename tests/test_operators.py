@@ -117,3 +117,20 @@ def test_top_pairs_match_brute_force(spark):
     want = sorted(pairs.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     got = [(r.product_a, r.product_b, r.orders) for r in top_pairs(df, n=5, seed_products=3).orderBy("rank").collect()]
     assert got == [(a, b, n) for (a, b), n in want]
+
+
+def test_lookup_join_salts_without_randomness(spark):
+    facts = _skewed_facts(spark)
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 50)], "k long, name string")
+    plan = lookup_join(facts, dim, "k", hot_share=0.01)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rand(" not in plan and "xxhash64" in plan
+
+
+def test_copies_collapse_and_expand_back(spark):
+    from tillroll.operators.joins import collapse_copies, expand_copies
+
+    rows = [(1, "a")] * 50 + [(2, None)] * 3 + [(3, "c")]
+    df = spark.createDataFrame(rows, "k long, v string")
+    collapsed = collapse_copies(df)
+    assert collapsed.count() == 3
+    assert Counter(tuple(r) for r in expand_copies(collapsed).collect()) == Counter(rows)

@@ -52,12 +52,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (at most one row per key) on ``key``, salting hot keys.
 
-    ``how`` is ``inner`` or ``left``.  Rows of a hot key get a random salt in
+    ``how`` is ``inner`` or ``left``.  Rows of a hot key get a salt in
     ``[0, buckets)`` and the dimension row of that key is repeated once per
     salt, so the hot key's rows spread over ``buckets`` join tasks.  Other
     keys keep salt 0 and join as usual; Spark still picks a broadcast join
     when the dimension is small enough by its own size checks.
 
+    The salt is a hash of the whole fact row, never a random number, so a
+    task recomputed after an executor loss sends every row to the same
+    bucket as before.  Identical rows share a bucket: callers whose facts
+    may hold many copies of one row collapse them to a count first.
+
     ``key_source`` names where to count keys (defaults to ``facts``); pass a
     one-column scan of the base table when ``facts`` is an expensive plan.
     The result is exact: each fact row meets each matching dimension row
@@ -66,13 +71,12 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     hot = F.broadcast(hot_keys(key_source if key_source is not None else facts.select(key), key, hot_share))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot, key, "left")
         .withColumn(
             _SALT,
-            F.when(F.col(_BUCKETS).isNull(), F.lit(0)).otherwise(
-                F.floor(F.rand() * F.col(_BUCKETS)).cast("int")
-            ),
+            F.when(F.col(_BUCKETS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_BUCKETS)).cast("int")),
         )
         .drop(_BUCKETS)
     )
@@ -96,3 +100,20 @@ def anti_join_unique(facts: DataFrame, dim: DataFrame, key: str, key_source: Dat
     """
     hit = dim.select(key).distinct().withColumn("__hit", F.lit(True))
     return lookup_join(facts, hit, key, "left", key_source=key_source).where(F.col("__hit").isNull()).drop("__hit")
+
+
+COPIES = "__copies"
+
+
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row, with how many copies it stands for.
+
+    The aggregation is partial, so a block of copies shrinks map-side before
+    any shuffle.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """Undo ``collapse_copies``: repeat each row as many times as it had copies."""
+    return df.withColumn(COPIES, F.explode(F.array_repeat(F.lit(1), F.col(COPIES).cast("int")))).drop(COPIES)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import anti_join_unique, lookup_join
+from tillroll.operators.joins import anti_join_unique, collapse_copies, expand_copies, lookup_join
 from tillroll.operators.merge import append_with_keys, update_by_key
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import replace_table
@@ -50,12 +50,17 @@ def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unknown_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per product id missing from the catalog: its lines and distinct orders."""
+    """Per product id missing from the catalog: its lines and distinct orders.
+
+    Lines are first collapsed to one row per (order, product) with a line
+    count, so the skew-safe anti-join sees distinct rows and each row left
+    over is one distinct order of its product.
+    """
     s = RetailSources(spark, source_dir)
-    lines = s.order_items.select("order_id", "product_id")
-    unknown = anti_join_unique(lines, s.products, "product_id", key_source=s.order_items.select("product_id"))
+    per_order = s.order_items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    unknown = anti_join_unique(per_order, s.products, "product_id", key_source=s.order_items.select("product_id"))
     return unknown.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count")
+        F.sum("n").alias("line_count"), F.count(F.lit(1)).alias("order_count")
     )
 
 
@@ -113,16 +118,22 @@ def order_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_subtotal_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines of catalog products whose subtotal is not unit price times quantity."""
+    """Lines of catalog products whose subtotal is not unit price times quantity.
+
+    Identical lines are collapsed before the skew-safe catalog lookup and
+    repeated again afterwards, so repeated lines give repeated output rows.
+    """
     s = RetailSources(spark, source_dir)
     priced = lookup_join(
-        s.order_items,
+        collapse_copies(s.order_items),
         s.products.select("product_id", "price"),
         "product_id",
         key_source=s.order_items.select("product_id"),
     ).withColumn("expected", (F.col("price") * F.col("quantity")).cast("decimal(29,2)"))
     bad = ~F.col("expected").eqNullSafe(F.col("price_at_purchase")) | F.col("expected").isNull()
-    return priced.where(bad).select("order_id", "product_id", "quantity", "price_at_purchase", "expected")
+    return expand_copies(priced.where(bad)).select(
+        "order_id", "product_id", "quantity", "price_at_purchase", "expected"
+    )
 
 
 def late_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:

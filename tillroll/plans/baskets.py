@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_completed
 from tillroll.sources.tables import RetailSources
+from tillroll.sources.workspace import ensure_checkpoint_dir
 
 # How many of the most frequent products seed the lower bound.
 SEED_PRODUCTS = 64
@@ -58,9 +59,15 @@ def top_pairs(basket: DataFrame, n: int = 20, seed_products: int = SEED_PRODUCTS
 
 
 def frequently_bought_together(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
-    """The twenty product pairs that occur together in the most completed orders."""
+    """The twenty product pairs that occur together in the most completed orders.
+
+    The baskets feed three passes (supports, the bound, the final count), so
+    they are written once to the shared checkpoint folder instead of
+    joining lines and orders three times.
+    """
     s = RetailSources(spark, source_dir)
-    return top_pairs(baskets(s.store_orders, s.order_items), n)
+    ensure_checkpoint_dir(spark)
+    return top_pairs(baskets(s.store_orders, s.order_items).checkpoint(eager=True), n)
 
 
 FREQUENTLY_BOUGHT_TOGETHER_SQL = """

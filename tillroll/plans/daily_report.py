@@ -50,12 +50,21 @@ def completed_orders(orders: DataFrame) -> DataFrame:
 
 
 def completed_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order line of a completed order whose product exists.
-
-    Columns: order_id, order_date, total_amount, product_id, category.  Null
-    order dates are kept here; the reports drop them.
+    """Order lines of completed orders whose product exists, identical lines collapsed.
+
+    Columns: order_id, product_id, order_date, total_amount, category and
+    ``lines`` - how many order lines the row stands for (repeated lines of
+    one product in one order each count).  Collapsing them before the
+    catalog lookup keeps a block of copies from piling into one join task
+    and shrinks the shuffle.  Null order dates are kept; the reports drop
+    them.
     """
-    lines = items.select("order_id", "product_id").join(completed_orders(orders), "order_id")
+    lines = (
+        items.select("order_id", "product_id")
+        .join(completed_orders(orders), "order_id")
+        .groupBy("order_id", "product_id", "order_date", "total_amount")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
     return lookup_join(
         lines,
         products.select("product_id", "category"),
@@ -81,8 +90,8 @@ def _day_rollups(lines: DataFrame) -> DataFrame:
         [["report_date", "category"], ["report_date", "order_id"]], "report_date", "category", "order_id"
     ).agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("total_amount").alias("amount"),
+        F.sum("lines").alias("lines"),
+        F.sum(F.col("total_amount") * F.col("lines")).alias("amount"),
     )
 
 
@@ -147,7 +156,7 @@ def category_line_counts(lines: DataFrame) -> DataFrame:
     return (
         _dated(lines)
         .groupBy("report_date", "category")
-        .agg(F.count(F.lit(1)).alias("items_sold"))
+        .agg(F.sum("lines").alias("items_sold"))
     )
 
 
@@ -175,7 +184,7 @@ def upsert_daily_report(spark: SparkSession, source_dir: str, target_path: str)
     and report rows produced.  Returns the report rows as written.
     """
     obs = Observation("daily_report")
-    lines = _sources_lines(spark, source_dir).observe(obs, F.count(F.lit(1)).alias("extracted"))
+    lines = _sources_lines(spark, source_dir).observe(obs, F.sum("lines").alias("extracted"))
     report = daily_report(lines)
     batch = upsert_by_key(report, target_path, "report_date")
     log.info("extracted %s completed lines", obs.get.get("extracted"))
@@ -236,7 +245,7 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = RetailSources(spark, source_dir)
     lines = completed_lines(s.store_orders, s.order_items, s.products)
     line_counts = lines.agg(
-        F.count(F.lit(1)).alias("extracted"), F.count_distinct(day_of("order_date")).alias("report")
+        F.sum("lines").alias("extracted"), F.count_distinct(day_of("order_date")).alias("report")
     )
     orders = s.store_orders.agg(
         F.lit(1).alias("i"), F.lit("orders").alias("stage"), F.count(F.lit(1)).alias("rows")
@@ -256,7 +265,7 @@ def daily_revenue_order_grain(spark: SparkSession, source_dir: str) -> DataFrame
     """Per day: revenue counting each order once, beside the line-inflated revenue."""
     lines = _dated(_sources_lines(spark, source_dir))
     per_order = lines.groupBy("report_date", "order_id").agg(
-        F.first("total_amount").alias("total_amount"), F.count(F.lit(1)).alias("lines")
+        F.first("total_amount").alias("total_amount"), F.sum("lines").alias("lines")
     )
     return per_order.groupBy("report_date").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0).cast("decimal(28,2)")).alias("order_revenue"),
