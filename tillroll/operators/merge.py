@@ -17,26 +17,20 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import with_row_index
 from tillroll.sources.files import append_parquet
-from tillroll.sources.workspace import path_exists, replace_table
+from tillroll.sources.workspace import path_exists, rename_path, replace_table
 
 log = logging.getLogger(__name__)
 
 
-def _reject_bad_keys(updates: DataFrame, key: list[str]) -> None:
-    """Raise when the batch has a null key or two rows for one key.
-
-    With two rows for a key there is no 'last' row in a distributed batch,
-    so an upsert would be ambiguous.
-    """
-    bad = (
-        updates.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.greatest(*[F.col(k).isNull() for k in key], F.col("n") > 1))
-        .limit(1)
-        .collect()
-    )
-    if bad:
-        raise ValueError(f"batch keys must be unique and non-null; offending key: {bad[0].asDict()}")
+def _batch_stats(batch: DataFrame, key: list[str]):
+    """Rows, rows of the most repeated key and rows with a null key - one job."""
+    per_key = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    any_null = F.greatest(*[F.col(k).isNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNull()
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.max("n"), F.lit(0)).alias("most"),
+        F.count_if(any_null).alias("null_keys"),
+    ).first()
 
 
 def merged_upsert(target: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
@@ -50,9 +44,12 @@ def upsert_by_key(updates: DataFrame, target_path: str, key: list[str] | str) ->
 
     The batch is computed once and written beside the target
     (``<target>.__batch-*``); the checks and the merge read that copy, so
-    the batch's plan never runs twice and its lineage is cut.  An empty
-    batch leaves the target untouched.  Running the same batch twice gives
-    the same table.  Returns the batch as written.
+    the batch's plan never runs twice and its lineage is cut.  The batch
+    must have unique, non-null keys: with two rows for a key there is no
+    'last' row in a distributed batch.  An empty batch leaves the target
+    untouched.  Running the same batch twice gives the same table.  A new
+    target is the batch folder renamed into place.  Returns the batch as
+    written.
     """
     key = [key] if isinstance(key, str) else list(key)
     spark = updates.sparkSession
@@ -60,18 +57,22 @@ def upsert_by_key(updates: DataFrame, target_path: str, key: list[str] | str) ->
     batch_path = f"{target_path}.__batch-{token}"
     updates.write.mode("errorifexists").parquet(batch_path)
     batch = spark.read.parquet(batch_path)
-    n = batch.count()
-    if n == 0:
+    stats = _batch_stats(batch, key)
+    if stats["rows"] == 0:
         log.warning("empty batch: %s left untouched", target_path)
         return batch
-    _reject_bad_keys(batch, key)
+    if stats["most"] > 1 or stats["null_keys"] > 0:
+        raise ValueError(
+            f"batch keys must be unique and non-null: {stats['most']} rows share a key, "
+            f"{stats['null_keys']} keys are null"
+        )
     if path_exists(spark, target_path):
-        target = spark.read.parquet(target_path)
-        content = merged_upsert(target, batch, key)
+        content = merged_upsert(spark.read.parquet(target_path), batch, key)
+        replace_table(content, target_path)
     else:
-        content = batch
-    replace_table(content, target_path)
-    log.info("upserted %d rows into %s", n, target_path)
+        rename_path(spark, batch_path, target_path)
+        batch = spark.read.parquet(target_path)
+    log.info("upserted %d rows into %s", stats["rows"], target_path)
     return batch
 
 

@@ -31,15 +31,16 @@ def _layout(df: DataFrame, order: list[Column] | None, partitions: int | None) -
     return laid.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def _offsets(laid: DataFrame, measure: Column, name: str) -> DataFrame:
+def _offsets(laid: DataFrame, measure: Column, name: str, within: str | None = None) -> DataFrame:
     """Per-partition sum of ``measure`` turned into an exclusive prefix offset.
 
-    The partition totals are one row per partition, so this is a tiny
-    frame; the prefix over it is computed in one task on purpose.
+    The partition totals are one row per partition (and group), so this is
+    a tiny frame; the prefix over it runs in one task on purpose.
     """
-    totals = laid.groupBy(_PID).agg(F.sum(measure).alias("__t"))
-    w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(_PID, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias(name))
+    keys = [_PID] + ([within] if within else [])
+    totals = laid.groupBy(*keys).agg(F.sum(measure).alias("__t"))
+    w = (Window.partitionBy(within) if within else Window).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*keys, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias(name))
 
 
 def with_row_index(
@@ -48,21 +49,27 @@ def with_row_index(
     order: list[Column] | None = None,
     start: int = 1,
     partitions: int | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Add dense row numbers ``start, start+1, ...`` in ``order`` (any order if None).
 
-    ``order`` must be a total order (include a unique tie-break) for the
-    numbering to be repeatable.
+    With ``within`` the numbering restarts for each value of that column,
+    and all groups share one range-partitioned layout.  ``order`` must be a
+    total order (include a unique tie-break) for the numbering to be
+    repeatable.
     """
-    laid = _layout(df, order, partitions)
-    offsets = F.broadcast(_offsets(laid, F.lit(1), "__off"))
+    full = ([F.col(within)] if within else []) + list(order or [])
+    laid = _layout(df, full or None, partitions)
+    keys = [_PID] + ([within] if within else [])
+    offsets = F.broadcast(_offsets(laid, F.lit(1), "__off", within))
+    frame = Window.partitionBy(*keys)
     if order:
-        within = F.row_number().over(Window.partitionBy(_PID).orderBy(*order))
+        within_rank = F.row_number().over(frame.orderBy(*order))
     else:
-        within = F.row_number().over(Window.partitionBy(_PID).orderBy(F.monotonically_increasing_id()))
+        within_rank = F.row_number().over(frame.orderBy(F.monotonically_increasing_id()))
     return (
-        laid.join(offsets, _PID)
-        .withColumn(name, (F.col("__off") + within - 1 + F.lit(start)).cast("bigint"))
+        laid.join(offsets, keys)
+        .withColumn(name, (F.col("__off") + within_rank - 1 + F.lit(start)).cast("bigint"))
         .drop("__off", _PID)
     )
 

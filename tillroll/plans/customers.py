@@ -121,16 +121,35 @@ def rfm_measures(orders: DataFrame) -> DataFrame:
 def rfm_scores(measures: DataFrame, tiles: int = 5) -> DataFrame:
     """Score each measure 1..tiles by its quantile group (NTILE over the sorted buyers).
 
-    Each measure gets a distributed global numbering (ties by user id), so
-    no single task sees all buyers.
+    The three measures are unpivoted into one long frame (measure, value)
+    and numbered within each measure in a single distributed layout - one
+    range partitioning and one checkpoint for all three orderings, ties by
+    user id - then folded back to one row per buyer.
     """
     total = measures.count()
-    scored = measures
-    for measure, score in (("last_order_at", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
-        pos = f"__pos_{measure}"
-        scored = with_row_index(scored, pos, order=[F.col(measure).asc(), F.col("user_id").asc()])
-        scored = scored.withColumn(score, ntile_of(F.col(pos), F.lit(total), tiles)).drop(pos)
-    return scored.select("user_id", "last_order_at", "frequency", "monetary", "r_score", "f_score", "m_score")
+    as_value = {
+        # Microseconds since the epoch of the zone-less time: no zone, no DST folds.
+        "r": F.timestamp_diff(
+            "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("last_order_at")
+        ).cast("decimal(38,2)"),
+        "f": F.col("frequency").cast("decimal(38,2)"),
+        "m": F.col("monetary").cast("decimal(38,2)"),
+    }
+    long = measures.select(
+        "user_id",
+        "last_order_at",
+        "frequency",
+        "monetary",
+        F.explode(F.array(*[F.struct(F.lit(k).alias("measure"), v.alias("value")) for k, v in as_value.items()])).alias("e"),
+    ).select("*", "e.measure", "e.value").drop("e")
+    ranked = with_row_index(long, "pos", order=[F.col("value").asc(), F.col("user_id").asc()], within="measure")
+    scored = ranked.withColumn("tile", ntile_of(F.col("pos"), F.lit(total), tiles))
+    return scored.groupBy("user_id").agg(
+        F.first("last_order_at").alias("last_order_at"),
+        F.first("frequency").alias("frequency"),
+        F.first("monetary").alias("monetary"),
+        *[F.max(F.when(F.col("measure") == k, F.col("tile"))).alias(f"{k}_score") for k in as_value],
+    )
 
 
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -189,7 +189,7 @@ def upsert_daily_report(spark: SparkSession, source_dir: str, target_path: str)
     batch = upsert_by_key(report, target_path, "report_date")
     log.info("extracted %s completed lines", obs.get.get("extracted"))
     log.info("produced %d report rows", batch.count())
-    return batch
+    return batch.select(*REPORT_COLUMNS)
 
 
 def daily_sales_summary_etl(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a file or folder (one metadata operation on HDFS and local disks)."""
     fs, hsrc = _fs(spark, src)
     _, hdst = _fs(spark, dst)
     if not fs.rename(hsrc, hdst):
@@ -82,14 +83,14 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     if not path_exists(spark, path):
-        _rename(spark, staging, path)
+        rename_path(spark, staging, path)
         return None
     aside = f"{path}.__replaced-{token}"
-    _rename(spark, path, aside)
+    rename_path(spark, path, aside)
     try:
-        _rename(spark, staging, path)
+        rename_path(spark, staging, path)
     except Exception:
-        _rename(spark, aside, path)
+        rename_path(spark, aside, path)
         raise
     log.info("replaced table %s (previous version kept at %s)", path, aside)
     return aside
