@@ -257,3 +257,88 @@ def resubmit_cancelled_orders(spark: SparkSession, orders_path: str) -> DataFram
     return keyed.select(
         "order_id", "source_order_id", "user_id", "order_date", "status", "total_amount", "updated_at"
     )
+
+
+def _normalized(col: str):
+    """Outer white space removed and letters lower-cased; null stays null."""
+    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+
+
+def status_spelling_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw status spelling, its repaired form, and whether repair makes it count as completed.
+
+    The report counts only the exact value 'Completed'; this shows how many
+    orders a trim-and-lower-case repair would move into the report.
+    """
+    orders = RetailSources(spark, source_dir).store_orders
+    return (
+        orders.groupBy("status")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .select(
+            "status",
+            _normalized("status").alias("normalized"),
+            "orders",
+            F.coalesce(F.col("status") == "Completed", F.lit(False)).alias("counted_now"),
+            F.coalesce(_normalized("status") == "completed", F.lit(False)).alias("counted_after_repair"),
+        )
+    )
+
+
+def duplicate_user_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose email, trimmed and lower-cased, is shared with another account.
+
+    One row per account in such a group, with the group's size.  Group
+    sizes are counted first, then attached to the accounts through the
+    skew-safe lookup join, so a placeholder address shared by many accounts
+    does not land in one task.
+    """
+    users = RetailSources(spark, source_dir).users.where(F.col("email").isNotNull())
+    keyed = users.select("user_id", "email", _normalized("email").alias("normalized_email"))
+    shared = (
+        keyed.groupBy("normalized_email").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= 2)
+    )
+    return lookup_join(keyed, shared, "normalized_email").select("normalized_email", "user_id", "email", "accounts")
+
+
+def signups_after_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose sign-up time is later than their first order of any status."""
+    s = RetailSources(spark, source_dir)
+    first = (
+        s.store_orders.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("order_date").alias("first_order_at"))
+    )
+    return (
+        s.users.where(F.col("created_at").isNotNull())
+        .join(first, "user_id")
+        .where(F.col("created_at") > F.col("first_order_at"))
+        .select(
+            "user_id",
+            "created_at",
+            "first_order_at",
+            F.timestamp_diff("SECOND", F.col("first_order_at"), F.col("created_at")).cast("bigint").alias("gap_seconds"),
+        )
+    )
+
+
+STATUS_SPELLING_REPAIR_SQL = """
+SELECT status, lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS normalized, CAST(COUNT(*) AS BIGINT) AS orders,
+       COALESCE(status = 'Completed', false) AS counted_now,
+       COALESCE(lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'completed', false) AS counted_after_repair
+FROM store_orders GROUP BY status
+"""
+
+DUPLICATE_USER_EMAILS_SQL = """
+WITH k AS (SELECT user_id, email, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized_email
+           FROM users WHERE email IS NOT NULL),
+g AS (SELECT normalized_email, CAST(COUNT(*) AS BIGINT) AS accounts FROM k GROUP BY 1 HAVING COUNT(*) >= 2)
+SELECT k.normalized_email, k.user_id, k.email, g.accounts FROM k JOIN g USING (normalized_email)
+"""
+
+SIGNUPS_AFTER_FIRST_ORDER_SQL = """
+WITH f AS (SELECT user_id, MIN(order_date) AS first_order_at FROM store_orders
+           WHERE user_id IS NOT NULL AND order_date IS NOT NULL GROUP BY user_id)
+SELECT u.user_id, u.created_at, f.first_order_at,
+       CAST(date_sub('second', f.first_order_at, u.created_at) AS BIGINT) AS gap_seconds
+FROM users u JOIN f USING (user_id) WHERE u.created_at IS NOT NULL AND u.created_at > f.first_order_at
+"""

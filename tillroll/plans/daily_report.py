@@ -436,3 +436,61 @@ WHERE r.report_date IN (
     SELECT CAST(order_date AS DATE) FROM store_orders
     WHERE updated_at >= TIMESTAMP '2025-12-01 00:00:00' AND order_date IS NOT NULL)
 """
+
+
+def report_table_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days where the stored report table differs from a fresh recompute of the report.
+
+    ``state`` is ``changed`` (a value differs), ``missing_in_table`` (the
+    sources have the day, the table not) or ``not_in_sources`` (the table
+    has a day the sources no longer produce).  Use it before an upsert to
+    see what the load will change, or after late updates to find stale days.
+    """
+    s = RetailSources(spark, source_dir)
+    fresh = daily_report(completed_lines(s.store_orders, s.order_items, s.products)).select(
+        "report_date",
+        F.col("total_revenue").alias("fresh_revenue"),
+        F.col("total_orders").alias("fresh_orders"),
+        F.col("top_selling_category").alias("fresh_top"),
+        F.lit(True).alias("in_sources"),
+    )
+    stored = s.daily_sales_summary.select(
+        "report_date",
+        F.col("total_revenue").alias("stored_revenue"),
+        F.col("total_orders").alias("stored_orders"),
+        F.col("top_selling_category").alias("stored_top"),
+        F.lit(True).alias("in_table"),
+    )
+    joined = stored.join(fresh, "report_date", "full_outer")
+    state = (
+        F.when(F.col("in_table").isNull(), F.lit("missing_in_table"))
+        .when(F.col("in_sources").isNull(), F.lit("not_in_sources"))
+        .otherwise(F.lit("changed"))
+    )
+    differs = (
+        F.col("in_table").isNull()
+        | F.col("in_sources").isNull()
+        | ~F.col("stored_revenue").eqNullSafe(F.col("fresh_revenue"))
+        | ~F.col("stored_orders").eqNullSafe(F.col("fresh_orders"))
+        | ~F.col("stored_top").eqNullSafe(F.col("fresh_top"))
+    )
+    return joined.where(differs).select(
+        "report_date", "stored_revenue", "fresh_revenue", "stored_orders", "fresh_orders", "stored_top", "fresh_top",
+        state.alias("state"),
+    )
+
+
+REPORT_TABLE_DRIFT_SQL = f"""
+WITH f AS ({DAILY_REPORT_SQL})
+SELECT COALESCE(t.report_date, f.report_date) AS report_date,
+       t.total_revenue AS stored_revenue, f.total_revenue AS fresh_revenue,
+       t.total_orders AS stored_orders, f.total_orders AS fresh_orders,
+       t.top_selling_category AS stored_top, f.top_selling_category AS fresh_top,
+       CASE WHEN t.report_date IS NULL THEN 'missing_in_table'
+            WHEN f.report_date IS NULL THEN 'not_in_sources' ELSE 'changed' END AS state
+FROM daily_sales_summary t FULL OUTER JOIN f ON t.report_date = f.report_date
+WHERE t.report_date IS NULL OR f.report_date IS NULL
+   OR t.total_revenue IS DISTINCT FROM f.total_revenue
+   OR t.total_orders IS DISTINCT FROM f.total_orders
+   OR t.top_selling_category IS DISTINCT FROM f.top_selling_category
+"""

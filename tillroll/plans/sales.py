@@ -228,3 +228,28 @@ SELECT CAST(hour(order_date) AS INTEGER) AS hour, CAST(COUNT(*) AS BIGINT) AS or
        CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(28,2)) AS revenue
 FROM ({_COMPLETED_ORDERS_SQL}) WHERE order_date IS NOT NULL GROUP BY 1
 """
+
+
+def week_of(ts: str):
+    """Monday of the ISO week holding the timestamp's date."""
+    day = day_of(ts)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def weekly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ISO week (Monday start) of completed orders: orders, revenue once per order, buyers, mean value."""
+    orders = completed(RetailSources(spark, source_dir).store_orders).where(F.col("order_date").isNotNull())
+    return orders.groupBy(week_of("order_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        _revenue().alias("revenue"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.avg(F.col("total_amount").cast("double")).alias("avg_order_value"),
+    )
+
+
+WEEKLY_SALES_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(COUNT(DISTINCT user_id) AS BIGINT) AS buyers, AVG(CAST(total_amount AS DOUBLE)) AS avg_order_value
+FROM ({_COMPLETED_ORDERS_SQL}) WHERE order_date IS NOT NULL GROUP BY 1
+"""
