@@ -65,12 +65,19 @@ def lookup_join(
 
     ``key_source`` names where to count keys (defaults to ``facts``); pass a
     one-column scan of the base table when ``facts`` is an expensive plan.
-    The result is exact: each fact row meets each matching dimension row
-    once.
+    Finding the hot keys is one small job run when the join is built; with
+    no hot key the join is a plain one.  The result is exact: each fact row
+    meets each matching dimension row once.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(key_source if key_source is not None else facts.select(key), key, hot_share))
+    found = hot_keys(key_source if key_source is not None else facts.select(key), key, hot_share)
+    # At most 1/hot_share rows: computed once, then used on both sides as a
+    # small local table instead of being re-derived inside the join plan.
+    rows = found.collect()
+    if not rows:
+        return facts.join(dim, key, how)
+    hot = F.broadcast(facts.sparkSession.createDataFrame(rows, found.schema))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot, key, "left")

@@ -111,7 +111,8 @@ def category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("category")
         .agg(_revenue("revenue").alias("revenue"))
     )
-    total = per_category.select(F.sum("revenue")).scalar()
+    # The window spans the per-category rows only - one row per category.
+    total = F.sum("revenue").over(Window.partitionBy())
     return per_category.select(
         "category",
         "revenue",
