@@ -2,7 +2,7 @@
 
     python -m tillroll.cli list
     python -m tillroll.cli run daily_sales_summary_etl --source s3a://shop/raw --output s3a://shop/out/daily
-    spark-submit --py-files tillroll.zip -m tillroll.cli run monthly_sales_summary --source /data/shop --show 20
+    spark-submit --py-files tillroll.zip tillroll/cli.py run monthly_sales_summary --source /data/shop --show 20
 
 ``run`` builds the job's DataFrame from the source folder and either writes
 it as Parquet to ``--output`` (replacing earlier output) or prints ``--show``
