@@ -58,3 +58,17 @@ def wall_clock_instant(ts: str) -> Column:
 def utc_day(instant: Column) -> Column:
     """Calendar date of a zoned timestamp read in UTC, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
+def parse_timestamp(col: str) -> Column:
+    """Text or zoned timestamp to a zone-less timestamp.
+
+    Under ANSI mode (Spark's default) text that is not a timestamp raises
+    rather than turning into null; use ``try_parse_timestamp`` to get null.
+    """
+    return F.col(col).cast("timestamp_ntz")
+
+
+def try_parse_timestamp(col: str) -> Column:
+    """Like ``parse_timestamp`` but null for text that is not a timestamp."""
+    return F.try_to_timestamp(F.col(col).cast("string")).cast("timestamp_ntz")

@@ -32,3 +32,12 @@ def draw_timestamp(seed: int, tag: str, start: Column, seconds: Column, *ids: Co
     """Uniform whole-second timestamp in [start, start + seconds]."""
     offset = F.pmod(hashed_uniform(seed, tag, *ids), seconds + 1)
     return F.timestamp_add("SECOND", offset, start)
+
+
+def minute_series(spark, n: int, start: str):
+    """Ids 1..n with timestamps one minute apart from ``start`` (id 1 at ``start``)."""
+    first = F.lit(start).cast("timestamp_ntz")
+    return spark.range(1, n + 1).select(
+        F.col("id").alias("order_id"),
+        F.timestamp_add("MINUTE", F.col("id") - 1, first).alias("order_date"),
+    )

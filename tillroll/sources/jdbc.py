@@ -102,3 +102,52 @@ def read_query(
                 .load()
             )
     return reader().option("query", query).load()
+
+
+def merge_statement(table: str, staging: str, key: list[str], columns: list[str]) -> str:
+    """SQL:2003 MERGE of ``staging`` into ``table`` by ``key`` (Derby, DB2, Oracle, SQL Server).
+
+    Matched rows get every non-key column from the staging row; unmatched
+    staging rows are inserted; target rows without a staging row stay.
+    """
+    q = [f'"{c}"' for c in columns]
+    on = " AND ".join(f't."{k}" = s."{k}"' for k in key)
+    sets = ", ".join(f'"{c}" = s."{c}"' for c in columns if c not in key)
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON {on} "
+        f"WHEN MATCHED THEN UPDATE SET {sets} "
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(q)}) VALUES ({', '.join('s.' + c for c in q)})"
+    )
+
+
+def postgres_upsert_statement(table: str, staging: str, key: list[str], columns: list[str]) -> str:
+    """PostgreSQL form of the same upsert (INSERT ... ON CONFLICT); needs a unique index on ``key``."""
+    q = ", ".join(f'"{c}"' for c in columns)
+    keys = ", ".join(f'"{k}"' for k in key)
+    sets = ", ".join(f'"{c}" = EXCLUDED."{c}"' for c in columns if c not in key)
+    return f"INSERT INTO {table} ({q}) SELECT {q} FROM {staging} ON CONFLICT ({keys}) DO UPDATE SET {sets}"
+
+
+def upsert_table(
+    df: DataFrame,
+    table: str,
+    key: list[str] | str,
+    options: dict[str, str],
+    statement=merge_statement,
+    probe: str = DERBY_PROBE,
+) -> None:
+    """Upsert ``df`` into the database table ``table`` by ``key``.
+
+    The rows are bulk-loaded into a staging table by Spark's parallel JDBC
+    writer, then one set-based statement merges them, so the database
+    applies the batch as a single statement rather than a round trip per
+    row.  ``statement`` builds that SQL (``merge_statement`` by default,
+    ``postgres_upsert_statement`` for PostgreSQL).  An empty batch changes
+    nothing.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    if df.isEmpty():
+        return
+    staging = f"{table}_staging"
+    load_table(df, staging, options)
+    execute_statement(df.sparkSession, statement(table, staging, key, df.columns), options, probe)
