@@ -134,3 +134,18 @@ def test_copies_collapse_and_expand_back(spark):
     collapsed = collapse_copies(df)
     assert collapsed.count() == 3
     assert Counter(tuple(r) for r in expand_copies(collapsed).collect()) == Counter(rows)
+
+
+def test_pairs_within_splits_a_giant_group_exactly(spark):
+    from tillroll.operators.joins import pairs_within
+
+    # One giant basket holding most rows, and small ones.
+    rows = [(0, p) for p in range(120)] + [(o, p) for o in range(1, 40) for p in (o % 7, o % 5 + 10, 3)]
+    rows = sorted(set(rows))
+    df = spark.createDataFrame(rows, "order_id long, product_id long")
+    got = Counter(tuple(r) for r in pairs_within(df, "order_id", "product_id", hot_share=0.05).collect())
+    baskets = {}
+    for o, p in rows:
+        baskets.setdefault(o, set()).add(p)
+    want = Counter((o, a, b) for o, ps in baskets.items() for a, b in combinations(sorted(ps), 2))
+    assert got == want

@@ -124,3 +124,44 @@ def collapse_copies(df: DataFrame) -> DataFrame:
 def expand_copies(df: DataFrame) -> DataFrame:
     """Undo ``collapse_copies``: repeat each row as many times as it had copies."""
     return df.withColumn(COPIES, F.explode(F.array_repeat(F.lit(1), F.col(COPIES).cast("int")))).drop(COPIES)
+
+
+def pairs_within(df: DataFrame, group: str, item: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Every pair (item_a < item_b) of distinct items sharing a group, one row per pair and group.
+
+    ``df`` holds distinct (group, item) rows.  A plain self-join on
+    ``group`` makes one task produce all pairs of a group; for a hot group
+    (at least ``hot_share`` of the rows) that task would carry a large
+    share of all pairs.  Hot groups are therefore split into a g x g grid:
+    each side's items fall into one of g cells by a hash of the item, the
+    left side is repeated for every column of the grid and the right side
+    for every row, and each grid cell joins separately - every pair meets
+    in exactly one cell, and each side is repeated only g times, with g
+    about the square root of the group's bucket count.
+    """
+    found = hot_keys(df.select(group), group, hot_share)
+    rows = found.collect()
+    left = df.select(group, F.col(item).alias("item_a"))
+    right = df.select(group, F.col(item).alias("item_b"))
+    if not rows:
+        pairs = left.join(right, group)
+    else:
+        grid = F.broadcast(
+            df.sparkSession.createDataFrame(rows, found.schema).select(
+                group, F.ceil(F.sqrt(F.col(_BUCKETS))).cast("int").alias("__g")
+            )
+        )
+
+        def side(frame: DataFrame, own: str, cell: str, other: str) -> DataFrame:
+            g = F.coalesce(F.col("__g"), F.lit(1))
+            return (
+                frame.join(grid, group, "left")
+                .withColumn(cell, F.pmod(F.xxhash64(F.col(own)), g).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), g - 1)))
+                .drop("__g")
+            )
+
+        pairs = side(left, "item_a", "__row", "__col").join(
+            side(right, "item_b", "__col", "__row"), [group, "__row", "__col"]
+        ).drop("__row", "__col")
+    return pairs.where(F.col("item_a") < F.col("item_b"))

@@ -39,14 +39,14 @@ def category_spelling_variants(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per order id missing from store_orders: its lines and their subtotal sum."""
+    """Per order id missing from store_orders: its lines and their subtotal sum.
+
+    Lines are summed per order first (a partially aggregated shuffle), so
+    the anti-join sees one row per order id however many lines it has.
+    """
     s = RetailSources(spark, source_dir)
-    lines = s.order_items.select("order_id", "price_at_purchase")
-    orphans = lines.join(s.store_orders.select("order_id"), "order_id", "left_anti")
-    return orphans.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("price_at_purchase").cast("decimal(28,2)").alias("lines_total"),
-    )
+    totals = line_totals(s.order_items).select("order_id", "line_count", "lines_total")
+    return totals.join(s.store_orders.select("order_id"), "order_id", "left_anti")
 
 
 def unknown_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,8 +67,9 @@ def unknown_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders with no order_items row at all."""
     s = RetailSources(spark, source_dir)
+    with_lines = s.order_items.select("order_id").distinct()
     return (
-        s.store_orders.join(s.order_items.select("order_id"), "order_id", "left_anti")
+        s.store_orders.join(with_lines, "order_id", "left_anti")
         .select("order_id", "status", "order_date", "total_amount")
     )
 

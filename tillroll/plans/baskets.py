@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_completed
+from tillroll.operators.joins import pairs_within
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import ensure_checkpoint_dir
 
@@ -29,13 +30,15 @@ def baskets(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def pair_counts(basket: DataFrame) -> DataFrame:
-    """Orders per unordered product pair (product_a < product_b) within ``basket``."""
-    a = basket.select("order_id", F.col("product_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_id").alias("product_b"))
+    """Orders per unordered product pair (product_a < product_b) within ``basket``.
+
+    Pairs are formed per order by ``pairs_within``, which splits a very
+    large basket over a grid of tasks, and counted with a partially
+    aggregated group-by.
+    """
     return (
-        a.join(b, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        pairs_within(basket, "order_id", "product_id")
+        .groupBy(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("orders"))
     )
 
