@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.quality import no_nulls, positive, run_checks, verdict
-from tillroll.plans.daily_report import build_daily_report_model
+from tillroll.plans.daily_report import DAILY_REPORT_MODEL_SQL, build_daily_report_model
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import new_run_dir
 
@@ -89,3 +89,5 @@ FROM ({VALIDATE_DAILY_SALES_SUMMARY_SQL})
 CHECK_NO_NULLS_STORE_ORDERS_SQL = _checks_sql("store_orders", STORE_ORDERS_CHECKS)
 CHECK_ORDER_ITEMS_QUALITY_SQL = _checks_sql("order_items", ORDER_ITEMS_CHECKS)
 CHECK_TRANSACTIONS_QUALITY_SQL = _checks_sql("transactions", TRANSACTIONS_CHECKS)
+
+BUILT_REPORT_CHECKS_SQL = _checks_sql(f"({DAILY_REPORT_MODEL_SQL}) AS model", BUILT_REPORT_CHECKS)
