@@ -20,9 +20,11 @@ _PID = "__pid"
 def _layout(df: DataFrame, order: list[Column] | None, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    if order:
-        laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if order and partitions:
+        laid = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    elif order:
+        # Without a fixed count, adaptive execution sizes the ranges to the data.
+        laid = df.repartitionByRange(*order).sortWithinPartitions(*order)
     else:
         laid = df
     # The checkpoint pins partition contents, so the offsets computed below
