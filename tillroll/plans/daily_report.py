@@ -181,14 +181,14 @@ def upsert_daily_report(spark: SparkSession, source_dir: str, target_path: str)
     New days are inserted, existing days overwritten, other days kept; an
     empty report leaves the target untouched; a failed write leaves it
     unchanged and raises; a rerun gives the same table.  Logs rows extracted
-    and report rows produced.  Returns the report rows as written.
+    (observed while the report is written) and report rows produced (by the
+    upsert).  Returns the report rows as written.
     """
     obs = Observation("daily_report")
     lines = _sources_lines(spark, source_dir).observe(obs, F.sum("lines").alias("extracted"))
     report = daily_report(lines)
     batch = upsert_by_key(report, target_path, "report_date")
     log.info("extracted %s completed lines", obs.get.get("extracted"))
-    log.info("produced %d report rows", batch.count())
     return batch.select(*REPORT_COLUMNS)
 
 
