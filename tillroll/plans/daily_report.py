@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import day_of, is_completed
@@ -162,8 +162,6 @@ def category_line_counts(lines: DataFrame) -> DataFrame:
 
 def category_ranking(lines: DataFrame) -> DataFrame:
     """Categories of each day numbered by line count, ties by category, null last."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("report_date").orderBy(
         F.desc("items_sold"), F.asc_nulls_last("category")
     )
@@ -290,8 +288,6 @@ def preview_report_rows(spark: SparkSession, source_dir: str, n: int = 20) -> Da
     """The first ``n`` days of the upsert-version report, numbered by date."""
     report = daily_report(_sources_lines(spark, source_dir))
     first = report.orderBy("report_date").limit(n)
-    from pyspark.sql import Window
-
     return first.select(
         F.row_number().over(Window.orderBy("report_date")).cast("int").alias("position"), *REPORT_COLUMNS
     )

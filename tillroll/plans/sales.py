@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import day_of, is_completed, month_of
+from tillroll.functions.columns import day_of, is_completed, month_of, sum_or_zero
 from tillroll.sources.tables import RetailSources
 
 
@@ -28,7 +28,7 @@ def completed_item_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _revenue(col: str = "total_amount"):
-    return F.coalesce(F.sum(col), F.lit(0)).cast("decimal(28,2)")
+    return sum_or_zero(col).cast("decimal(28,2)")
 
 
 def monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:

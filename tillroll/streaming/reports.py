@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schemas
 from tillroll.functions.columns import day_of, month_of, utc_day, wall_clock_instant
 from tillroll.operators.merge import upsert_by_key
-from tillroll.plans.daily_report import REPORT_COLUMNS, completed_lines, daily_report
+from tillroll.plans.daily_report import completed_lines, daily_report
 from tillroll.plans.transactions import category_sales
 from tillroll.sources.workspace import path_exists, replace_table
 
@@ -171,7 +171,6 @@ def read_published(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 
 
 __all__ = [
-    "REPORT_COLUMNS",
     "latest_versions",
     "read_published",
     "start_category_sales_stream",
