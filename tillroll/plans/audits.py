@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import month_of
 from tillroll.operators.joins import anti_join_unique, collapse_copies, expand_copies, lookup_join
 from tillroll.operators.merge import append_with_keys, update_by_key
 from tillroll.sources.tables import RetailSources
@@ -343,3 +344,65 @@ SELECT u.user_id, u.created_at, f.first_order_at,
        CAST(date_sub('second', f.first_order_at, u.created_at) AS BIGINT) AS gap_seconds
 FROM users u JOIN f USING (user_id) WHERE u.created_at IS NOT NULL AND u.created_at > f.first_order_at
 """
+
+
+def _cents(col: str):
+    return F.round(F.col(col), 2).cast("decimal(20,2)")
+
+
+def product_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per catalog product and order month: lines whose unit price differs from the catalog.
+
+    Considered lines: order lines of orders with an order date, quantity
+    above 0, a subtotal and a catalog price.  A line drifts when its
+    subtotal is not catalog price x quantity.  Reported per (product, month)
+    with at least one drifting line: considered lines, drifting lines, the
+    mean of (unit price paid - catalog price) over drifting lines, and the
+    lowest and highest unit price paid on them, in money rounded to cents.
+
+    Lines are counted per (product, month, quantity, subtotal) before the
+    catalog join, so each product meets the catalog once per distinct price
+    point rather than once per line.
+    """
+    s = RetailSources(spark, source_dir)
+    dated = s.store_orders.where(F.col("order_date").isNotNull()).select("order_id", month_of("order_date").alias("month"))
+    points = (
+        s.order_items.where((F.col("quantity") > 0) & F.col("price_at_purchase").isNotNull())
+        .join(dated, "order_id")
+        .groupBy("product_id", "month", "quantity", "price_at_purchase")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    priced = points.join(s.products.where(F.col("price").isNotNull()).select("product_id", "price"), "product_id")
+    unit_paid = F.col("price_at_purchase").cast("double") / F.col("quantity")
+    drifts = F.col("price_at_purchase") != F.col("price") * F.col("quantity")
+    out = priced.groupBy("product_id", "month").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(drifts, F.col("n")).otherwise(F.lit(0))).alias("drifted_lines"),
+        (F.sum(F.when(drifts, F.col("n") * (unit_paid - F.col("price").cast("double"))))
+         / F.sum(F.when(drifts, F.col("n")))).alias("avg_drift"),
+        F.min(F.when(drifts, unit_paid)).alias("min_paid"),
+        F.max(F.when(drifts, unit_paid)).alias("max_paid"),
+    )
+    return out.where(F.col("drifted_lines") > 0).select(
+        "product_id", "month", "lines", "drifted_lines",
+        _cents("avg_drift").alias("avg_unit_drift"),
+        _cents("min_paid").alias("min_unit_paid"),
+        _cents("max_paid").alias("max_unit_paid"),
+    )
+
+
+PRODUCT_PRICE_DRIFT_SQL = """
+WITH l AS (
+    SELECT i.product_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+           CAST(i.price_at_purchase AS DOUBLE) / i.quantity AS unit_paid,
+           CAST(i.price_at_purchase AS DOUBLE) / i.quantity - CAST(p.price AS DOUBLE) AS drift,
+           i.price_at_purchase <> p.price * i.quantity AS drifts
+    FROM order_items i JOIN store_orders o USING (order_id) JOIN products p USING (product_id)
+    WHERE o.order_date IS NOT NULL AND i.quantity > 0 AND i.price_at_purchase IS NOT NULL AND p.price IS NOT NULL)
+SELECT product_id, month, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE drifts) AS BIGINT) AS drifted_lines,
+       CAST(ROUND(AVG(drift) FILTER (WHERE drifts), 2) AS DECIMAL(20,2)) AS avg_unit_drift,
+       CAST(ROUND(MIN(unit_paid) FILTER (WHERE drifts), 2) AS DECIMAL(20,2)) AS min_unit_paid,
+       CAST(ROUND(MAX(unit_paid) FILTER (WHERE drifts), 2) AS DECIMAL(20,2)) AS max_unit_paid
+FROM l GROUP BY product_id, month HAVING COUNT(*) FILTER (WHERE drifts) > 0
+"""
