@@ -25,14 +25,27 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(source_dir, name))
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 @dataclass(frozen=True)
 class RetailSources:
-    """The named tables of one source folder, read lazily on access."""
+    """The named tables of one source, read lazily on access.
+
+    The source is a folder of ``<table>.parquet`` datasets, or
+    ``catalog:<database>`` for tables registered in the session catalog -
+    for instance the bucketed copies ``write_bucketed_tables`` makes, whose
+    order_id joins need no shuffle.
+    """
 
     spark: SparkSession
     source_dir: str
 
     def table(self, name: str) -> DataFrame:
+        if self.source_dir.startswith(CATALOG_PREFIX):
+            database = self.source_dir[len(CATALOG_PREFIX):]
+            df = self.spark.table(f"{database}.{name}")
+            return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.TABLES[name].fields])
         return read_table(self.spark, self.source_dir, name)
 
     @property
@@ -68,3 +81,37 @@ class RetailSources:
 def source_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a table registered under a logical name (temp view or catalog)."""
     return spark.table(name)
+
+
+# Bucketing keys of the shop tables: orders and their lines share order_id,
+# so the line-to-order join - in nearly every report - reads matching
+# buckets side by side.
+BUCKET_KEYS = {
+    "store_orders": "order_id",
+    "order_items": "order_id",
+    "products": "product_id",
+    "users": "user_id",
+}
+
+
+def write_bucketed_tables(
+    spark: SparkSession, source_dir: str, database: str, path: str, buckets: int, tables=tuple(BUCKET_KEYS)
+) -> str:
+    """Copy tables of a source folder into catalog tables bucketed and sorted by their join key.
+
+    Tables go to ``database`` with their files under ``path``; returns the
+    source string (``catalog:<database>``) to pass to the jobs.  Choose
+    ``buckets`` so one bucket of the largest table is a few hundred MB.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in tables:
+        key = BUCKET_KEYS[name]
+        (
+            read_table(spark, source_dir, name)
+            .write.mode("overwrite")
+            .bucketBy(buckets, key)
+            .sortBy(key)
+            .option("path", f"{path.rstrip('/')}/{name}")
+            .saveAsTable(f"{database}.{name}")
+        )
+    return CATALOG_PREFIX + database
