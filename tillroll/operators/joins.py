@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A key is hot when it holds at least this share of the fact rows.  At most
 # 1/HOT_SHARE keys can qualify, which bounds the broadcast hot-key table.
@@ -126,7 +127,9 @@ def expand_copies(df: DataFrame) -> DataFrame:
     return df.withColumn(COPIES, F.explode(F.array_repeat(F.lit(1), F.col(COPIES).cast("int")))).drop(COPIES)
 
 
-def pairs_within(df: DataFrame, group: str, item: str, hot_share: float = HOT_SHARE) -> DataFrame:
+def pairs_within(
+    df: DataFrame, group: str, item: str, hot_share: float = HOT_SHARE, hot: list | None = None
+) -> DataFrame:
     """Every pair (item_a < item_b) of distinct items sharing a group, one row per pair and group.
 
     ``df`` holds distinct (group, item) rows.  A plain self-join on
@@ -138,16 +141,19 @@ def pairs_within(df: DataFrame, group: str, item: str, hot_share: float = HOT_SH
     for every row, and each grid cell joins separately - every pair meets
     in exactly one cell, and each side is repeated only g times, with g
     about the square root of the group's bucket count.
+
+    ``hot`` may pass the rows of an earlier ``hot_keys`` call (group,
+    buckets) when several calls share one set of groups.
     """
-    found = hot_keys(df.select(group), group, hot_share)
-    rows = found.collect()
+    schema = T.StructType([df.schema[group], T.StructField(_BUCKETS, T.IntegerType())])
+    rows = hot if hot is not None else hot_keys(df.select(group), group, hot_share).collect()
     left = df.select(group, F.col(item).alias("item_a"))
     right = df.select(group, F.col(item).alias("item_b"))
     if not rows:
         pairs = left.join(right, group)
     else:
         grid = F.broadcast(
-            df.sparkSession.createDataFrame(rows, found.schema).select(
+            df.sparkSession.createDataFrame(rows, schema).select(
                 group, F.ceil(F.sqrt(F.col(_BUCKETS))).cast("int").alias("__g")
             )
         )
