@@ -26,8 +26,8 @@ def _skewed_facts(spark, n=3000):
 
 
 def test_hot_keys_finds_the_hot_key(spark):
-    hot = {r.k: r["__buckets"] for r in hot_keys(_skewed_facts(spark), "k", 0.05).collect()}
-    assert 1 in hot and hot[1] >= 6
+    hot = {r.k: r["__buckets"] for r in hot_keys(_skewed_facts(spark), "k", 0.05)}
+    assert set(hot) == {1} and hot[1] >= 6
 
 
 def test_lookup_join_equals_plain_join(spark):

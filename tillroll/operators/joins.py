@@ -10,7 +10,9 @@ only the few matching dimension rows into every bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,24 +25,40 @@ _BUCKETS = "__buckets"
 _SALT = "__salt"
 
 
-def hot_keys(keys: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of the rows, with a bucket count each.
+def hot_keys(keys: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
+    """Keys holding at least ``hot_share`` of the rows, as (key, buckets) rows.
 
     ``keys`` is any frame with the key column - usually a one-column scan of
-    the base table, which costs one pruned read plus a partially aggregated
-    shuffle of (key, count) pairs.  The result has at most ``1/hot_share``
-    rows.  Each hot key gets about ``rows / (hot_share * total)`` buckets, so
-    every bucket ends up the size of an ordinary key at the threshold.
+    the base table.  One job counts rows per key and in total (GROUPING
+    SETS, partially aggregated) and keeps the largest 1/hot_share + 1
+    counts: at most 1/hot_share keys can reach the share, and the total
+    outranks every key, so the hot keys and the total are all among them.
+    Each hot key gets about ``rows / (hot_share * total)`` buckets, so every
+    bucket ends up the size of an ordinary key at the threshold.
     """
     counted = keys.where(F.col(key).isNotNull()).select(key)
-    threshold = counted.select(F.greatest(F.count(F.lit(1)) * F.lit(hot_share), F.lit(1.0)).alias("t")).scalar()
-    return (
-        counted.groupBy(key)
-        .agg(F.count(F.lit(1)).alias(_ROWS))
-        .withColumn("__t", threshold)
-        .where(F.col(_ROWS) >= F.col("__t"))
-        .select(key, F.ceil(F.col(_ROWS) / F.col("__t")).cast("int").alias(_BUCKETS))
+    limit = int(math.ceil(1 / hot_share)) + 1
+    top = (
+        counted.groupingSets([[key], []], key)
+        .agg(F.grouping_id().alias("__total"), F.count(F.lit(1)).alias(_ROWS))
+        .orderBy(F.desc(_ROWS))
+        .limit(limit)
+        .collect()
     )
+    totals = [r[_ROWS] for r in top if r["__total"] == 1]
+    if not totals:
+        return []
+    threshold = max(totals[0] * hot_share, 1.0)
+    return [
+        Row(**{key: r[key], _BUCKETS: int(math.ceil(r[_ROWS] / threshold))})
+        for r in top
+        if r["__total"] == 0 and r[_ROWS] >= threshold
+    ]
+
+
+def _hot_frame(spark, rows: list, key_field: T.StructField) -> DataFrame:
+    schema = T.StructType([key_field, T.StructField(_BUCKETS, T.IntegerType())])
+    return F.broadcast(spark.createDataFrame(rows, schema))
 
 
 def lookup_join(
@@ -72,13 +90,11 @@ def lookup_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    found = hot_keys(key_source if key_source is not None else facts.select(key), key, hot_share)
-    # At most 1/hot_share rows: computed once, then used on both sides as a
-    # small local table instead of being re-derived inside the join plan.
-    rows = found.collect()
+    rows = hot_keys(key_source if key_source is not None else facts.select(key), key, hot_share)
     if not rows:
         return facts.join(dim, key, how)
-    hot = F.broadcast(facts.sparkSession.createDataFrame(rows, found.schema))
+    # At most 1/hot_share rows, used on both sides as a small local table.
+    hot = _hot_frame(facts.sparkSession, rows, facts.schema[key])
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot, key, "left")
@@ -145,17 +161,14 @@ def pairs_within(
     ``hot`` may pass the rows of an earlier ``hot_keys`` call (group,
     buckets) when several calls share one set of groups.
     """
-    schema = T.StructType([df.schema[group], T.StructField(_BUCKETS, T.IntegerType())])
-    rows = hot if hot is not None else hot_keys(df.select(group), group, hot_share).collect()
+    rows = hot if hot is not None else hot_keys(df.select(group), group, hot_share)
     left = df.select(group, F.col(item).alias("item_a"))
     right = df.select(group, F.col(item).alias("item_b"))
     if not rows:
         pairs = left.join(right, group)
     else:
-        grid = F.broadcast(
-            df.sparkSession.createDataFrame(rows, schema).select(
-                group, F.ceil(F.sqrt(F.col(_BUCKETS))).cast("int").alias("__g")
-            )
+        grid = _hot_frame(df.sparkSession, rows, df.schema[group]).select(
+            group, F.ceil(F.sqrt(F.col(_BUCKETS))).cast("int").alias("__g")
         )
 
         def side(frame: DataFrame, own: str, cell: str, other: str) -> DataFrame:

@@ -46,7 +46,7 @@ def pair_counts(basket: DataFrame, hot: list | None = None) -> DataFrame:
 def top_pairs(basket: DataFrame, n: int = 20, seed_products: int = SEED_PRODUCTS) -> DataFrame:
     """The ``n`` pairs in the most orders (ties by product_a, product_b), ranked 1..n."""
     support = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
-    large = hot_keys(basket.select("order_id"), "order_id").collect()
+    large = hot_keys(basket.select("order_id"), "order_id")
     seeds = support.orderBy(F.desc("support"), F.asc("product_id")).limit(seed_products).select("product_id")
     seed_counts = pair_counts(basket.join(F.broadcast(seeds), "product_id"), large)
     nth = seed_counts.orderBy(F.desc("orders")).limit(n).agg(F.min("orders"), F.count(F.lit(1))).first()
