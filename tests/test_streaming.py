@@ -79,3 +79,14 @@ def test_daily_sales_stream_equals_batch_report(spark, tmp_path):
     orders_now = s.store_orders.where("order_id <> 2").unionByName(spark.createDataFrame(changed, schemas.STORE_ORDERS))
     want = sorted(tuple(r) for r in daily_report(completed_lines(orders_now, s.order_items, s.products)).collect())
     assert got == want
+
+
+def test_daily_stream_with_lateness_bound_counts_rows_within_it(spark, tmp_path):
+    rows = _rows(240)
+    landing, ckpt, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    _land(spark, rows, landing, 4)
+    # Late rows here are three days older than their neighbours: inside a four-day bound.
+    start_transactions_daily_stream(spark, landing, ckpt, out, lateness="4 days").awaitTermination()
+    want = sorted(tuple(r) for r in daily_totals(spark.createDataFrame(rows, schemas.TRANSACTIONS)).collect())
+    cols = ["report_date", "rows", "units", "total_price", "revenue"]
+    assert sorted(tuple(r) for r in read_published(spark, out, cols).collect()) == want

@@ -3,10 +3,10 @@
 * ``start_category_sales_stream``: the category report, kept in Spark's
   state store and republished whole after each batch (one row per
   category, so the published table stays small).
-* ``start_transactions_daily_stream``: per-day totals with a 30-day
-  lateness allowance.  An event-time watermark bounds the state: a day's
-  totals are dropped from state once no row of it can still arrive.
-  Changed days are upserted into the output table after each batch.
+* ``start_transactions_daily_stream``: per-day totals; rows count however
+  late they arrive (the state is one row per calendar day), or, with a
+  lateness bound, an event-time watermark trims the state.  Changed days
+  are upserted into the output table after each batch.
 * ``start_daily_sales_summary_stream``: the daily sales report over
   arriving order rows.  Each batch's rows are appended to a received-orders
   table (idempotently, under their batch id); the days the batch touches
@@ -32,12 +32,6 @@ from tillroll.plans.daily_report import completed_lines, daily_report
 from tillroll.plans.transactions import category_sales
 from tillroll.sources.workspace import path_exists, replace_table
 
-# Lateness the per-day transactions totals accept.  One day of margin on
-# top of the 30 days promised keeps rows exactly 30 days late inside the
-# watermark.
-TRANSACTIONS_LATENESS = "31 days"
-
-
 def _start(writer, checkpoint_dir: str, available_now: bool, name: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir).queryName(name)
     if available_now:
@@ -74,26 +68,38 @@ def start_transactions_daily_stream(
     output_path: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    lateness: str = TRANSACTIONS_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
-    """Upsert per-day transactions totals into ``output_path`` as files arrive."""
+    """Upsert per-day transactions totals into ``output_path`` as files arrive.
+
+    By default every row counts however late it arrives: the state is one
+    small row per calendar day (it grows with the calendar, not with the
+    data), so nothing has to be dropped.  With ``lateness`` (for example
+    ``"31 days"``) an event-time watermark bounds the state instead, and
+    rows older than the latest date seen minus ``lateness`` are dropped.
+    """
     rows = (
         spark.readStream.schema(schemas.TRANSACTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(input_dir)
         .where(F.col("order_date").isNotNull())
-        .withColumn("event_time", wall_clock_instant("order_date"))
-        .withWatermark("event_time", lateness)
     )
-    totals = rows.groupBy(F.window("event_time", "1 day").alias("day")).agg(
+    measures = [
         F.count(F.lit(1)).alias("rows"),
         F.sum("quantity").alias("units"),
         F.sum("price").alias("total_price"),
         F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
-    )
-    changed = totals.select(
-        utc_day(F.col("day.start")).alias("report_date"), "rows", "units", "total_price", "revenue"
-    )
+    ]
+    if lateness is None:
+        changed = rows.groupBy(day_of("order_date").alias("report_date")).agg(*measures)
+    else:
+        windows = (
+            rows.withColumn("event_time", wall_clock_instant("order_date"))
+            .withWatermark("event_time", lateness)
+            .groupBy(F.window("event_time", "1 day").alias("day"))
+            .agg(*measures)
+        )
+        changed = windows.select(utc_day(F.col("day.start")).alias("report_date"), "rows", "units", "total_price", "revenue")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, output_path, "report_date")
