@@ -305,11 +305,14 @@ def touched_days(orders: DataFrame, since: str) -> DataFrame:
 def incremental_daily_report(spark: SparkSession, source_dir: str, since: str) -> DataFrame:
     """Full report rows for the days touched by orders changed since ``since``.
 
-    Only the touched days' orders are joined: the touched-day set is small
-    and drives a semi-join on the order date before the line join.
+    Only the touched days' orders are joined: the touched-day set drives a
+    broadcast semi-join on the order date before the line join.
     """
     s = RetailSources(spark, source_dir)
-    days = touched_days(s.store_orders, since)
+    # One row per calendar day at most, so the set is bounded by the
+    # calendar, not by the data: broadcasting it keeps the orders from being
+    # shuffled by date, where one busy day would land in one task.
+    days = F.broadcast(touched_days(s.store_orders, since))
     orders = s.store_orders.withColumn("report_date", day_of("order_date")).join(days, "report_date", "left_semi")
     lines = completed_lines(orders.drop("report_date"), s.order_items, s.products)
     return daily_report(lines)
