@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_completed
-from tillroll.operators.joins import hot_keys, pairs_within
+from tillroll.operators.joins import hot_keys, pairs_within, semi_join_unique
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import ensure_checkpoint_dir
 
@@ -54,7 +54,9 @@ def top_pairs(basket: DataFrame, n: int = 20, seed_products: int = SEED_PRODUCTS
     # bound can enter the top n; with fewer than n seed pairs keep all.
     bound = int(nth[0]) if nth[1] == n else 1
     frequent = support.where(F.col("support") >= bound).select("product_id")
-    counts = pair_counts(basket.join(frequent, "product_id"), large).where(F.col("orders") >= bound)
+    # A best seller sits in many baskets: the skew-safe semi-join spreads it.
+    kept = semi_join_unique(basket, frequent, "product_id")
+    counts = pair_counts(kept, large).where(F.col("orders") >= bound)
     order = [F.desc("orders"), F.asc("product_a"), F.asc("product_b")]
     top = counts.orderBy(*order).limit(n)
     return top.select(
