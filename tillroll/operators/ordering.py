@@ -3,14 +3,17 @@
 A window with no PARTITION BY (a running total over all days, a row number
 over all users) runs in a single task.  These operators instead range-
 partition the rows on the ordering, fix that layout with a reliable
-checkpoint, count or sum each partition (one small row per partition), and
-add each partition's offset to a per-partition window.
+checkpoint, count or sum each partition (one small row per partition,
+collected), and add each partition's offset to a per-partition window.
 """
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.sources.workspace import ensure_checkpoint_dir
 
@@ -33,16 +36,32 @@ def _layout(df: DataFrame, order: list[Column] | None, partitions: int | None) -
     return laid.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def _offsets(laid: DataFrame, measure: Column, name: str, within: str | None = None) -> DataFrame:
-    """Per-partition sum of ``measure`` turned into an exclusive prefix offset.
+def _offsets(laid: DataFrame, measure: Column, within: str | None, value_type: T.DataType) -> DataFrame:
+    """Exclusive prefix of per-partition sums of ``measure``, and each group's total.
 
-    The partition totals are one row per partition (and group), so this is
-    a tiny frame; the prefix over it runs in one task on purpose.
+    The sums are one row per partition (and group), so they are collected
+    and the prefix is taken on the Spark driver; the result goes back as a
+    small local table: (partition, [group,] __off, __total).
     """
     keys = [_PID] + ([within] if within else [])
-    totals = laid.groupBy(*keys).agg(F.sum(measure).alias("__t"))
-    w = (Window.partitionBy(within) if within else Window).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(*keys, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias(name))
+    totals = laid.groupBy(*keys).agg(F.sum(measure).alias("__t")).collect()
+    zero = decimal.Decimal(0) if isinstance(value_type, T.DecimalType) else 0
+    by_group: dict = {}
+    for row in totals:
+        by_group.setdefault(row[within] if within else None, []).append((row[_PID], row["__t"] or zero))
+    rows = []
+    for group, parts in by_group.items():
+        parts.sort()
+        group_total = sum((t for _, t in parts), zero)
+        running = zero
+        for pid, t in parts:
+            rows.append((pid, group, running, group_total) if within else (pid, running, group_total))
+            running += t
+    fields = [T.StructField(_PID, T.IntegerType())]
+    if within:
+        fields.append(laid.schema[within])
+    fields += [T.StructField("__off", value_type), T.StructField("__total", value_type)]
+    return F.broadcast(laid.sparkSession.createDataFrame(rows, T.StructType(fields)))
 
 
 def with_row_index(
@@ -52,28 +71,29 @@ def with_row_index(
     start: int = 1,
     partitions: int | None = None,
     within: str | None = None,
+    count_name: str | None = None,
 ) -> DataFrame:
     """Add dense row numbers ``start, start+1, ...`` in ``order`` (any order if None).
 
     With ``within`` the numbering restarts for each value of that column,
-    and all groups share one range-partitioned layout.  ``order`` must be a
-    total order (include a unique tie-break) for the numbering to be
-    repeatable.
+    and all groups share one range-partitioned layout.  With ``count_name``
+    each row also gets the number of rows of its group (of the frame when no
+    ``within``), which an NTILE needs.  ``order`` must be a total order
+    (include a unique tie-break) for the numbering to be repeatable.
     """
     full = ([F.col(within)] if within else []) + list(order or [])
     laid = _layout(df, full or None, partitions)
     keys = [_PID] + ([within] if within else [])
-    offsets = F.broadcast(_offsets(laid, F.lit(1), "__off", within))
+    offsets = _offsets(laid, F.lit(1), within, T.LongType())
     frame = Window.partitionBy(*keys)
     if order:
         within_rank = F.row_number().over(frame.orderBy(*order))
     else:
         within_rank = F.row_number().over(frame.orderBy(F.monotonically_increasing_id()))
-    return (
-        laid.join(offsets, keys)
-        .withColumn(name, (F.col("__off") + within_rank - 1 + F.lit(start)).cast("bigint"))
-        .drop("__off", _PID)
-    )
+    out = laid.join(offsets, keys).withColumn(name, (F.col("__off") + within_rank - 1 + F.lit(start)).cast("bigint"))
+    if count_name:
+        out = out.withColumnRenamed("__total", count_name)
+    return out.drop("__off", "__total", _PID)
 
 
 def running_sum(
@@ -85,12 +105,17 @@ def running_sum(
 ) -> DataFrame:
     """Add the running sum of ``value`` over a total ``order`` of the rows."""
     laid = _layout(df, order, partitions)
-    offsets = F.broadcast(_offsets(laid, F.col(value), "__off"))
+    value_type = df.schema[value].dataType
+    if isinstance(value_type, T.DecimalType):
+        value_type = T.DecimalType(38, value_type.scale)
+    elif isinstance(value_type, (T.IntegerType, T.ShortType, T.ByteType)):
+        value_type = T.LongType()
+    offsets = _offsets(laid, F.col(value), None, value_type)
     w = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         laid.join(offsets, _PID)
         .withColumn(name, F.col("__off") + F.sum(value).over(w))
-        .drop("__off", _PID)
+        .drop("__off", "__total", _PID)
     )
 
 

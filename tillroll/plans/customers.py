@@ -126,7 +126,6 @@ def rfm_scores(measures: DataFrame, tiles: int = 5) -> DataFrame:
     range partitioning and one checkpoint for all three orderings, ties by
     user id - then folded back to one row per buyer.
     """
-    total = measures.count()
     as_value = {
         # Microseconds since the epoch of the zone-less time: no zone, no DST folds.
         "r": F.timestamp_diff(
@@ -142,8 +141,10 @@ def rfm_scores(measures: DataFrame, tiles: int = 5) -> DataFrame:
         "monetary",
         F.explode(F.array(*[F.struct(F.lit(k).alias("measure"), v.alias("value")) for k, v in as_value.items()])).alias("e"),
     ).select("*", "e.measure", "e.value").drop("e")
-    ranked = with_row_index(long, "pos", order=[F.col("value").asc(), F.col("user_id").asc()], within="measure")
-    scored = ranked.withColumn("tile", ntile_of(F.col("pos"), F.lit(total), tiles))
+    ranked = with_row_index(
+        long, "pos", order=[F.col("value").asc(), F.col("user_id").asc()], within="measure", count_name="buyers"
+    )
+    scored = ranked.withColumn("tile", ntile_of(F.col("pos"), F.col("buyers"), tiles))
     return scored.groupBy("user_id").agg(
         F.first("last_order_at").alias("last_order_at"),
         F.first("frequency").alias("frequency"),
