@@ -217,3 +217,52 @@ SELECT user_id, last_order_at, frequency, monetary,
        CAST(NTILE(5) OVER (ORDER BY monetary, user_id) AS INTEGER) AS m_score
 FROM m
 """
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer with two or more completed orders: the median days between consecutive orders.
+
+    Orders of a buyer are numbered by (order_date, order_id) with the
+    distributed numbering (a reseller with a large share of all orders is
+    spread over many partitions, not one window task); consecutive orders
+    meet through an equi-join on (user, position); the exact median of each
+    buyer's gaps comes from a second numbering of the gaps - the middle one,
+    or the mean of the middle two.
+    """
+    orders = (
+        RetailSources(spark, source_dir)
+        .store_orders.where(is_completed() & F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("user_id", "order_id", "order_date")
+    )
+    numbered = with_row_index(
+        orders, "pos", order=[F.col("order_date").asc(), F.col("order_id").asc()], within="user_id", count_name="orders"
+    )
+    prev = numbered.select("user_id", (F.col("pos") + 1).alias("pos"), F.col("order_date").alias("prev_date"))
+    gaps = numbered.join(prev, ["user_id", "pos"]).select(
+        "user_id",
+        "orders",
+        (F.timestamp_diff("SECOND", F.col("prev_date"), F.col("order_date")) / F.lit(86400.0)).alias("gap_days"),
+        "pos",
+    )
+    ranked = with_row_index(
+        gaps, "gpos", order=[F.col("gap_days").asc(), F.col("pos").asc()], within="user_id", count_name="gaps"
+    )
+    lower = F.floor((F.col("gaps") + 1) / 2)
+    upper = F.ceil((F.col("gaps") + 1) / 2)
+    return (
+        ranked.where((F.col("gpos") == lower) | (F.col("gpos") == upper))
+        .groupBy("user_id")
+        .agg(F.first("orders").alias("orders"), F.avg("gap_days").alias("median_gap_days"))
+    )
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH o AS (
+    SELECT user_id, order_date,
+           LAG(order_date) OVER (PARTITION BY user_id ORDER BY order_date, order_id) AS prev_date,
+           COUNT(*) OVER (PARTITION BY user_id) AS orders
+    FROM store_orders WHERE status = 'Completed' AND user_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT user_id, CAST(ANY_VALUE(orders) AS BIGINT) AS orders,
+       MEDIAN(date_sub('second', prev_date, order_date) / 86400.0) AS median_gap_days
+FROM o WHERE prev_date IS NOT NULL GROUP BY user_id
+"""
