@@ -14,14 +14,15 @@ has status exactly ``Completed`` and whose product is in the catalog;
 repeated lines each count.  Revenue sums the order's ``total_amount`` once
 per line, so an order with k lines counts k times - the report's long-
 standing definition, kept so figures stay comparable
-(``order_grain_revenue`` gives the once-per-order figure).  The top category
+(``daily_revenue_order_grain`` gives the once-per-order figure).  The top category
 is the one with the most lines (not units or money); ties go to the smallest
 value in code-point order.
 
 Plan shape: one shuffle join of lines with completed orders on order_id (the
-status filter and column pruning reach the Parquet scan), a skew-safe lookup
-join to the catalog (a best-selling product holds a large share of lines),
-then one GROUPING SETS aggregation that rolls the lines up per (day,
+status filter and column pruning reach the Parquet scan), identical lines
+collapsed to a count (no new shuffle: the join already partitions by
+order_id), a skew-safe lookup join to the catalog (a best-selling product
+holds a large share of lines), then one GROUPING SETS aggregation that rolls the lines up per (day,
 category) and per (day, order) in a single shuffle, and a small per-day
 fold of those roll-ups.  The join runs once.
 """
