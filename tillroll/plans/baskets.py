@@ -26,7 +26,7 @@ SEED_PRODUCTS = 64
 def baskets(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of completed orders."""
     done = orders.where(is_completed()).select("order_id")
-    return items.select("order_id", "product_id").join(done, "order_id").distinct()
+    return items.select("order_id", "product_id").distinct().join(done, "order_id")
 
 
 def pair_counts(basket: DataFrame, hot: list | None = None) -> DataFrame:

@@ -18,10 +18,9 @@ standing definition, kept so figures stay comparable
 is the one with the most lines (not units or money); ties go to the smallest
 value in code-point order.
 
-Plan shape: one shuffle join of lines with completed orders on order_id (the
-status filter and column pruning reach the Parquet scan), identical lines
-collapsed to a count (no new shuffle: the join already partitions by
-order_id), a skew-safe lookup join to the catalog (a best-selling product
+Plan shape: lines collapsed per (order, product) map-side, one shuffle join
+with completed orders on order_id (the status filter and column pruning
+reach the Parquet scan), a skew-safe lookup join to the catalog (a best-selling product
 holds a large share of lines), then one GROUPING SETS aggregation that rolls the lines up per (day,
 category) and per (day, order) in a single shuffle, and a small per-day
 fold of those roll-ups.  The join runs once.
@@ -55,16 +54,15 @@ def completed_lines(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 
     Columns: order_id, product_id, order_date, total_amount, category and
     ``lines`` - how many order lines the row stands for (repeated lines of
-    one product in one order each count).  Collapsing them before the
-    catalog lookup keeps a block of copies from piling into one join task
-    and shrinks the shuffle.  Null order dates are kept; the reports drop
-    them.
+    one product in one order each count).  Lines are collapsed per (order,
+    product) before anything is shuffled - the aggregation is partial, so a
+    block of copies shrinks map-side instead of piling into one join task.
+    Null order dates are kept; the reports drop them.
     """
     lines = (
-        items.select("order_id", "product_id")
-        .join(completed_orders(orders), "order_id")
-        .groupBy("order_id", "product_id", "order_date", "total_amount")
+        items.groupBy("order_id", "product_id")
         .agg(F.count(F.lit(1)).alias("lines"))
+        .join(completed_orders(orders), "order_id")
     )
     return lookup_join(
         lines,

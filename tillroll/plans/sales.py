@@ -23,8 +23,20 @@ def completed(orders: DataFrame) -> DataFrame:
 
 
 def completed_item_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Completed lines with their order's date (catalog membership not checked)."""
-    return items.join(completed(orders).select("order_id", "order_date"), "order_id")
+    """Completed lines per (order, product) with the order's date (catalog not checked).
+
+    Columns: order_id, product_id, order_date, lines (line count), units
+    (sum of quantity) and revenue (sum of price_at_purchase); the sums skip
+    nulls and are null when all are null.  The lines are summed per (order,
+    product) before the order join - partially, map-side - so repeated
+    lines never crowd one join task.
+    """
+    per_product = items.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("price_at_purchase").alias("revenue"),
+    )
+    return per_product.join(completed(orders).select("order_id", "order_date"), "order_id")
 
 
 def _revenue(col: str = "total_amount"):
@@ -50,9 +62,9 @@ def daily_units_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("order_date").isNotNull())
         .groupBy(day_of("order_date").alias("report_date"), "product_id")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").alias("units"),
-            F.sum("price_at_purchase").alias("line_revenue"),
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            F.sum("revenue").alias("line_revenue"),
         )
     )
     return (
@@ -68,11 +80,12 @@ def daily_units_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per product id with completed lines: lines, units, revenue, distinct orders."""
+    # One row per (order, product) comes in, so counting rows counts orders.
     return completed_item_lines(orders, items).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("price_at_purchase").cast("decimal(28,2)").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
     )
 
 
@@ -104,7 +117,7 @@ def category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's share of completed line revenue over the whole period."""
     s = RetailSources(spark, source_dir)
     per_product = completed_item_lines(s.store_orders, s.order_items).groupBy("product_id").agg(
-        F.sum("price_at_purchase").alias("revenue")
+        F.sum("revenue").alias("revenue")
     )
     per_category = (
         per_product.join(s.products.select("product_id", "category"), "product_id")
