@@ -68,6 +68,7 @@ def lookup_join(
     how: str = "inner",
     key_source: DataFrame | None = None,
     hot_share: float = HOT_SHARE,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (at most one row per key) on ``key``, salting hot keys.
 
@@ -84,13 +85,17 @@ def lookup_join(
 
     ``key_source`` names where to count keys (defaults to ``facts``); pass a
     one-column scan of the base table when ``facts`` is an expensive plan.
-    Finding the hot keys is one small job run when the join is built; with
-    no hot key the join is a plain one.  The result is exact: each fact row
+    Finding the hot keys is one small job run when the join is built (or
+    pass ``hot``, the rows of an earlier ``hot_keys`` call, when the same
+    keys are joined repeatedly); with no hot key the join is a plain one.  The result is exact: each fact row
     meets each matching dimension row once.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    rows = hot_keys(key_source if key_source is not None else facts.select(key), key, hot_share)
+    if hot is not None:
+        rows = hot
+    else:
+        rows = hot_keys(key_source if key_source is not None else facts.select(key), key, hot_share)
     if not rows:
         return facts.join(dim, key, how)
     # At most 1/hot_share rows, used on both sides as a small local table.

@@ -49,7 +49,9 @@ def completed_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_completed()).select("order_id", "order_date", "total_amount")
 
 
-def completed_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def completed_lines(
+    orders: DataFrame, items: DataFrame, products: DataFrame, hot_products: list | None = None
+) -> DataFrame:
     """Order lines of completed orders whose product exists, identical lines collapsed.
 
     Columns: order_id, product_id, order_date, total_amount, category and
@@ -57,7 +59,9 @@ def completed_lines(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     one product in one order each count).  Lines are collapsed per (order,
     product) before anything is shuffled - the aggregation is partial, so a
     block of copies shrinks map-side instead of piling into one join task.
-    Null order dates are kept; the reports drop them.
+    Null order dates are kept; the reports drop them.  ``hot_products``
+    passes best sellers found earlier (``operators.joins.hot_keys`` over
+    the items' product_id) when the same lines are joined repeatedly.
     """
     lines = (
         items.groupBy("order_id", "product_id")
@@ -69,6 +73,7 @@ def completed_lines(orders: DataFrame, items: DataFrame, products: DataFrame) ->
         products.select("product_id", "category"),
         "product_id",
         key_source=items.select("product_id"),
+        hot=hot_products,
     )
 
 

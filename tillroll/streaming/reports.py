@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
 from tillroll.functions.columns import day_of, month_of, utc_day, wall_clock_instant
+from tillroll.operators.joins import hot_keys
 from tillroll.operators.merge import upsert_by_key
 from tillroll.plans.daily_report import completed_lines, daily_report
 from tillroll.plans.transactions import category_sales
@@ -132,6 +133,8 @@ def start_daily_sales_summary_stream(
     day reads only that month's files.
     """
     received_path = f"{state_dir.rstrip('/')}/received_orders"
+    # Items and products are tables, not streams: find their best sellers once.
+    hot_products = hot_keys(items.select("product_id"), "product_id")
     stream = (
         spark.readStream.schema(schemas.STORE_ORDERS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -162,7 +165,7 @@ def start_daily_sales_summary_stream(
         candidates = received.join(F.broadcast(months), "order_month").drop("order_month", "batch_id")
         current = latest_versions(candidates).withColumn("report_date", day_of("order_date"))
         current = current.join(touched.select("report_date"), "report_date", "left_semi").drop("report_date")
-        report = daily_report(completed_lines(current, items, products))
+        report = daily_report(completed_lines(current, items, products, hot_products))
         upsert_by_key(report, report_path, "report_date")
 
     writer = stream.writeStream.outputMode("append").foreachBatch(publish)
