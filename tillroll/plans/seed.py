@@ -15,7 +15,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillroll import schemas
 from tillroll.operators.generate import draw_choice, draw_index, draw_int, draw_timestamp
 from tillroll.operators.merge import append_rows
 from tillroll.operators.ordering import with_row_index
@@ -26,6 +28,10 @@ from tillroll.sources.workspace import new_run_dir
 # Order statuses the generator draws from, uniformly.
 STATUSES = ["Completed", "Pending", "Cancelled"]
 
+GENERATED_ORDERS_SCHEMA = T.StructType(
+    [f for f in schemas.STORE_ORDERS.fields if f.name != "updated_at"] + [T.StructField("line_count", T.IntegerType())]
+)
+
 
 def generate_orders(
     users: DataFrame,
@@ -54,14 +60,20 @@ def generate_orders(
     indexed_products = with_row_index(
         products.select("product_id", "price"), "idx", order=[F.col("product_id").asc()], start=0
     )
-    n_users = indexed_users.agg(F.count(F.lit(1))).scalar()
-    n_products = indexed_products.agg(F.count(F.lit(1))).scalar()
+    # Both are read back from their checkpoints, so these counts are cheap.
+    n_users = indexed_users.count()
+    n_products = indexed_products.count()
+    if n_users == 0 or n_products == 0:
+        return (
+            spark.createDataFrame([], GENERATED_ORDERS_SCHEMA),
+            spark.createDataFrame([], schemas.ORDER_ITEMS),
+        )
 
     gid = F.col("gid")
     headers = spark.range(n_orders).withColumnRenamed("id", "gid").select(
         "gid",
         (gid + first_id).alias("order_id"),
-        draw_index(seed, "user", n_users, gid).alias("idx"),
+        draw_index(seed, "user", F.lit(n_users), gid).alias("idx"),
         draw_timestamp(seed, "order_date", start, span, gid).alias("order_date"),
         draw_choice(seed, "status", STATUSES, gid).alias("status"),
         draw_int(seed, "lines", 1, 5, gid).alias("line_count"),
@@ -71,7 +83,7 @@ def generate_orders(
     line_no = F.col("line_no")
     lines = (
         orders.select("gid", "order_id", F.explode(F.sequence(F.lit(1), F.col("line_count"))).alias("line_no"))
-        .withColumn("idx", draw_index(seed, "product", n_products, gid, line_no))
+        .withColumn("idx", draw_index(seed, "product", F.lit(n_products), gid, line_no))
         .withColumn("quantity", draw_int(seed, "quantity", 1, 3, gid, line_no))
         .join(indexed_products, "idx")
         .select(
