@@ -267,3 +267,40 @@ SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, CAST(COUNT(*)
        CAST(COUNT(DISTINCT user_id) AS BIGINT) AS buyers, AVG(CAST(total_amount AS DOUBLE)) AS avg_order_value
 FROM ({_COMPLETED_ORDERS_SQL}) WHERE order_date IS NOT NULL GROUP BY 1
 """
+
+
+def category_daily_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and category: completed lines and line revenue, and their shares of the day.
+
+    Catalog products only; category as stored (null is its own value).
+    line_share = lines / the day's lines; revenue_share = line revenue / the
+    day's line revenue, null when that is 0 or null.  The day totals come
+    from a window over each day's category rows - a handful per day.
+    """
+    per_category = daily_units_by_category(spark, source_dir).select(
+        "report_date", "category", "lines", F.coalesce(F.col("line_revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue")
+    )
+    day = Window.partitionBy("report_date")
+    day_revenue = F.sum("revenue").over(day)
+    return per_category.select(
+        "report_date",
+        "category",
+        "lines",
+        "revenue",
+        (F.col("lines") / F.sum("lines").over(day)).alias("line_share"),
+        F.when(day_revenue == 0, F.lit(None))
+        .otherwise(F.col("revenue").cast("double") / day_revenue.cast("double"))
+        .alias("revenue_share"),
+    )
+
+
+CATEGORY_DAILY_SHARE_SQL = f"""
+WITH c AS (
+    SELECT report_date, category, lines, CAST(COALESCE(line_revenue, 0) AS DECIMAL(28,2)) AS revenue
+    FROM ({DAILY_UNITS_BY_CATEGORY_SQL}))
+SELECT report_date, category, lines, revenue,
+       CAST(lines AS DOUBLE) / SUM(lines) OVER (PARTITION BY report_date) AS line_share,
+       CASE WHEN SUM(revenue) OVER (PARTITION BY report_date) = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY report_date) AS DOUBLE) END AS revenue_share
+FROM c
+"""
