@@ -266,3 +266,50 @@ SELECT user_id, CAST(ANY_VALUE(orders) AS BIGINT) AS orders,
        MEDIAN(date_sub('second', prev_date, order_date) / 86400.0) AS median_gap_days
 FROM o WHERE prev_date IS NOT NULL GROUP BY user_id
 """
+
+
+def buyer_churn_months(spark: SparkSession, source_dir: str, quiet_months: int = 3) -> DataFrame:
+    """Per month with completed orders: buyers, first-time buyers and buyers who lapse that month.
+
+    A buyer lapses in month M when they bought in month M - ``quiet_months``
+    and not again in the months after it up to and including M; each lapse
+    is counted once, in the month it happens, and a buyer who later returns
+    can lapse again.  Buyer months are numbered per buyer with the
+    distributed numbering and paired with the next one through an
+    equi-join, so a buyer with very many orders is no single window task.
+    """
+    months = _buyer_months(RetailSources(spark, source_dir).store_orders)
+    numbered = with_row_index(months, "pos", order=[F.col("month").asc()], within="user_id")
+    following = numbered.select("user_id", (F.col("pos") - 1).alias("pos"), F.col("month").alias("next_month"))
+    paired = numbered.join(following, ["user_id", "pos"], "left")
+    lapse_at = F.add_months(F.col("month"), quiet_months)
+    lapses = (
+        paired.where(F.col("next_month").isNull() | (F.col("next_month") > lapse_at))
+        .groupBy(lapse_at.alias("month"))
+        .agg(F.count(F.lit(1)).alias("lapsed"))
+    )
+    active = paired.groupBy("month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("pos") == 1).alias("new_buyers")
+    )
+    return active.join(lapses, "month", "left").select(
+        "month", "buyers", "new_buyers", F.coalesce(F.col("lapsed"), F.lit(0)).alias("lapsed")
+    )
+
+
+BUYER_CHURN_MONTHS_SQL = """
+WITH m AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM store_orders
+    WHERE status = 'Completed' AND user_id IS NOT NULL AND order_date IS NOT NULL),
+s AS (
+    SELECT user_id, month,
+           LEAD(month) OVER (PARTITION BY user_id ORDER BY month) AS next_month,
+           ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY month) AS pos
+    FROM m),
+l AS (
+    SELECT CAST(month + INTERVAL 3 MONTH AS DATE) AS month, COUNT(*) AS lapsed FROM s
+    WHERE next_month IS NULL OR next_month > month + INTERVAL 3 MONTH GROUP BY 1),
+a AS (SELECT month, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE pos = 1) AS new_buyers FROM s GROUP BY month)
+SELECT a.month, CAST(a.buyers AS BIGINT) AS buyers, CAST(a.new_buyers AS BIGINT) AS new_buyers,
+       CAST(COALESCE(l.lapsed, 0) AS BIGINT) AS lapsed
+FROM a LEFT JOIN l USING (month)
+"""
