@@ -8,6 +8,7 @@ from tests.conftest import dec, ts
 from tests.retail_fixtures import write_golden_sources
 from tillroll import schemas
 from tillroll.plans.extract import database_extract
+from tillroll.sources.files import read_csv
 from tillroll.plans.transactions import category_sales_report_job, csv_roundtrip, export_by_month, rebalance_export
 
 # Made-up export rows with the awkward cases: nulls, an empty string,
@@ -78,3 +79,13 @@ def test_database_extract_matches_exact_filter(spark, tmp_path):
     assert got == want
     amounts = {r.order_id: r.total_amount for r in database_extract(spark, golden).collect()}
     assert amounts[5] is None and amounts[1] == dec("230.00")
+
+
+def test_csv_read_infers_types_without_a_schema(spark, tmp_path):
+    csv = tmp_path / "inferred.csv"
+    csv.write_text("order_id,price,order_date,name\n1,100000,2024-01-01 00:00:00,Laptop\n2,,2024-01-01 00:01:00,\n")
+    df = read_csv(spark, str(csv))
+    types = {f.name: f.dataType.simpleString() for f in df.schema}
+    assert types["order_id"] == "int" and types["price"] == "int" and types["name"] == "string"
+    assert types["order_date"].startswith("timestamp")
+    assert [r.price for r in df.orderBy("order_id").collect()] == [100000, None]
