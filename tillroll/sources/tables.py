@@ -103,7 +103,9 @@ def write_bucketed_tables(
     source string (``catalog:<database>``) to pass to the jobs.  Choose
     ``buckets`` so one bucket of the largest table is a few hundred MB.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    # The database folder goes under ``path`` too, not the session's default
+    # warehouse folder, which may be local to the machine running the driver.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{path.rstrip('/')}/_database'")
     for name in tables:
         key = BUCKET_KEYS[name]
         (
