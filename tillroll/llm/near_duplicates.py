@@ -9,7 +9,7 @@ and aligning the words within a band must leave at least 0.8 of them in place.
 Linked texts, directly or through others, form a class.
 
 Nothing here compares all pairs of a group.  Within each group of texts that
-share an entry, every text is compared with two of them, the hubs; further
+share an entry, every text is compared with a few of them, the hubs; further
 rounds take other hubs, for texts that are not in their hub's class yet, until
 a round finds no new link.
 """
@@ -30,6 +30,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 two texts share an entry with probability 0.8 cubed; that none of these matches has odds of 1 to 90,000.
 ENTRIES, ENTRY_RUNS = 16, 3
+#: Members of a group that all others are compared with in one round.
+HUBS = 4
 #: Hash values computed at once for a long text.
 _BLOCK = 1 << 20
 
@@ -116,25 +118,22 @@ def _identity(text: str) -> tuple[Column, Column]:
 
 
 def _pairs(shared: DataFrame, components: DataFrame | None, number: int) -> DataFrame:
-    """(a, b) of texts to compare in this round: every text with its groups' two hubs."""
-    rows = shared
+    """(a, b) of texts to compare in this round: every text with the hubs of its groups."""
     if components is None:
-        rows = rows.withColumn("component", F.col("node"))
+        rows = shared.withColumn("component", F.col("node"))
     else:
-        rows = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    order = F.xxhash64("node", F.lit(number))
-    hubs = rows.groupBy("entry").agg(
-        *(f(c, order).alias(f"{c}_{n}") for n, f in enumerate((F.min_by, F.max_by)) for c in ("node", "n_runs", "component"))
-    )
-    hubs = hubs.select(
-        "entry", F.explode(F.array(*(F.struct(*(F.col(f"{c}_{n}").alias(f"hub_{c}") for c in ("node", "n_runs", "component"))) for n in (0, 1)))).alias("hub")
-    ).select("entry", "hub.*")
+        rows = shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    columns = ("node", "n_runs", "component")
+    hubs = []
+    for pick in range(HUBS // 2):
+        order = F.xxhash64("node", F.lit(number), F.lit(pick))
+        hubs += [F.struct(*(first(c, order).alias(f"hub_{c}") for c in columns)) for first in (F.min_by, F.max_by)]
+    hubs = rows.groupBy("entry").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
     # Texts of too different lengths cannot align.
     shorter, longer = F.least("n_runs", "hub_n_runs") + RUN_WORDS, F.greatest("n_runs", "hub_n_runs") + RUN_WORDS
-    alike = shorter >= SIMILARITY * longer - 1
     return (
-        rows.join(hubs, "entry")
-        .where((F.col("component") != F.col("hub_component")) & alike)
+        rows.join(hubs.select("entry", F.explode("hubs").alias("hub")).select("entry", "hub.*"), "entry")
+        .where((F.col("component") != F.col("hub_component")) & (shorter >= SIMILARITY * longer - 1))
         .select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b"))
         .distinct()
     )
