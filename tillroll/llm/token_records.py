@@ -27,15 +27,19 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.files import FolderReader, by_file, new_file
 
-#: Distinct words whose ids a worker keeps, twice: the current generation and the one before.
-CACHED_WORDS = 300_000
+#: Distinct pieces whose ids a worker keeps, twice: the current generation and the one before.
+CACHED_PIECES = 500_000
+#: Marks that often follow a word.
+_MARKS = b".,:;!?*$%&#"
 
 
 class WordEncoder:
     """Encodes texts word by word, and each distinct word only once while it is in use.
 
     Right for tokenizers that drop white space and never join what it
-    separates, such as BPE with word ends.
+    separates, such as BPE with word ends.  If the tokenizer ignores case, or
+    cuts between a word and the marks after it, words that differ only in
+    these are encoded once too.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -43,29 +47,46 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        normal, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds = normal is not None and normal.normalize_str("AZ") == "az"
+        self.cuts = cutter is not None and all(len(cutter.pre_tokenize_str(f"a{chr(m)}")) == 2 for m in _MARKS)
         self.now: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
+    def _words(self, text: bytes) -> list[bytes]:
+        # Special tokens are matched in their own case, and an accent on its own may join a small letter only.
+        exact = not self.folds or b"<|" in text or b"\xcc" in text or b"\xcd" in text
+        return (text if exact else text.lower()).split()
+
+    def _cut(self, word: bytes) -> tuple[bytes, bytes]:
+        """The word and the marks after it, if they are encoded apart."""
+        stem = word.rstrip(_MARKS) if self.cuts else word
+        return (stem, word[len(stem) :]) if stem[-1:].isalpha() else (word, b"")
+
+    def _learn(self, pieces: set[bytes]) -> None:
+        """Make sure that ``now`` has the ids of all pieces."""
+        if len(self.now) > CACHED_PIECES:
+            self.now, self.before = {b"": b""}, self.now
+        new = []
+        for piece in pieces:
+            if piece not in self.now:
+                ids = self.before.get(piece)
+                if ids is None:
+                    new.append(piece)
+                else:
+                    self.now[piece] = ids
+        encoded = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
+        letter = "H" if self.width == 2 else "I"
+        for piece, found in zip(new, encoded, strict=True):
+            ids = found.ids
+            self.now[piece] = struct.pack(f"<{len(ids)}{letter}", *ids)
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text, little-endian, ``width`` bytes each."""
-        split = [text.split() for text in texts]
-        known = {}
-        unknown = []
-        for word in set().union(*split):
-            ids = self.now.get(word)
-            if ids is None:
-                ids = self.before.get(word)
-                if ids is None:
-                    unknown.append(word)
-                    continue
-                self.now[word] = ids
-            known[word] = ids
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
-        fresh = {word: np.array(e.ids, f"<u{self.width}").tobytes() for word, e in zip(unknown, encoded, strict=True)}
-        known.update(fresh)
-        self.now.update(fresh)
-        if len(self.now) > CACHED_WORDS:
-            self.now, self.before = {}, self.now
+        split = [self._words(text) for text in texts]
+        cut = {word: self._cut(word) for word in set().union(*split)}
+        self._learn({piece for pair in cut.values() for piece in pair})
+        known = {word: self.now[stem] + self.now[marks] for word, (stem, marks) in cut.items()}
         for words in split:
             yield b"".join(map(known.__getitem__, words))
 
