@@ -9,7 +9,7 @@ and aligning the words within a band must leave at least 0.8 of them in place.
 Linked texts, directly or through others, form a class.
 
 Nothing here compares all pairs of a group.  Within each group of texts that
-share an entry, every text is compared with a few of them, the hubs; further
+share an entry, every text is compared with two of them, the hubs; further
 rounds take other hubs, for texts that are not in their hub's class yet, until
 a round finds no new link.
 """
@@ -30,8 +30,6 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 two texts share an entry with probability 0.8 cubed; that none of these matches has odds of 1 to 90,000.
 ENTRIES, ENTRY_RUNS = 16, 3
-#: Members of a group that all others are compared with in one round.
-HUBS = 4
 #: Hash values computed at once for a long text.
 _BLOCK = 1 << 20
 
@@ -123,11 +121,12 @@ def _pairs(shared: DataFrame, components: DataFrame | None, number: int) -> Data
         rows = shared.withColumn("component", F.col("node"))
     else:
         rows = shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    columns = ("node", "n_runs", "component")
-    hubs = []
-    for pick in range(HUBS // 2):
-        order = F.xxhash64("node", F.lit(number), F.lit(pick))
-        hubs += [F.struct(*(first(c, order).alias(f"hub_{c}") for c in columns)) for first in (F.min_by, F.max_by)]
+    # One order for all groups, so that groups with the same members have the same hubs.
+    order = F.xxhash64("node", F.lit(number))
+    hubs = [
+        F.struct(*(pick(name, order).alias(f"hub_{name}") for name in ("node", "n_runs", "component")))
+        for pick in (F.min_by, F.max_by)
+    ]
     hubs = rows.groupBy("entry").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
     # Texts of too different lengths cannot align.
     shorter, longer = F.least("n_runs", "hub_n_runs") + RUN_WORDS, F.greatest("n_runs", "hub_n_runs") + RUN_WORDS
