@@ -146,7 +146,7 @@ def test_masks_hit_every_overlap_with_two_replaced_words():
 
 def test_benchmark_passages(spark):
     item = " ".join(f"w{i}" for i in range(20))
-    replaced = item.replace("w5 ", "other ").replace("w15 ", "other ")
+    replaced = item.replace("w5 ", "other ").replace("w14 ", "other ")
     docs = spark.createDataFrame(
         [(1, f"before {item} after"), (2, f"a b {replaced}"), (3, " ".join(f"w{i}" for i in range(10))), (4, None), (5, ""), (1, item)],
         "doc_id bigint, text string",
