@@ -59,7 +59,10 @@ def test_seeding_appends_then_fills_totals(spark, tmp_path):
     src = tmp_path / "src"
     for name, df in (("users", users), ("products", products), ("store_orders", orders)):
         df.write.parquet(str(src / f"{name}.parquet"))
-    out = seed_tables(spark, str(src), str(tmp_path / "orders"), str(tmp_path / "items"), n_orders=50, seed=3,
+    # The orders table is also the source, as in production.
+    target = str(src / "store_orders.parquet")
+    before = {r.order_id: r for r in spark.read.parquet(target).collect()}
+    out = seed_tables(spark, str(src), target, str(tmp_path / "items"), n_orders=50, seed=3,
                       as_of="2025-06-01 00:00:00")
     items = spark.read.parquet(str(tmp_path / "items"))
     sums = {r.order_id: r.s for r in items.groupBy("order_id").agg(F.sum("price_at_purchase").alias("s")).collect()}
@@ -68,3 +71,5 @@ def test_seeding_appends_then_fills_totals(spark, tmp_path):
     assert len(rows) == 50
     for r in rows:
         assert r.total_amount == (None if r.order_id in nulls else sums[r.order_id])
+    after = {r.order_id: r for r in spark.read.parquet(target).collect()}
+    assert len(after) == len(before) + 50 and all(after[k] == row for k, row in before.items())

@@ -19,6 +19,8 @@ ROWS = [
     (2, "Mouse ", "electronics", None, 200000, ts("2024-01-31 23:59:59.123456")),
     (3, None, None, 0, None, None),
     (4, "", " Accessories", 9, 100000, ts("2024-02-01 00:00:00")),
+    (6, "\\N", 'a "quoted", text', 1, 1, None),
+    (7, "two\nlines", "carriage\rreturn\r\n", 1, 1, None),
     (5, "Keyboard", "Accessories", -1, 4999999, ts("2023-12-31 12:00:00")),
 ]
 
@@ -51,7 +53,7 @@ def test_month_partitions_hold_every_row_and_prune(spark, tmp_path):
     path = str(tmp_path / "by_month")
     counts = {r.month: r.rows for r in export_by_month(_df(spark), path).collect()}
     assert sum(counts.values()) == len(ROWS)
-    assert counts[None] == 1
+    assert counts[None] == 3
     one_month = spark.read.parquet(path).where("month = date'2024-01-01'")
     plan = one_month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan

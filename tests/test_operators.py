@@ -126,16 +126,6 @@ def test_lookup_join_salts_without_randomness(spark):
     assert "rand(" not in plan and "xxhash64" in plan
 
 
-def test_copies_collapse_and_expand_back(spark):
-    from tillroll.operators.joins import collapse_copies, expand_copies
-
-    rows = [(1, "a")] * 50 + [(2, None)] * 3 + [(3, "c")]
-    df = spark.createDataFrame(rows, "k long, v string")
-    collapsed = collapse_copies(df)
-    assert collapsed.count() == 3
-    assert Counter(tuple(r) for r in expand_copies(collapsed).collect()) == Counter(rows)
-
-
 def test_pairs_within_splits_a_giant_group_exactly(spark):
     from tillroll.operators.joins import pairs_within
 
@@ -143,9 +133,24 @@ def test_pairs_within_splits_a_giant_group_exactly(spark):
     rows = [(0, p) for p in range(120)] + [(o, p) for o in range(1, 40) for p in (o % 7, o % 5 + 10, 3)]
     rows = sorted(set(rows))
     df = spark.createDataFrame(rows, "order_id long, product_id long")
-    got = Counter(tuple(r) for r in pairs_within(df, "order_id", "product_id", hot_share=0.05).collect())
+    got = Counter(tuple(r) for r in pairs_within(df, "order_id", "product_id", cell_items=20).collect())
     baskets = {}
     for o, p in rows:
         baskets.setdefault(o, set()).add(p)
     want = Counter((o, a, b) for o, ps in baskets.items() for a, b in combinations(sorted(ps), 2))
     assert got == want
+
+
+def test_only_groups_across_partitions_reach_the_offsets(spark):
+    from pyspark.sql import types as T
+
+    from tillroll.operators.ordering import _layout, _offsets, with_row_index
+
+    rows = [(u, i) for u in range(500) for i in range(3)] + [(1000, i) for i in range(900)] + [(None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "u long, i long")
+    laid = _layout(df, [F.col("u"), F.col("i")], 6)
+    assert _offsets(laid, F.lit(1), "u", T.LongType()).count() <= 12
+    got = with_row_index(df, "n", order=[F.col("i").asc()], partitions=6, within="u", count_name="of").collect()
+    sizes = Counter(u for u, _ in rows)
+    assert all(r.of == sizes[r.u] for r in got if r.u is not None)
+    assert Counter((r.u, r.n) for r in got if r.u is not None) == Counter((u, i + 1) for u, i in rows if u is not None)

@@ -1,4 +1,4 @@
-"""The SQL form of the model report, the export generator and the JDBC upsert."""
+"""The export generator and the JDBC upsert."""
 
 from __future__ import annotations
 
@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import d, dec
 from tillroll import schemas
-from tillroll.plans.daily_report import _sources_lines, daily_report_model
 from tillroll.plans.export_generator import generate_transactions, write_transactions_csv
-from tillroll.plans.report_sql import daily_report_model_from_views
 from tillroll.plans.transactions import category_sales, category_sales_report_job
 from tillroll.sources.jdbc import connection_options, read_query, upsert_table
 
 
-def test_sql_form_equals_dataframe_form(spark, sf001):
-    want = sorted(tuple(r) for r in daily_report_model(_sources_lines(spark, sf001)).collect())
-    got = sorted(tuple(r) for r in daily_report_model_from_views(spark, sf001).collect())
-    assert got == want
-
-
 def test_generated_export_rules_and_repeatability(spark):
     a = generate_transactions(spark, n=5000, seed=9)
     rows = a.collect()

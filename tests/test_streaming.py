@@ -11,6 +11,8 @@ from tillroll.plans.daily_report import REPORT_COLUMNS, completed_lines, daily_r
 from tillroll.plans.transactions import category_sales, daily_totals
 from tillroll.sources.tables import RetailSources
 from tillroll.streaming.reports import (
+    CATEGORY_SALES,
+    DAILY_TOTALS,
     read_published,
     start_category_sales_stream,
     start_daily_sales_summary_stream,
@@ -44,7 +46,7 @@ def test_category_stream_restarts_without_double_counting(spark, tmp_path):
     _land(spark, rows[100:], landing, 3)
     start_category_sales_stream(spark, landing, ckpt, out).awaitTermination()
     want = Counter(tuple(r) for r in category_sales(spark.createDataFrame(rows, schemas.TRANSACTIONS)).collect())
-    got = Counter(tuple(r) for r in read_published(spark, out, ["category", "total_sales", "avg_qty"]).collect())
+    got = Counter(tuple(r) for r in read_published(spark, out, CATEGORY_SALES).collect())
     assert got == want
 
 
@@ -56,8 +58,7 @@ def test_daily_stream_counts_late_rows_across_restarts(spark, tmp_path):
     _land(spark, rows[150:], landing, 4)
     start_transactions_daily_stream(spark, landing, ckpt, out).awaitTermination()
     want = sorted(tuple(r) for r in daily_totals(spark.createDataFrame(rows, schemas.TRANSACTIONS)).collect())
-    cols = ["report_date", "rows", "units", "total_price", "revenue"]
-    assert sorted(tuple(r) for r in read_published(spark, out, cols).collect()) == want
+    assert sorted(tuple(r) for r in read_published(spark, out, DAILY_TOTALS).collect()) == want
 
 
 def test_daily_sales_stream_equals_batch_report(spark, tmp_path):
@@ -75,18 +76,33 @@ def test_daily_sales_stream_equals_batch_report(spark, tmp_path):
     changed = [(2, 1, ts("2024-01-01 23:59:59"), "Completed", dec(40), ts("2024-03-01 00:00:00"))]
     spark.createDataFrame(changed, schemas.STORE_ORDERS).write.mode("append").parquet(landing)
     start_daily_sales_summary_stream(*args).awaitTermination()
-    got = sorted(tuple(r) for r in read_published(spark, str(tmp_path / "report"), REPORT_COLUMNS).collect())
+    got = sorted(tuple(r) for r in read_published(spark, str(tmp_path / "report"), schemas.DAILY_SALES_SUMMARY).collect())
     orders_now = s.store_orders.where("order_id <> 2").unionByName(spark.createDataFrame(changed, schemas.STORE_ORDERS))
     want = sorted(tuple(r) for r in daily_report(completed_lines(orders_now, s.order_items, s.products)).collect())
     assert got == want
 
 
-def test_daily_stream_with_lateness_bound_counts_rows_within_it(spark, tmp_path):
-    rows = _rows(240)
-    landing, ckpt, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "out")
-    _land(spark, rows, landing, 4)
-    # Late rows here are three days older than their neighbours: inside a four-day bound.
-    start_transactions_daily_stream(spark, landing, ckpt, out, lateness="4 days").awaitTermination()
-    want = sorted(tuple(r) for r in daily_totals(spark.createDataFrame(rows, schemas.TRANSACTIONS)).collect())
-    cols = ["report_date", "rows", "units", "total_price", "revenue"]
-    assert sorted(tuple(r) for r in read_published(spark, out, cols).collect()) == want
+def test_moved_orders_follow_their_latest_version(spark, tmp_path):
+    landing, report = str(tmp_path / "in"), str(tmp_path / "report")
+    items = spark.createDataFrame([(1, 7, 1, dec(100)), (2, 7, 1, dec(400)), (3, 7, 1, dec(5))], schemas.ORDER_ITEMS)
+    products = spark.createDataFrame([(7, "Mouse", "Electronics", dec(100))], schemas.PRODUCTS)
+
+    def arrive(*orders):
+        spark.createDataFrame([(i, 1, ts(day), status, dec(total), ts(at)) for i, day, status, total, at in orders],
+                              schemas.STORE_ORDERS).coalesce(1).write.mode("append").parquet(landing)
+        start_daily_sales_summary_stream(
+            spark, landing, items, products, str(tmp_path / "state"), str(tmp_path / "ckpt"), report
+        ).awaitTermination()
+        return sorted(tuple(r) for r in read_published(spark, report, schemas.DAILY_SALES_SUMMARY).collect())
+
+    may, june = ts("2024-05-03 00:00:00").date(), ts("2024-06-03 00:00:00").date()
+    arrive((1, "2024-05-03 10:00:00", "Completed", 100, "2024-05-03 11:00:00"),
+           (2, "2024-05-03 10:00:00", "Completed", 400, "2024-05-03 11:00:00"))
+    # Order 1 moves to June; then its old day is touched again by order 3.
+    arrive((1, "2024-06-03 10:00:00", "Completed", 100, "2024-06-03 11:00:00"))
+    got = arrive((3, "2024-05-03 12:00:00", "Completed", 5, "2024-06-04 11:00:00"))
+    assert got == [(may, dec("405.00"), 2, "Electronics"), (june, dec("100.00"), 1, "Electronics")]
+    # A day that loses its last completed order loses its row.
+    got = arrive((1, "2024-06-03 10:00:00", "Cancelled", 100, "2024-06-05 11:00:00"))
+    assert got == [(may, dec("405.00"), 2, "Electronics")]
+    assert read_published(spark, str(tmp_path / "none"), schemas.DAILY_SALES_SUMMARY).schema == schemas.DAILY_SALES_SUMMARY

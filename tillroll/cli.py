@@ -2,11 +2,15 @@
 
     python -m tillroll.cli list
     python -m tillroll.cli run daily_sales_summary_etl --source s3a://shop/raw --output s3a://shop/out/daily
+    python -m tillroll.cli run daily_sales_summary_etl --source s3a://shop/raw --target s3a://shop/reports/daily
+    python -m tillroll.cli run category_sales_report --csv /data/transactions.csv --output /data/out/categories
     spark-submit --py-files tillroll.zip tillroll/cli.py run monthly_sales_summary --source /data/shop --show 20
 
 ``run`` builds the job's DataFrame from the source folder and either writes
 it as Parquet to ``--output`` (replacing earlier output) or prints ``--show``
-rows.  The session comes from ``SparkSession.builder.getOrCreate()``, so the
+rows.  ``--target`` names the table that a job upserts into.  ``--csv`` reads
+the transactions from a headed CSV instead of ``--source``.  If the result
+lists failed checks, each is logged and the exit code is 1.  The session comes from ``SparkSession.builder.getOrCreate()``, so the
 cluster settings of ``spark-submit`` apply.
 """
 
@@ -14,8 +18,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll import schemas
 from tillroll.plans import (
     approx,
     audits,
@@ -23,17 +31,20 @@ from tillroll.plans import (
     customers,
     daily_report,
     exports,
-    extract,
     revenue_series,
     sales,
     seed,
     transactions,
     validation,
 )
+from tillroll.sources.files import read_csv, write_parquet
+from tillroll.sources.workspace import new_run_dir
+
+log = logging.getLogger(__name__)
 
 _MODULES = [
     daily_report, sales, customers, revenue_series, audits, validation, transactions,
-    approx, baskets, exports, seed, extract,
+    approx, baskets, exports, seed,
 ]
 
 
@@ -52,13 +63,26 @@ def jobs() -> dict:
     return found
 
 
+def failed_checks(result: DataFrame) -> int:
+    """Log every failed check of a result that lists checks; returns how many there are."""
+    if dict(result.dtypes).get("passed") != "boolean":
+        return 0
+    failed = result.where("NOT passed").collect()
+    for row in failed:
+        log.error("check failed: %s", row.asDict())
+    return len(failed)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("--source", required=True, help="folder holding <table>.parquet datasets")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder holding <table>.parquet datasets")
+    source.add_argument("--csv", help="headed CSV of transactions, for jobs that read only these")
+    run.add_argument("--target", help="table that the job upserts into")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     args = parser.parse_args(argv)
@@ -71,15 +95,24 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
 
-    from pyspark.sql import SparkSession
+    job, options = available[args.job], {}
+    if args.target:
+        if "target_path" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} upserts into no table")
+        options["target_path"] = args.target
 
     spark = SparkSession.builder.appName(f"tillroll {args.job}").getOrCreate()
-    result = available[args.job](spark, args.source)
+    source = args.source
+    if args.csv:
+        source = new_run_dir(spark, "csv_source")
+        write_parquet(read_csv(spark, args.csv, schemas.TRANSACTIONS), f"{source}/transactions.parquet")
+    result = job(spark, source, **options)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        write_parquet(result, args.output)
+        result = spark.read.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return 1 if failed_checks(result) else 0
 
 
 if __name__ == "__main__":

@@ -22,6 +22,20 @@ def day_of(ts: str) -> Column:
     return F.to_date(F.col(ts))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one zone-less timestamp to another, by the clock.
+
+    Spark's own difference goes through the session time zone, which loses
+    or adds an hour where that zone changes its clocks.
+    """
+
+    def of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
+
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return (days * 86400 + of_day(end) - of_day(start)).cast("bigint")
+
+
 def month_of(ts: str) -> Column:
     """First day of the timestamp's calendar month, as a DATE."""
     return F.trunc(F.to_date(F.col(ts)), "month")
@@ -44,31 +58,6 @@ def hashed_uniform(seed: int, tag: str, *ids: Column) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint")
 
 
-def wall_clock_instant(ts: str) -> Column:
-    """A zoned TIMESTAMP whose UTC reading equals the zone-less ``ts``.
-
-    Event-time watermarks and windows need zoned timestamps.  Mapping the
-    wall clock as if it were UTC keeps day windows aligned with the stored
-    dates in every session time zone and avoids daylight-saving gaps.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ts)))
-
-
-def utc_day(instant: Column) -> Column:
-    """Calendar date of a zoned timestamp read in UTC, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
-
-
-def parse_timestamp(col: str) -> Column:
-    """Text or zoned timestamp to a zone-less timestamp.
-
-    Under ANSI mode (Spark's default) text that is not a timestamp raises
-    rather than turning into null; use ``try_parse_timestamp`` to get null.
-    """
-    return F.col(col).cast("timestamp_ntz")
-
-
-def try_parse_timestamp(col: str) -> Column:
-    """Like ``parse_timestamp`` but null for text that is not a timestamp."""
-    return F.try_to_timestamp(F.col(col).cast("string")).cast("timestamp_ntz")
+def trimmed_lower(col: str) -> Column:
+    """Outer white space of any script removed and letters lower-cased; null stays null."""
+    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))

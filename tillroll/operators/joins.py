@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A key is hot when it holds at least this share of the fact rows.  At most
-# 1/HOT_SHARE keys can qualify, which bounds the broadcast hot-key table.
-HOT_SHARE = 0.001
+# A key is hot when it holds at least this part of what one shuffle task would
+# get if the rows were dealt out evenly.
+HOT_PART_OF_TASK = 0.5
 
 _ROWS = "__rows"
 _BUCKETS = "__buckets"
 _SALT = "__salt"
 
 
-def hot_keys(keys: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
+def hot_keys(keys: DataFrame, key: str, hot_share: float | None = None) -> list:
     """Keys holding at least ``hot_share`` of the rows, as (key, buckets) rows.
 
     ``keys`` is any frame with the key column - usually a one-column scan of
@@ -33,9 +33,13 @@ def hot_keys(keys: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
     SETS, partially aggregated) and keeps the largest 1/hot_share + 1
     counts: at most 1/hot_share keys can reach the share, and the total
     outranks every key, so the hot keys and the total are all among them.
+    By default the share follows the number of shuffle partitions.
     Each hot key gets about ``rows / (hot_share * total)`` buckets, so every
     bucket ends up the size of an ordinary key at the threshold.
     """
+    if hot_share is None:
+        tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot_share = min(0.01, HOT_PART_OF_TASK / tasks)
     counted = keys.where(F.col(key).isNotNull()).select(key)
     limit = int(math.ceil(1 / hot_share)) + 1
     top = (
@@ -67,7 +71,7 @@ def lookup_join(
     key: str,
     how: str = "inner",
     key_source: DataFrame | None = None,
-    hot_share: float = HOT_SHARE,
+    hot_share: float | None = None,
     hot: list | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (at most one row per key) on ``key``, salting hot keys.
@@ -131,61 +135,32 @@ def anti_join_unique(facts: DataFrame, dim: DataFrame, key: str, key_source: Dat
     return lookup_join(facts, hit, key, "left", key_source=key_source).where(F.col("__hit").isNull()).drop("__hit")
 
 
-COPIES = "__copies"
+#: Items on each side of a grid cell: one task makes at most about this number squared pairs.
+CELL_ITEMS = 1000
 
 
-def collapse_copies(df: DataFrame) -> DataFrame:
-    """One row per distinct row, with how many copies it stands for.
-
-    The aggregation is partial, so a block of copies shrinks map-side before
-    any shuffle.
-    """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
-
-
-def expand_copies(df: DataFrame) -> DataFrame:
-    """Undo ``collapse_copies``: repeat each row as many times as it had copies."""
-    return df.withColumn(COPIES, F.explode(F.array_repeat(F.lit(1), F.col(COPIES).cast("int")))).drop(COPIES)
-
-
-def pairs_within(
-    df: DataFrame, group: str, item: str, hot_share: float = HOT_SHARE, hot: list | None = None
-) -> DataFrame:
+def pairs_within(df: DataFrame, group: str, item: str, cell_items: int = CELL_ITEMS) -> DataFrame:
     """Every pair (item_a < item_b) of distinct items sharing a group, one row per pair and group.
 
-    ``df`` holds distinct (group, item) rows.  A plain self-join on
-    ``group`` makes one task produce all pairs of a group; for a hot group
-    (at least ``hot_share`` of the rows) that task would carry a large
-    share of all pairs.  Hot groups are therefore split into a g x g grid:
-    each side's items fall into one of g cells by a hash of the item, the
-    left side is repeated for every column of the grid and the right side
-    for every row, and each grid cell joins separately - every pair meets
-    in exactly one cell, and each side is repeated only g times, with g
-    about the square root of the group's bucket count.
-
-    ``hot`` may pass the rows of an earlier ``hot_keys`` call (group,
-    buckets) when several calls share one set of groups.
+    ``df`` holds distinct (group, item) rows.  A plain self-join on ``group``
+    makes one task produce all pairs of a group, which grow with the square
+    of its size.  A group of more than ``cell_items`` items is therefore split
+    into a g x g grid: each side's items fall into one of g cells by a hash of
+    the item, the left side is repeated for every column of the grid and the
+    right side for every row, and each cell joins separately, so every pair
+    meets in exactly one cell.
     """
-    rows = hot if hot is not None else hot_keys(df.select(group), group, hot_share)
-    left = df.select(group, F.col(item).alias("item_a"))
-    right = df.select(group, F.col(item).alias("item_b"))
-    if not rows:
-        pairs = left.join(right, group)
-    else:
-        grid = _hot_frame(df.sparkSession, rows, df.schema[group]).select(
-            group, F.ceil(F.sqrt(F.col(_BUCKETS))).cast("int").alias("__g")
+    large = df.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / cell_items).cast("int").alias("__g")).where("__g > 1")
+
+    def side(own: str, cell: str, other: str) -> DataFrame:
+        g = F.coalesce(F.col("__g"), F.lit(1))
+        return (
+            df.select(group, F.col(item).alias(own))
+            .join(large, group, "left")
+            .withColumn(cell, F.pmod(F.xxhash64(F.col(own)), g).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), g - 1)))
+            .drop("__g")
         )
 
-        def side(frame: DataFrame, own: str, cell: str, other: str) -> DataFrame:
-            g = F.coalesce(F.col("__g"), F.lit(1))
-            return (
-                frame.join(grid, group, "left")
-                .withColumn(cell, F.pmod(F.xxhash64(F.col(own)), g).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), g - 1)))
-                .drop("__g")
-            )
-
-        pairs = side(left, "item_a", "__row", "__col").join(
-            side(right, "item_b", "__col", "__row"), [group, "__row", "__col"]
-        ).drop("__row", "__col")
-    return pairs.where(F.col("item_a") < F.col("item_b"))
+    pairs = side("item_a", "__row", "__col").join(side("item_b", "__col", "__row"), [group, "__row", "__col"])
+    return pairs.where(F.col("item_a") < F.col("item_b")).drop("__row", "__col")

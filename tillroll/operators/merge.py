@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import with_row_index
 from tillroll.sources.files import append_parquet
-from tillroll.sources.workspace import path_exists, rename_path, replace_table
+from tillroll.sources.workspace import path_exists, rename_path, replace_table, restore_replaced
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,7 @@ def upsert_by_key(updates: DataFrame, target_path: str, key: list[str] | str) ->
     batch_path = f"{target_path}.__batch-{token}"
     updates.write.mode("errorifexists").parquet(batch_path)
     batch = spark.read.parquet(batch_path)
+    restore_replaced(spark, target_path)
     stats = _batch_stats(batch, key)
     if stats["rows"] == 0:
         log.warning("empty batch: %s left untouched", target_path)
@@ -76,6 +77,20 @@ def upsert_by_key(updates: DataFrame, target_path: str, key: list[str] | str) ->
     return batch
 
 
+def replace_keys(rows: DataFrame, keys: DataFrame, target_path: str, key: str) -> None:
+    """Make ``rows`` all that the table holds for ``keys``: a key without rows loses its old ones.
+
+    Neither frame may depend on files that the swap moves.  A new target
+    starts with ``rows``.
+    """
+    spark = rows.sparkSession
+    restore_replaced(spark, target_path)
+    if path_exists(spark, target_path):
+        target = spark.read.parquet(target_path)
+        rows = target.join(keys.select(key), key, "left_anti").unionByName(rows.select(*target.columns))
+    replace_table(rows, target_path)
+
+
 def update_by_key(target: DataFrame, changes: DataFrame, key: list[str] | str, columns: list[str]) -> DataFrame:
     """Set ``columns`` from ``changes`` on target rows whose key matches.
 

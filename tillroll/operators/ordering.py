@@ -39,15 +39,22 @@ def _layout(df: DataFrame, order: list[Column] | None, partitions: int | None) -
 def _offsets(laid: DataFrame, measure: Column, within: str | None, value_type: T.DataType) -> DataFrame:
     """Exclusive prefix of per-partition sums of ``measure``, and each group's total.
 
-    The sums are one row per partition (and group), so they are collected
-    and the prefix is taken on the Spark driver; the result goes back as a
-    small local table: (partition, [group,] __off, __total).
+    The sums are one row per partition, so they are collected and the prefix
+    is taken on the Spark driver; the result goes back as a small local table:
+    (partition, [group,] __off, __total).  With ``within`` only groups that
+    span partitions are in it: the layout is sorted by group, so a partition
+    shares at most its first and its last group with others.
     """
     keys = [_PID] + ([within] if within else [])
-    totals = laid.groupBy(*keys).agg(F.sum(measure).alias("__t")).collect()
+    sums = laid.groupBy(*keys).agg(F.sum(measure).alias("__t"))
+    if within:
+        edge = Window.partitionBy(_PID)
+        key = F.struct(F.col(within).isNotNull(), F.col(within))
+        sums = sums.select("*", F.min(key).over(edge).alias("__first"), F.max(key).over(edge).alias("__last"))
+        sums = sums.where((key == F.col("__first")) | (key == F.col("__last"))).select(*keys, "__t")
     zero = decimal.Decimal(0) if isinstance(value_type, T.DecimalType) else 0
     by_group: dict = {}
-    for row in totals:
+    for row in sums.collect():
         by_group.setdefault(row[within] if within else None, []).append((row[_PID], row["__t"] or zero))
     rows = []
     for group, parts in by_group.items():
@@ -90,9 +97,11 @@ def with_row_index(
         within_rank = F.row_number().over(frame.orderBy(*order))
     else:
         within_rank = F.row_number().over(frame.orderBy(F.monotonically_increasing_id()))
-    out = laid.join(offsets, keys).withColumn(name, (F.col("__off") + within_rank - 1 + F.lit(start)).cast("bigint"))
+    before = F.coalesce(F.col("__off"), F.lit(0))
+    out = laid.join(offsets, keys, "left").withColumn(name, (before + within_rank - 1 + F.lit(start)).cast("bigint"))
     if count_name:
-        out = out.withColumnRenamed("__total", count_name)
+        # A group that is not in the offsets lies whole in one partition.
+        out = out.withColumn(count_name, F.coalesce(F.col("__total"), F.count(F.lit(1)).over(frame)))
     return out.drop("__off", "__total", _PID)
 
 

@@ -7,7 +7,8 @@ map-side so a hot day or month never gathers its raw rows in one task.
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,36 +49,22 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def _local_heavy_hitters(min_share: float):
-    """Per partition: product ids holding at least ``min_share`` of the partition's rows."""
-
-    def run(batches):
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for k, v in pdf["product_id"].value_counts().items():
-                counts[k] = counts.get(k, 0) + int(v)
-        threshold = min_share * rows
-        hits = [k for k, v in counts.items() if v >= threshold]
-        yield pd.DataFrame({"product_id": pd.Series(hits, dtype="int64")})
-
-    return run
-
+def heavy_hitters(items: DataFrame, min_share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Products with about ``min_share`` of all rows or more, and their estimated share.
 
-def heavy_hitters(items: DataFrame, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Products with share >= ``min_share`` of all rows, and their share.
-
-    A product at or above a share s overall reaches s in at least one
-    partition, so each partition nominates its local heavy hitters (at most
-    1/s ids per partition) without any shuffle.  The nominees - a small,
-    bounded set - are then counted exactly in one broadcast-filtered pass.
+    One frequent-items sketch, merged map-side, in one scan.  Its counts are
+    off by a few rows in ``tracked`` at most.
     """
-    keyed = items.select("product_id").where(F.col("product_id").isNotNull())
-    nominees = keyed.mapInPandas(_local_heavy_hitters(min_share - slack), "product_id long").distinct()
-    total = items.select(F.count(F.lit(1)).cast("double")).scalar()
-    counted = keyed.join(F.broadcast(nominees), "product_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    return counted.select("product_id", (F.col("n") / total).alias("share")).where(F.col("share") >= min_share)
+    most = math.ceil(1 / min_share) + 1
+    found = items.agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top")
+    )
+    share = F.col("top.count") / F.col("rows")
+    return (
+        found.select("rows", F.explode("top").alias("top"))
+        .select(F.col("top.item").alias("product_id"), share.alias("share"))
+        .where(F.col("product_id").isNotNull() & (F.col("share") >= min_share - 1 / tracked))
+    )
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import month_of
-from tillroll.operators.joins import anti_join_unique, collapse_copies, expand_copies, lookup_join
+from tillroll.functions.columns import month_of, seconds_between, trimmed_lower
+from tillroll.operators.joins import anti_join_unique, lookup_join
 from tillroll.operators.merge import append_with_keys, update_by_key
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import replace_table
@@ -31,7 +31,7 @@ def category_spelling_variants(spark: SparkSession, source_dir: str) -> DataFram
         products.where(F.col("category").isNotNull())
         .groupBy(F.col("category").alias("spelling"))
         .agg(F.count(F.lit(1)).alias("products"))
-        .withColumn("normalized", F.lower(F.regexp_replace("spelling", r"^\s+|\s+$", "")))
+        .withColumn("normalized", trimmed_lower("spelling"))
     )
     variants = (
         spellings.groupBy("normalized").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("normalized")
@@ -120,20 +120,16 @@ def order_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_subtotal_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines of catalog products whose subtotal is not unit price times quantity.
-
-    Identical lines are collapsed before the skew-safe catalog lookup and
-    repeated again afterwards, so repeated lines give repeated output rows.
-    """
+    """Lines of catalog products whose subtotal is not unit price times quantity, one row per line."""
     s = RetailSources(spark, source_dir)
     priced = lookup_join(
-        collapse_copies(s.order_items),
+        s.order_items,
         s.products.select("product_id", "price"),
         "product_id",
         key_source=s.order_items.select("product_id"),
     ).withColumn("expected", (F.col("price") * F.col("quantity")).cast("decimal(29,2)"))
     bad = ~F.col("expected").eqNullSafe(F.col("price_at_purchase")) | F.col("expected").isNull()
-    return expand_copies(priced.where(bad)).select(
+    return priced.where(bad).select(
         "order_id", "product_id", "quantity", "price_at_purchase", "expected"
     )
 
@@ -150,7 +146,7 @@ def late_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_date",
         "updated_at",
         "status",
-        F.timestamp_diff("SECOND", F.col("order_date"), F.col("updated_at")).cast("bigint").alias("delay_seconds"),
+        seconds_between(F.col("order_date"), F.col("updated_at")).alias("delay_seconds"),
     )
 
 
@@ -261,11 +257,6 @@ def resubmit_cancelled_orders(spark: SparkSession, orders_path: str) -> DataFram
     )
 
 
-def _normalized(col: str):
-    """Outer white space removed and letters lower-cased; null stays null."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
-
-
 def status_spelling_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw status spelling, its repaired form, and whether repair makes it count as completed.
 
@@ -278,10 +269,10 @@ def status_spelling_repair(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
         .select(
             "status",
-            _normalized("status").alias("normalized"),
+            trimmed_lower("status").alias("normalized"),
             "orders",
             F.coalesce(F.col("status") == "Completed", F.lit(False)).alias("counted_now"),
-            F.coalesce(_normalized("status") == "completed", F.lit(False)).alias("counted_after_repair"),
+            F.coalesce(trimmed_lower("status") == "completed", F.lit(False)).alias("counted_after_repair"),
         )
     )
 
@@ -295,7 +286,7 @@ def duplicate_user_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     does not land in one task.
     """
     users = RetailSources(spark, source_dir).users.where(F.col("email").isNotNull())
-    keyed = users.select("user_id", "email", _normalized("email").alias("normalized_email"))
+    keyed = users.select("user_id", "email", trimmed_lower("email").alias("normalized_email"))
     shared = (
         keyed.groupBy("normalized_email").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= 2)
     )
@@ -318,7 +309,7 @@ def signups_after_first_order(spark: SparkSession, source_dir: str) -> DataFrame
             "user_id",
             "created_at",
             "first_order_at",
-            F.timestamp_diff("SECOND", F.col("first_order_at"), F.col("created_at")).cast("bigint").alias("gap_seconds"),
+            seconds_between(F.col("first_order_at"), F.col("created_at")).alias("gap_seconds"),
         )
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_completed
-from tillroll.operators.joins import hot_keys, pairs_within, semi_join_unique
+from tillroll.operators.joins import pairs_within, semi_join_unique
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import ensure_checkpoint_dir
 
@@ -26,18 +26,17 @@ SEED_PRODUCTS = 64
 def baskets(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of completed orders."""
     done = orders.where(is_completed()).select("order_id")
-    return items.select("order_id", "product_id").distinct().join(done, "order_id")
+    return items.select("order_id", "product_id").join(done, "order_id").distinct()
 
 
-def pair_counts(basket: DataFrame, hot: list | None = None) -> DataFrame:
+def pair_counts(basket: DataFrame) -> DataFrame:
     """Orders per unordered product pair (product_a < product_b) within ``basket``.
 
     Pairs are formed per order by ``pairs_within``, which splits a very
-    large basket over a grid of tasks (``hot`` passes known large baskets),
-    and counted with a partially aggregated group-by.
+    large basket over a grid of tasks, and counted with a partially aggregated group-by.
     """
     return (
-        pairs_within(basket, "order_id", "product_id", hot=hot)
+        pairs_within(basket, "order_id", "product_id")
         .groupBy(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("orders"))
     )
@@ -46,9 +45,8 @@ def pair_counts(basket: DataFrame, hot: list | None = None) -> DataFrame:
 def top_pairs(basket: DataFrame, n: int = 20, seed_products: int = SEED_PRODUCTS) -> DataFrame:
     """The ``n`` pairs in the most orders (ties by product_a, product_b), ranked 1..n."""
     support = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
-    large = hot_keys(basket.select("order_id"), "order_id")
     seeds = support.orderBy(F.desc("support"), F.asc("product_id")).limit(seed_products).select("product_id")
-    seed_counts = pair_counts(basket.join(F.broadcast(seeds), "product_id"), large)
+    seed_counts = pair_counts(basket.join(F.broadcast(seeds), "product_id"))
     nth = seed_counts.orderBy(F.desc("orders")).limit(n).agg(F.min("orders"), F.count(F.lit(1))).first()
     # With n seed pairs known to reach nth[0] orders, no pair below that
     # bound can enter the top n; with fewer than n seed pairs keep all.
@@ -56,7 +54,7 @@ def top_pairs(basket: DataFrame, n: int = 20, seed_products: int = SEED_PRODUCTS
     frequent = support.where(F.col("support") >= bound).select("product_id")
     # A best seller sits in many baskets: the skew-safe semi-join spreads it.
     kept = semi_join_unique(basket, frequent, "product_id")
-    counts = pair_counts(kept, large).where(F.col("orders") >= bound)
+    counts = pair_counts(kept).where(F.col("orders") >= bound)
     order = [F.desc("orders"), F.asc("product_a"), F.asc("product_b")]
     top = counts.orderBy(*order).limit(n)
     return top.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import is_completed, month_of
+from tillroll.functions.columns import is_completed, month_of, seconds_between
 from tillroll.operators.ordering import ntile_of, with_row_index
 from tillroll.sources.tables import RetailSources
 
@@ -127,10 +127,8 @@ def rfm_scores(measures: DataFrame, tiles: int = 5) -> DataFrame:
     user id - then folded back to one row per buyer.
     """
     as_value = {
-        # Microseconds since the epoch of the zone-less time: no zone, no DST folds.
-        "r": F.timestamp_diff(
-            "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("last_order_at")
-        ).cast("decimal(38,2)"),
+        # Seconds since the epoch of the zone-less time: no zone, no DST folds.
+        "r": seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("last_order_at")).cast("decimal(38,2)"),
         "f": F.col("frequency").cast("decimal(38,2)"),
         "m": F.col("monetary").cast("decimal(38,2)"),
     }
@@ -241,7 +239,7 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     gaps = numbered.join(prev, ["user_id", "pos"]).select(
         "user_id",
         "orders",
-        (F.timestamp_diff("SECOND", F.col("prev_date"), F.col("order_date")) / F.lit(86400.0)).alias("gap_days"),
+        (seconds_between(F.col("prev_date"), F.col("order_date")) / F.lit(86400.0)).alias("gap_days"),
         "pos",
     )
     ranked = with_row_index(
@@ -274,14 +272,14 @@ def buyer_churn_months(spark: SparkSession, source_dir: str, quiet_months: int =
     A buyer lapses in month M when they bought in month M - ``quiet_months``
     and not again in the months after it up to and including M; each lapse
     is counted once, in the month it happens, and a buyer who later returns
-    can lapse again.  Buyer months are numbered per buyer with the
-    distributed numbering and paired with the next one through an
-    equi-join, so a buyer with very many orders is no single window task.
+    can lapse again.  The window per buyer holds one row per calendar month
+    at most, however many orders the buyer has.
     """
     months = _buyer_months(RetailSources(spark, source_dir).store_orders)
-    numbered = with_row_index(months, "pos", order=[F.col("month").asc()], within="user_id")
-    following = numbered.select("user_id", (F.col("pos") - 1).alias("pos"), F.col("month").alias("next_month"))
-    paired = numbered.join(following, ["user_id", "pos"], "left")
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    paired = months.select(
+        "month", F.row_number().over(by_month).alias("pos"), F.lead("month").over(by_month).alias("next_month")
+    )
     lapse_at = F.add_months(F.col("month"), quiet_months)
     lapses = (
         paired.where(F.col("next_month").isNull() | (F.col("next_month") > lapse_at))

@@ -18,8 +18,7 @@ standing definition, kept so figures stay comparable
 is the one with the most lines (not units or money); ties go to the smallest
 value in code-point order.
 
-Plan shape: lines collapsed per (order, product) map-side, one shuffle join
-with completed orders on order_id (the status filter and column pruning
+Plan shape: one shuffle join of the lines with completed orders on order_id (the status filter and column pruning
 reach the Parquet scan), a skew-safe lookup join to the catalog (a best-selling product
 holds a large share of lines), then one GROUPING SETS aggregation that rolls the lines up per (day,
 category) and per (day, order) in a single shuffle, and a small per-day
@@ -37,7 +36,7 @@ from tillroll.functions.columns import day_of, is_completed
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.merge import upsert_by_key
 from tillroll.sources.tables import RetailSources
-from tillroll.sources.workspace import new_run_dir
+from tillroll.sources.workspace import new_run_dir, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -52,22 +51,15 @@ def completed_orders(orders: DataFrame) -> DataFrame:
 def completed_lines(
     orders: DataFrame, items: DataFrame, products: DataFrame, hot_products: list | None = None
 ) -> DataFrame:
-    """Order lines of completed orders whose product exists, identical lines collapsed.
-
-    Columns: order_id, product_id, order_date, total_amount, category and
-    ``lines`` - how many order lines the row stands for (repeated lines of
-    one product in one order each count).  Lines are collapsed per (order,
-    product) before anything is shuffled - the aggregation is partial, so a
-    block of copies shrinks map-side instead of piling into one join task.
-    Null order dates are kept; the reports drop them.  ``hot_products``
+    """Order lines of completed orders whose product exists, one row per line.
+
+    Columns: order_id, product_id, order_date, total_amount and category.
+    Repeated lines each count.  The lines are shuffled once, for the join
+    with their orders; grouping comes after it.  Null order dates are kept; the reports drop them.  ``hot_products``
     passes best sellers found earlier (``operators.joins.hot_keys`` over
     the items' product_id) when the same lines are joined repeatedly.
     """
-    lines = (
-        items.groupBy("order_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .join(completed_orders(orders), "order_id")
-    )
+    lines = items.select("order_id", "product_id").join(completed_orders(orders), "order_id")
     return lookup_join(
         lines,
         products.select("product_id", "category"),
@@ -94,8 +86,8 @@ def _day_rollups(lines: DataFrame) -> DataFrame:
         [["report_date", "category"], ["report_date", "order_id"]], "report_date", "category", "order_id"
     ).agg(
         F.grouping_id().alias("gid"),
-        F.sum("lines").alias("lines"),
-        F.sum(F.col("total_amount") * F.col("lines")).alias("amount"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_amount").alias("amount"),
     )
 
 
@@ -160,7 +152,7 @@ def category_line_counts(lines: DataFrame) -> DataFrame:
     return (
         _dated(lines)
         .groupBy("report_date", "category")
-        .agg(F.sum("lines").alias("items_sold"))
+        .agg(F.count(F.lit(1)).alias("items_sold"))
     )
 
 
@@ -187,32 +179,40 @@ def upsert_daily_report(spark: SparkSession, source_dir: str, target_path: str)
     upsert).  Returns the report rows as written.
     """
     obs = Observation("daily_report")
-    lines = _sources_lines(spark, source_dir).observe(obs, F.sum("lines").alias("extracted"))
+    lines = _sources_lines(spark, source_dir).observe(obs, F.count(F.lit(1)).alias("extracted"))
     report = daily_report(lines)
     batch = upsert_by_key(report, target_path, "report_date")
-    log.info("extracted %s completed lines", obs.get.get("extracted"))
+    # Spark drops the observed step from the plan when a source is empty.
+    extracted = 0 if batch.isEmpty() else obs.get["extracted"]
+    log.info("extracted %d completed lines", extracted)
     return batch.select(*REPORT_COLUMNS)
 
 
-def daily_sales_summary_etl(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily report of completed orders, upserted into a report table by day.
+def daily_sales_summary_etl(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
+    """Daily report of completed orders, upserted into the report table at ``target_path`` by day.
 
-    The report table lives in a fresh folder under the shared checkpoint
-    folder; the rows returned are the report as written there.
+    Without a target the table is a new one in a fresh folder under the
+    shared checkpoint folder.  Returns the report rows as written.
     """
-    target = new_run_dir(spark, "daily_sales_summary_etl") + "/daily_sales_summary"
-    upsert_daily_report(spark, source_dir, target)
-    return spark.read.parquet(target).select(*REPORT_COLUMNS)
+    target = target_path or new_run_dir(spark, "daily_sales_summary_etl") + "/daily_sales_summary"
+    return upsert_daily_report(spark, source_dir, target)
 
 
 def build_daily_report_model(spark: SparkSession, source_dir: str, table: str, path: str) -> DataFrame:
     """Rebuild the model-version report as the named table ``table`` at ``path``.
 
     The table is replaced whole, so days no longer in the source disappear.
+    The new files are complete before the old ones go, so a failed build
+    leaves the table as it was.
     """
-    report = daily_report_model(_sources_lines(spark, source_dir))
-    report.write.mode("overwrite").option("path", path).saveAsTable(table)
-    return spark.table(table)
+    replace_table(daily_report_model(_sources_lines(spark, source_dir)), path)
+    if spark.catalog.tableExists(table):
+        stored = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()
+        if stored and stored["data_type"].rstrip("/").split(":", 1)[-1].lstrip("/") == path.split(":", 1)[-1].lstrip("/"):
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
+        spark.sql(f"DROP TABLE {table}")
+    return spark.catalog.createTable(table, path, "parquet")
 
 
 def daily_sales_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,7 +247,7 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = RetailSources(spark, source_dir)
     lines = completed_lines(s.store_orders, s.order_items, s.products)
     line_counts = lines.agg(
-        F.sum("lines").alias("extracted"), F.count_distinct(day_of("order_date")).alias("report")
+        F.count(F.lit(1)).alias("extracted"), F.count_distinct(day_of("order_date")).alias("report")
     )
     orders = s.store_orders.agg(
         F.lit(1).alias("i"), F.lit("orders").alias("stage"), F.count(F.lit(1)).alias("rows")
@@ -267,7 +267,7 @@ def daily_revenue_order_grain(spark: SparkSession, source_dir: str) -> DataFrame
     """Per day: revenue counting each order once, beside the line-inflated revenue."""
     lines = _dated(_sources_lines(spark, source_dir))
     per_order = lines.groupBy("report_date", "order_id").agg(
-        F.first("total_amount").alias("total_amount"), F.sum("lines").alias("lines")
+        F.first("total_amount").alias("total_amount"), F.count(F.lit(1)).alias("lines")
     )
     return per_order.groupBy("report_date").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0).cast("decimal(28,2)")).alias("order_revenue"),

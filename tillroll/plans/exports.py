@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.functions.columns import month_of
-from tillroll.operators.joins import collapse_copies, expand_copies, lookup_join
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import new_run_dir
@@ -22,11 +22,10 @@ ENRICHED_COLUMNS = [
 def enriched_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line with its order's and product's attributes (null when missing).
 
-    Identical lines are collapsed to one row with a copy count before the
-    joins and repeated after them; the product lookup is skew-safe, so a
+    The product lookup is skew-safe, so a
     best-selling product's lines spread over several join tasks.
     """
-    with_orders = collapse_copies(items).join(
+    with_orders = items.join(
         orders.select("order_id", "user_id", "order_date", "status", "total_amount"), "order_id", "left"
     )
     with_products = lookup_join(
@@ -36,7 +35,7 @@ def enriched_lines(orders: DataFrame, items: DataFrame, products: DataFrame) ->
         "left",
         key_source=items.select("product_id"),
     )
-    return expand_copies(with_products).withColumn("order_month", month_of("order_date")).select(*ENRICHED_COLUMNS)
+    return with_products.withColumn("order_month", month_of("order_date")).select(*ENRICHED_COLUMNS)
 
 
 ENRICHED_SCHEMA = T.StructType(

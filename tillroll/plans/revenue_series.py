@@ -44,11 +44,14 @@ def revenue_7day_moving_average(spark: SparkSession, source_dir: str, days: int
     """
     daily = daily_completed_revenue(RetailSources(spark, source_dir).store_orders)
     spread = daily.select(
-        F.explode(F.sequence(F.col("report_date"), F.date_add(F.col("report_date"), days - 1))).alias("report_date"),
+        F.posexplode(F.sequence(F.col("report_date"), F.date_add(F.col("report_date"), days - 1))).alias("later", "day"),
         "revenue",
     )
-    window_sums = spread.groupBy("report_date").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue_7d"))
-    return window_sums.join(daily.select("report_date"), "report_date").select(
+    window_sums = spread.groupBy(F.col("day").alias("report_date")).agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue_7d"), F.min("later").alias("nearest")
+    )
+    # Only days with orders of their own report.
+    return window_sums.where("nearest = 0").select(
         "report_date", "revenue_7d", (F.col("revenue_7d").cast("double") / days).alias("avg_7d")
     )
 

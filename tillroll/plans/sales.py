@@ -27,16 +27,17 @@ def completed_item_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Columns: order_id, product_id, order_date, lines (line count), units
     (sum of quantity) and revenue (sum of price_at_purchase); the sums skip
-    nulls and are null when all are null.  The lines are summed per (order,
-    product) before the order join - partially, map-side - so repeated
-    lines never crowd one join task.
+    nulls and are null when all are null.  The lines are shuffled once, by
+    order, which serves both the join and the sums.
     """
-    per_product = items.groupBy("order_id", "product_id").agg(
+    lines = items.select("order_id", "product_id", "quantity", "price_at_purchase").join(
+        completed(orders).select("order_id", "order_date"), "order_id"
+    )
+    return lines.groupBy("order_id", "product_id", "order_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("price_at_purchase").alias("revenue"),
     )
-    return per_product.join(completed(orders).select("order_id", "order_date"), "order_id")
 
 
 def _revenue(col: str = "total_amount"):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
+from tillroll.functions.columns import seconds_between
 from tillroll.operators.generate import draw_choice, draw_index, draw_int, draw_timestamp
 from tillroll.operators.merge import append_rows
 from tillroll.operators.ordering import with_row_index
@@ -54,7 +55,7 @@ def generate_orders(
     else:
         end = existing_orders.select(F.max("order_date")).scalar()
     start = F.timestamp_add("YEAR", F.lit(-1), end)
-    span = F.timestamp_diff("SECOND", start, end)
+    span = seconds_between(start, end)
 
     indexed_users = with_row_index(users.select("user_id"), "idx", order=[F.col("user_id").asc()], start=0)
     indexed_products = with_row_index(
@@ -118,10 +119,17 @@ def seed_tables(
 
     Orders are appended with a zero total first (as a header written before
     its lines), the lines are appended, and only then is each new order's
-    total filled from the written lines.  Returns the generated orders.
+    total filled from its written lines.  Existing orders stay as they are.
+    Returns the generated orders, whose draws are stored before any table
+    changes, so the sources may be the target tables themselves.
     """
     s = RetailSources(spark, source_dir)
     orders, lines = generate_orders(s.users, s.products, s.store_orders, n_orders, seed, as_of)
+    run = new_run_dir(spark, "seed_tables")
+    orders.write.parquet(f"{run}/orders")
+    orders = spark.read.parquet(f"{run}/orders")
+    lines.write.parquet(f"{run}/lines")
+    lines = spark.read.parquet(f"{run}/lines")
     headers = orders.select(
         "order_id", "user_id", "order_date", "status",
         F.lit(0).cast("decimal(18,2)").alias("total_amount"),
@@ -129,15 +137,7 @@ def seed_tables(
     )
     append_rows(headers, orders_path)
     append_rows(lines, items_path)
-    fill_order_totals_table(spark, orders_path, spark.read.parquet(items_path), null_if_any_null=True)
-    written = spark.read.parquet(orders_path)
-    counts = spark.read.parquet(items_path).groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("line_count"))
-    return written.join(counts, "order_id").select(
-        "order_id", "user_id", "order_date", "status", "total_amount", "line_count"
-    )
-
-
-def seed_retail_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Generate 500 new orders with their lines for the existing users and products."""
-    run = new_run_dir(spark, "seed_retail_tables")
-    return seed_tables(spark, source_dir, f"{run}/store_orders", f"{run}/order_items")
+    written = spark.read.parquet(items_path).join(orders.select("order_id"), "order_id", "left_semi")
+    fill_order_totals_table(spark, orders_path, written, null_if_any_null=True)
+    filled = spark.read.parquet(orders_path).join(orders.select("order_id", "line_count"), "order_id")
+    return filled.select("order_id", "user_id", "order_date", "status", "total_amount", "line_count")

@@ -162,7 +162,7 @@ def rebalance_export(df: DataFrame, out_path: str, n: int = 4) -> DataFrame:
     spark = df.sparkSession
     before = partition_count(df)
     spread = spread_evenly(df, n)
-    log.info("partitions before: %d, after: %d", before, partition_count(spread))
+    log.info("partitions before: %d, after: %d", before, n)
     write_parquet(spread, out_path)
     return written_partition_row_counts(spark.read.parquet(out_path))
 

@@ -10,8 +10,13 @@ from pyspark.sql import types as T
 # carry whole seconds ("2024-01-01 00:00:00") parse too.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# Stands for an unquoted empty field while a CSV is parsed.
+_NO_VALUE = "\x01no value\x01"
+
 _CSV_OPTIONS = {
     "header": "true",
+    # Quotes inside texts are doubled, as other readers expect.
+    "escape": '"',
     # Keep leading and trailing spaces of strings ('Mouse ' stays 'Mouse ').
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -31,8 +36,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     # An unquoted empty field is null and a quoted "" is an empty string.
     # Spark turns a field into null when it equals nullValue, and both kinds
     # of empty field would equal the default "", so the parser is told to
-    # report unquoted empty fields as \N, which then maps to null.
-    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", "\\N")
+    # report unquoted empty fields as a string that no text holds.  Quoted
+    # text may hold line breaks, so a file is read whole by one task; folders
+    # of many files are read in parallel.
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", _NO_VALUE).option("multiLine", "true")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("mode", "FAILFAST").csv(path)

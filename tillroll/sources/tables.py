@@ -78,11 +78,6 @@ class RetailSources:
             self.table(name).createOrReplaceTempView(name)
 
 
-def source_table(spark: SparkSession, name: str) -> DataFrame:
-    """Scan a table registered under a logical name (temp view or catalog)."""
-    return spark.table(name)
-
-
 # Bucketing keys of the shop tables: orders and their lines share order_id,
 # so the line-to-order join - in nearly every report - reads matching
 # buckets side by side.

@@ -61,6 +61,19 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def restore_replaced(spark: SparkSession, path: str) -> None:
+    """Put back the newest replaced version of a table that a stopped swap left without one."""
+    fs, hpath = _fs(spark, path)
+    folder = hpath.getParent()
+    if fs.exists(hpath) or not fs.exists(folder):
+        return
+    aside = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith(f"{hpath.getName()}.__replaced-")]
+    if aside:
+        newest = max(aside, key=lambda p: p.getName())
+        rename_path(spark, newest.toString(), path)
+        log.warning("restored %s from %s, which a stopped run had set aside", path, newest.getName())
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str | None:
     """Replace the Parquet table at ``path`` with ``df`` as one unit.
 
@@ -71,12 +84,15 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     upsert does), which a plain overwrite of ``path`` forbids.
 
     The replaced version is kept beside the table (``<path>.__replaced-*``)
-    for rollback; the returned string names it, or None for a new table.
+    for rollback; the returned string names it, or None for a new table.  A
+    run that stops between the two renames leaves no table; the next write
+    first puts the set-aside version back (``restore_replaced``).
     Limits: one writer at a time, and the two renames are not atomic on
     object stores.
     """
     spark = df.sparkSession
-    token = f"{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    restore_replaced(spark, path)
+    token = f"{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     staging = f"{path}.__staging-{token}"
     writer = df.write.mode("errorifexists")
     if partition_by:

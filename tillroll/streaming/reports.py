@@ -4,8 +4,7 @@
   state store and republished whole after each batch (one row per
   category, so the published table stays small).
 * ``start_transactions_daily_stream``: per-day totals; rows count however
-  late they arrive (the state is one row per calendar day), or, with a
-  lateness bound, an event-time watermark trims the state.  Changed days
+  late they arrive (the state is one row per calendar day).  Changed days
   are upserted into the output table after each batch.
 * ``start_daily_sales_summary_stream``: the daily sales report over
   arriving order rows.  Each batch's rows are appended to a received-orders
@@ -23,12 +22,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
-from tillroll.functions.columns import day_of, month_of, utc_day, wall_clock_instant
+from tillroll.functions.columns import day_of
 from tillroll.operators.joins import hot_keys
-from tillroll.operators.merge import upsert_by_key
+from tillroll.operators.merge import replace_keys, upsert_by_key
 from tillroll.plans.daily_report import completed_lines, daily_report
 from tillroll.plans.transactions import category_sales
 from tillroll.sources.workspace import path_exists, replace_table
@@ -69,15 +69,12 @@ def start_transactions_daily_stream(
     output_path: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    lateness: str | None = None,
 ) -> StreamingQuery:
     """Upsert per-day transactions totals into ``output_path`` as files arrive.
 
-    By default every row counts however late it arrives: the state is one
-    small row per calendar day (it grows with the calendar, not with the
-    data), so nothing has to be dropped.  With ``lateness`` (for example
-    ``"31 days"``) an event-time watermark bounds the state instead, and
-    rows older than the latest date seen minus ``lateness`` are dropped.
+    Every row counts however late it arrives: the state is one small row per
+    calendar day (it grows with the calendar, not with the data), so nothing
+    has to be dropped.
     """
     rows = (
         spark.readStream.schema(schemas.TRANSACTIONS)
@@ -91,16 +88,7 @@ def start_transactions_daily_stream(
         F.sum("price").alias("total_price"),
         F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
     ]
-    if lateness is None:
-        changed = rows.groupBy(day_of("order_date").alias("report_date")).agg(*measures)
-    else:
-        windows = (
-            rows.withColumn("event_time", wall_clock_instant("order_date"))
-            .withWatermark("event_time", lateness)
-            .groupBy(F.window("event_time", "1 day").alias("day"))
-            .agg(*measures)
-        )
-        changed = windows.select(utc_day(F.col("day.start")).alias("report_date"), "rows", "units", "total_price", "revenue")
+    changed = rows.groupBy(day_of("order_date").alias("report_date")).agg(*measures)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, output_path, "report_date")
@@ -129,8 +117,7 @@ def start_daily_sales_summary_stream(
     """Maintain the daily sales report at ``report_path`` from arriving order files.
 
     ``items`` and ``products`` are read as tables.  ``state_dir`` holds the
-    received orders, partitioned by batch and order month, so recomputing a
-    day reads only that month's files.
+    received orders, one folder per batch.
     """
     received_path = f"{state_dir.rstrip('/')}/received_orders"
     # Items and products are tables, not streams: find their best sellers once.
@@ -145,41 +132,40 @@ def start_daily_sales_summary_stream(
         if batch.isEmpty():
             return
         session = batch.sparkSession
-        (
-            batch.withColumn("order_month", month_of("order_date"))
-            .write.mode("overwrite")
-            .partitionBy("order_month")
-            .parquet(f"{received_path}/batch_id={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(f"{received_path}/batch_id={batch_id}")
         received = session.read.parquet(received_path)
-        batch_ids = received.where(F.col("batch_id") == batch_id).select("order_id").distinct()
+        ids = batch.select("order_id").distinct()
         # Days of this batch's orders, and of earlier versions of the same
         # orders (an order whose date changed leaves its old day).
-        touched = (
-            received.join(batch_ids, "order_id")
-            .where(F.col("order_date").isNotNull())
-            .select(day_of("order_date").alias("report_date"), "order_month")
-            .distinct()
-        )
-        months = touched.select("order_month").distinct()
-        candidates = received.join(F.broadcast(months), "order_month").drop("order_month", "batch_id")
-        current = latest_versions(candidates).withColumn("report_date", day_of("order_date"))
-        current = current.join(touched.select("report_date"), "report_date", "left_semi").drop("report_date")
+        day = day_of("order_date").alias("report_date")
+        touched = received.join(ids, "order_id", "left_semi").where("order_date IS NOT NULL").select(day).distinct()
+        # All versions of every order that ever stood on one of these days:
+        # the latest may lie on another day by now.
+        there = received.withColumn("report_date", day).join(F.broadcast(touched), "report_date", "left_semi")
+        versions = received.drop("batch_id").join(there.select("order_id").distinct(), "order_id", "left_semi")
+        current = latest_versions(versions).withColumn("report_date", day)
+        current = current.join(F.broadcast(touched), "report_date", "left_semi").drop("report_date")
         report = daily_report(completed_lines(current, items, products, hot_products))
-        upsert_by_key(report, report_path, "report_date")
+        # A touched day without completed orders loses its row.
+        replace_keys(report, touched, report_path, "report_date")
 
     writer = stream.writeStream.outputMode("append").foreachBatch(publish)
     return _start(writer, checkpoint_dir, available_now, "daily_sales_summary_stream")
 
 
-def read_published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The published result table, or an empty frame with ``columns`` if none was written."""
-    if path_exists(spark, path):
-        return spark.read.parquet(path).select(*columns)
-    return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+def read_published(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The published result table with the columns of ``schema``, empty if none was written."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
 
 
+#: Columns of the published tables.
+CATEGORY_SALES = "category string, total_sales bigint, avg_qty double"
+DAILY_TOTALS = "report_date date, rows bigint, units bigint, total_price bigint, revenue bigint"
+
 __all__ = [
+    "CATEGORY_SALES",
+    "DAILY_TOTALS",
     "latest_versions",
     "read_published",
     "start_category_sales_stream",
