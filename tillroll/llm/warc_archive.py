@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.files import FolderReader, by_file, new_file
+from tillroll.sources.workspace import new_run_dir
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "urn:page:"
@@ -46,8 +47,12 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0, key: str = "page_id",
         .where("copies > 1")
         .drop("copies")
     )
+    # Written first, so that Spark knows its size: payloads are only shuffled if it is too large to broadcast.
+    run = new_run_dir(pages.sparkSession, "repeated_payloads")
+    firsts.select(F.unhex("digest").alias("sha1"), "first").write.parquet(run)
+    firsts = pages.sparkSession.read.parquet(run)
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    return full.join(firsts, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
+    return full.join(firsts, F.unhex("digest") == F.col("sha1"), "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
 
 
 def _record(page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object, date: str) -> bytes:
@@ -78,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, out, packer = "", None, zlib.compressobj(wbits=31)
+        name, out, packer = "", None, zlib.compressobj(level=1, wbits=31)
         for batch in batches:
             for row in zip(*(column for column in batch.columns), strict=True):
                 if out is None:
