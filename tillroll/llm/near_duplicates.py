@@ -175,7 +175,7 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     packed = bodies.select("s.node", pack(F.col("d.text")).alias("words"))
     words = stored("words", packed.dropDuplicates(["node"]))
 
-    links = tried = components = None
+    tried = components = None
     number = 0
     while True:
         pairs = _pairs(shared, components, number)
@@ -190,7 +190,8 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         found = compared.where("near").select("a", "b")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionAll(found)
+        # Earlier links are held by the components they made.
+        links = found if components is None else found.unionAll(components.select("node", "component"))
         tried = compared.select("a", "b") if tried is None else tried.unionAll(compared.select("a", "b"))
         components = connected_components(links, f"{run}/components_{number}")
         number += 1
