@@ -9,16 +9,18 @@ and aligning the words within a band must leave at least 0.8 of them in place.
 Linked texts, directly or through others, form a class.
 
 Nothing here compares all pairs of a group.  Within each group of texts that
-share an entry, every text is compared with two of them, the hubs; further
-rounds take other hubs, for texts that are not in their hub's class yet, until
-a round finds no new link.
+share an entry, every text is compared with two hubs: the text that shares the
+most with others, and the one that does so outside the first one's class.
+Such texts lie in the middle of a group of variants, where most links are.
+Further rounds take other hubs, for texts that are not in their hub's class
+yet, until a round finds no new link.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.alignment import edits_within
@@ -121,17 +123,16 @@ def _pairs(shared: DataFrame, components: DataFrame | None, number: int) -> Data
         rows = shared.withColumn("component", F.col("node"))
     else:
         rows = shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # One order for all groups, so that groups with the same members have the same hubs.
-    order = F.xxhash64("node", F.lit(number))
-    hubs = [
-        F.struct(*(pick(name, order).alias(f"hub_{name}") for name in ("node", "n_runs", "component")))
-        for pick in (F.min_by, F.max_by)
-    ]
-    hubs = rows.groupBy("entry").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
+    # Later rounds draw the hubs of each group anew, with chances that still grow with what a text shares.
+    chance = F.pmod(F.xxhash64("node", "entry", F.lit(number)), F.lit(1 << 20)) if number else F.lit(1)
+    hub = F.struct((F.col("shares") * chance).alias("rank"), *(F.col(c).alias(f"hub_{c}") for c in ("node", "n_runs")))
+    firsts = rows.groupBy("entry", F.col("component").alias("hub_component")).agg(F.max(hub).alias("hub"))
+    place = F.row_number().over(Window.partitionBy("entry").orderBy(F.desc("hub")))
+    hubs = firsts.withColumn("place", place).where("place <= 2").select("entry", "hub_component", "hub.*")
     # Texts of too different lengths cannot align.
     shorter, longer = F.least("n_runs", "hub_n_runs") + RUN_WORDS, F.greatest("n_runs", "hub_n_runs") + RUN_WORDS
     return (
-        rows.join(hubs.select("entry", F.explode("hubs").alias("hub")).select("entry", "hub.*"), "entry")
+        rows.join(hubs, "entry")
         .where((F.col("component") != F.col("hub_component")) & (shorter >= SIMILARITY * longer - 1))
         .select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b"))
         .distinct()
@@ -165,8 +166,10 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     texts = stored("texts", texts.withColumn("node", F.monotonically_increasing_id()))
 
     entries = texts.select("node", "n_runs", F.explode("entries").alias("entry"))
-    several = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
-    shared = stored("shared", entries.join(several, "entry"))
+    several = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
+    grouped = stored("grouped", entries.join(several, "entry"))
+    shares = grouped.groupBy("node").agg(F.sum("n").alias("shares"))
+    shared = stored("shared", grouped.drop("n").join(shares, "node"))
     suspects = texts.join(shared.select("node").distinct(), "node").select("node", "doc_id", "text_a", "text_b")
     bodies = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), *identity).alias("d").join(
         suspects.alias("s"), F.expr("d.text_a = s.text_a AND d.text_b = s.text_b AND d.doc_id <=> s.doc_id")
@@ -175,12 +178,9 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     packed = bodies.select("s.node", pack(F.col("d.text")).alias("words"))
     words = stored("words", packed.dropDuplicates(["node"]))
 
-    tried = components = None
-    number = 0
+    components, number = None, 0
     while True:
         pairs = _pairs(shared, components, number)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
         compared = (
             pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("words_a")), "a")
             .join(words.select(F.col("node").alias("b"), F.col("words").alias("words_b")), "b")
@@ -192,7 +192,6 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
             break
         # Earlier links are held by the components they made.
         links = found if components is None else found.unionAll(components.select("node", "component"))
-        tried = compared.select("a", "b") if tried is None else tried.unionAll(compared.select("a", "b"))
         components = connected_components(links, f"{run}/components_{number}")
         number += 1
 
