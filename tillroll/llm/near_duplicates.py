@@ -13,7 +13,8 @@ share an entry, every text is compared with two hubs: the text that shares the
 most with others, and the one that does so outside the first one's class.
 Such texts lie in the middle of a group of variants, where most links are.
 Further rounds take other hubs, for texts that are not in their hub's class
-yet, until a round finds no new link.
+yet, until a round finds no new link.  In a large group, a text that is near
+to few others can therefore stay outside their class.
 """
 
 from __future__ import annotations
