@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -160,3 +161,25 @@ def test_benchmark_passages(spark):
     assert decontamination.find_benchmark_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_passages_with_replaced_words_are_found(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(13, 21)}
+    # Made-up copies: every way to replace two words of 13 or 14, or three of 15 to 20.
+    copies = [
+        (n, " ".join("other" if i in replaced else word for i, word in enumerate(words)))
+        for n, words in items.items()
+        for replaced in combinations(range(n), 2 if n < 15 else 3)
+    ]
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, (_, text) in enumerate(copies)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id bigint, text string")
+    found = {r.doc_id: [o.item_id for o in r.overlaps] for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert found == {i: [n] for i, (n, _) in enumerate(copies)}
+
+
+def test_longest_stretch_equals_full_search():
+    draw = np.random.default_rng(5)
+    for _ in range(300):
+        agree = draw.random(draw.integers(1, 40)) < 0.7
+        ends = [(a, b) for a in range(len(agree)) for b in range(a + 1, len(agree) + 1) if 5 * agree[a:b].sum() >= 4 * (b - a)]
+        start, end = decontamination.longest_stretch(agree)
+        assert end - start == max((b - a for a, b in ends), default=0)
+        assert start == end or (start, end) in ends

@@ -23,12 +23,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tillroll.llm.words import in_slices, scatter, word_hashes
 from tillroll.sources.workspace import new_run_dir
 
-#: Positions marked 1 are hashed.  Together these masks hit every 13-word overlap with up to two replaced words.
-MASKS = ("11101011", "110100111")
+#: Positions marked 1 are hashed.  Together these masks hit every overlap of 13 words or more in which four of five agree.
+MASKS = ("11101011", "110100111", "1000010111")
 
 #: Shortest overlap in words; a shorter benchmark item must occur whole.
 LEAST_WORDS = 13
-#: A replaced word costs what four agreeing words earn, so kept stretches agree in four of five.
+#: A replaced word costs what four agreeing words earn, so a stretch that scores 0 or more agrees in four of five.
 REPLACED = -4
 #: Benchmark words that tasks hold at once; a larger benchmark is searched in blocks of about this size.
 BLOCK_WORDS = 1_000_000
@@ -95,7 +95,7 @@ class BenchmarkIndex:
             wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
             first, last = max(begin, offsets[text]), min(begin + len(wanted), offsets[text + 1])
             agree = words[first:last] == wanted[first - begin : last - begin]
-            start, end = best_stretch(agree)
+            start, end = longest_stretch(agree)
             if end - start >= min(LEAST_WORDS, len(wanted)):
                 base = int(first - offsets[text])
                 same = int(agree[start:end].sum())
@@ -103,12 +103,14 @@ class BenchmarkIndex:
         return out
 
 
-def best_stretch(agree: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch with the highest score of agreeing and replaced words."""
+def longest_stretch(agree: np.ndarray) -> tuple[int, int]:
+    """Start and end of the longest stretch in which at least four of five words agree."""
     score = np.concatenate(([0], np.cumsum(np.where(agree, 1, REPLACED))))
-    lowest = np.minimum.accumulate(score)
-    end = int(np.argmax(score - lowest))
-    return int(np.argmin(score[: end + 1])), end
+    # The highest score from each place on; it never rises, so a search finds the last end worth each start.
+    highest = np.maximum.accumulate(score[::-1])[::-1]
+    ends = np.searchsorted(-highest, -score, "right") - 1
+    start = int(np.argmax(ends - np.arange(len(score))))
+    return start, int(ends[start])
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[BenchmarkIndex]:
