@@ -46,6 +46,16 @@ def test_many_near_copies_form_one_class(spark):
     assert {r.class_id for r in near_duplicates.classify_documents(docs).collect()} == {0}
 
 
+def test_near_pairs_in_a_family_with_a_shared_passage(spark):
+    # Made-up texts: all share a passage too short to make them near; every two neighbours also share half of the rest.
+    shared = prose(4, 170)
+    pairs = [(prose(100 + i, 15), prose(1000 + i, 15), prose(2000 + i, 15)) for i in range(150)]
+    texts = [shared + common + own for common, *owns in pairs for own in owns]
+    docs = spark.createDataFrame([(i, " ".join(words), "s") for i, words in enumerate(texts)], DOCS).repartition(8)
+    found = {r.doc_id: r.class_id for r in near_duplicates.classify_documents(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), new_run_dir(spark, "test"))

@@ -8,17 +8,22 @@ are compared in full: at least 0.8 of all their distinct runs must be common,
 and aligning the words within a band must leave at least 0.8 of them in place.
 Linked texts, directly or through others, form a class.
 
-Nothing here compares all pairs of a group.  Within each group of texts that
-share an entry, every text is compared with two hubs: the text that shares the
-most with others, and the one that does so outside the first one's class.
-Such texts lie in the middle of a group of variants, where most links are.
-Further rounds take other hubs, for texts that are not in their hub's class
-yet, until a round finds no new link.  In a large group, a text that is near
-to few others can therefore stay outside their class.
+Large groups are searched in two steps.  First every text is compared with two
+hubs of each of its groups: the text that shares the most with others, and the
+one that does so outside the first one's class.  Such texts lie in the middle of
+a group of variants, where most links are.  Further rounds take other hubs, for
+texts that are not in their hub's class yet, until a round finds no new link.
+
+Then the groups that still hold several classes are searched in full.  Two
+similar texts must share a run among the rarest of each, so only texts that do,
+and are in different classes, are compared.  A passage that many texts share is
+not among their rarest runs unless it alone makes them similar.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -112,18 +117,28 @@ def are_near(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([near_duplicates(x, y) for x, y in zip(unpack(a), unpack(b), strict=True)], pa.bool_())
 
 
+def distinct_runs(packed: pa.Array) -> pa.Array:
+    """The distinct runs of packed words, as :func:`near_duplicates` counts them."""
+    found = [np.unique(windows(np.frombuffer(v.as_buffer(), "<u4").astype(np.uint64), RUN_WORDS)) for v in packed]
+    return pa.array([runs.view(np.int64) for runs in found], pa.list_(pa.int64()))
+
+
 def _identity(text: str) -> tuple[Column, Column]:
     """Two hashes that together identify a whole text."""
     whole = F.coalesce(F.col(text), F.lit(""))
     return F.xxhash64(whole).alias("text_a"), F.xxhash64(F.lit(1), whole).alias("text_b")
 
 
+def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``rows`` with the component of each node, which is the node itself before it has links."""
+    if components is None:
+        return rows.withColumn("component", F.col("node"))
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _pairs(shared: DataFrame, components: DataFrame | None, number: int) -> DataFrame:
     """(a, b) of texts to compare in this round: every text with the hubs of its groups."""
-    if components is None:
-        rows = shared.withColumn("component", F.col("node"))
-    else:
-        rows = shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = _with_components(shared, components)
     # Later rounds draw the hubs of each group anew, with chances that still grow with what a text shares.
     chance = F.pmod(F.xxhash64("node", "entry", F.lit(number)), F.lit(1 << 20)) if number else F.lit(1)
     hub = F.struct((F.col("shares") * chance).alias("rank"), *(F.col(c).alias(f"hub_{c}") for c in ("node", "n_runs")))
@@ -140,6 +155,48 @@ def _pairs(shared: DataFrame, components: DataFrame | None, number: int) -> Data
     )
 
 
+def _remaining_pairs(
+    shared: DataFrame, components: DataFrame | None, words: DataFrame, stored: Callable[[str, DataFrame], DataFrame]
+) -> DataFrame:
+    """(a, b) of all texts that can still be similar, in groups of several components."""
+    rows = _with_components(shared.select("node", "entry"), components)
+    # With two hubs, every two texts of a group of three have been compared.
+    mixed = rows.groupBy("entry").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    open_texts = rows.join(mixed.where("n > 3 AND low < high").select("entry"), "entry").select("node", "component").distinct()
+    runs = F.arrow_udf(distinct_runs, "array<bigint>")
+    texts = open_texts.join(words, "node").select("node", "component", runs("words").alias("runs"))
+    each = stored("runs", texts.select("node", "component", F.size("runs").alias("size"), F.explode("runs").alias("run")))
+
+    # In order of rarity, "rest" runs of the text are left from this one on: no more can be shared if it is the first shared one.
+    counts = each.groupBy("run").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("node").orderBy("n", "run")
+    ranked = each.join(counts, "run").withColumn("rest", F.col("size") - F.row_number().over(order) + 1)
+    rare = ranked.where((F.col("n") > 1) & (F.col("rest") >= SIMILARITY * F.col("size") - 1e-6))
+    rare = stored("rare", rare.select("run", "node", "component", "size", "rest"))
+
+    # Two texts of different components are not both in the one that most texts with this run belong to.
+    held = rare.groupBy("run", "component").agg(F.count("*").alias("n"))
+    main = held.groupBy("run").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+    rare = rare.join(main.where("components > 1").select("run", F.col("main.component").alias("main")), "run")
+    rare = stored("candidates", rare.withColumn("stray", F.col("component") != F.col("main")).drop("main"))
+
+    share = SIMILARITY / (1 + SIMILARITY)
+    # The shorter text of a pair has to share more of its runs, so fewer of its rarest ones count.
+    short = rare.where(F.col("rest") >= 2 * share * F.col("size") - 1e-6)
+
+    def joined(some: DataFrame, others: DataFrame) -> DataFrame:
+        needed = share * (F.col("s.size") + F.col("o.size")) - 1e-6
+        return (
+            some.alias("s")
+            .join(others.alias("o"), F.col("s.run") == F.col("o.run"))
+            .where((F.col("s.component") != F.col("o.component")) & (F.col("s.size") <= F.col("o.size")))
+            .where(F.least("s.rest", "o.rest") >= needed)
+            .select(F.least("s.node", "o.node").alias("a"), F.greatest("s.node", "o.node").alias("b"))
+        )
+
+    return joined(short.where("stray"), rare).unionAll(joined(short.where("NOT stray"), rare.where("stray"))).distinct()
+
+
 def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, its text's two hashes and ``class_id``.
 
@@ -180,9 +237,9 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     words = stored("words", packed.dropDuplicates(["node"]))
 
     tried = components = None
-    number = 0
+    number, last = 0, False
     while True:
-        pairs = _pairs(shared, components, number)
+        pairs = _remaining_pairs(shared, components, words, stored) if last else _pairs(shared, components, number)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         compared = (
@@ -191,14 +248,16 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
             .select("a", "b", near("words_a", "words_b").alias("near"))
         )
         compared = stored(f"compared_{number}", compared)
+        tried = compared.select("a", "b") if tried is None else tried.unionAll(compared.select("a", "b"))
         found = compared.where("near").select("a", "b")
-        if found.isEmpty():
+        some = not found.isEmpty()
+        if some:
+            # Earlier links are held by the components they made.
+            links = found if components is None else found.unionAll(components.select("node", "component"))
+            components = connected_components(links, f"{run}/components_{number}")
+        if last:
             break
-        # Earlier links are held by the components they made.
-        links = found if components is None else found.unionAll(components.select("node", "component"))
-        tried = compared.select("a", "b") if tried is None else tried.unionAll(compared.select("a", "b"))
-        components = connected_components(links, f"{run}/components_{number}")
-        number += 1
+        number, last = number + 1, not some
 
     classes = texts.select("text_a", "text_b", "doc_id", "node")
     if components is None:
