@@ -91,3 +91,16 @@ def test_csv_read_infers_types_without_a_schema(spark, tmp_path):
     assert types["order_id"] == "int" and types["price"] == "int" and types["name"] == "string"
     assert types["order_date"].startswith("timestamp")
     assert [r.price for r in df.orderBy("order_id").collect()] == [100000, None]
+
+
+def test_one_csv_without_line_breaks_is_split(spark, tmp_path):
+    csv = tmp_path / "export.csv"
+    csv.write_text("id,name\n" + "".join(f'{i},"name, {i}"\n' for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        whole, split = (read_csv(spark, str(csv), line_breaks=breaks) for breaks in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(split.collect()) == sorted(whole.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -82,6 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder holding <table>.parquet datasets")
     source.add_argument("--csv", help="headed CSV of transactions, for jobs that read only these")
+    run.add_argument("--no-line-breaks", action="store_true", help="no quoted text in the CSV holds a line break, so many tasks can read one file")
     run.add_argument("--target", help="table that the job upserts into")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
@@ -105,7 +106,7 @@ def main(argv: list[str] | None = None) -> int:
     source = args.source
     if args.csv:
         source = new_run_dir(spark, "csv_source")
-        write_parquet(read_csv(spark, args.csv, schemas.TRANSACTIONS), f"{source}/transactions.parquet")
+        write_parquet(read_csv(spark, args.csv, schemas.TRANSACTIONS, not args.no_line_breaks), f"{source}/transactions.parquet")
     result = job(spark, source, **options)
     if args.output:
         write_parquet(result, args.output)

@@ -44,9 +44,12 @@ def category_sales(transactions: DataFrame, min_quantity: int = 2) -> DataFrame:
     )
 
 
-def category_sales_report_job(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
-    """Read the headed export with its schema, write the category report as Parquet."""
-    write_parquet(category_sales(read_csv(spark, csv_path, schemas.TRANSACTIONS)), out_path)
+def category_sales_report_job(spark: SparkSession, csv_path: str, out_path: str, line_breaks: bool = True) -> DataFrame:
+    """Read the headed export with its schema, write the category report as Parquet.
+
+    ``line_breaks=False`` declares that no quoted text of the export holds a line break; see ``read_csv``.
+    """
+    write_parquet(category_sales(read_csv(spark, csv_path, schemas.TRANSACTIONS, line_breaks)), out_path)
     return spark.read.parquet(out_path)
 
 

@@ -26,20 +26,22 @@ _CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV; with ``schema`` no inference pass is made.
 
     Without a schema Spark infers types from the text, which costs a full
     extra scan and may pick narrower types than the data needs; jobs pass
     their declared schema.
+
+    Quoted text may hold line breaks, so one task reads a file whole.  With
+    ``line_breaks=False`` the caller declares that none does, and Spark
+    splits large files among tasks.
     """
     # An unquoted empty field is null and a quoted "" is an empty string.
     # Spark turns a field into null when it equals nullValue, and both kinds
     # of empty field would equal the default "", so the parser is told to
-    # report unquoted empty fields as a string that no text holds.  Quoted
-    # text may hold line breaks, so a file is read whole by one task; folders
-    # of many files are read in parallel.
-    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", _NO_VALUE).option("multiLine", "true")
+    # report unquoted empty fields as a string that no text holds.
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", _NO_VALUE).option("multiLine", line_breaks)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("mode", "FAILFAST").csv(path)
