@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, license_scan, near_duplicates, quality_rules, secret_scan, source_mix
-from tillroll.llm import token_records, warc_archive
+from tillroll.llm import decontamination, filter_audit, importance_resampling, license_scan, near_duplicates
+from tillroll.llm import quality_rules, repeated_passages, secret_scan, source_mix, token_records, warc_archive
 from tillroll.sources.workspace import new_run_dir
 
 #: Tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -110,3 +110,28 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["cover"])), F.lit(0.0)).alias("score"),
     )
+
+
+def filter_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes at every step of every order, per source."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return filter_audit.audit_orders(filter_audit.count_failures(_documents(spark, sf_dir), labels))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes removed from each document because an earlier one holds them, and a digest of the rest."""
+    left = repeated_passages.remove_repeats(_documents(spark, sf_dir), new_run_dir(spark, "repeats"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return importance_resampling.resample(_documents(spark, sf_dir), benchmark, new_run_dir(spark, "resampling"))
