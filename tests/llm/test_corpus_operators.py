@@ -166,3 +166,17 @@ def test_damaged_record_is_refused():
         damaged[place] ^= 1
         with pytest.raises(ValueError):
             token_records.unframe(bytes(damaged))
+
+
+def test_pipeline_runs_all_stages(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [" ".join(prose(i, 60 + i)).capitalize() + "." for i in range(40)]
+    leaked = " ".join(prose(900, 40))
+    rows = [(i, text, "web" if i % 3 else "books") for i, text in enumerate(texts)]
+    rows += [(100, texts[5], "web"), (101, texts[7] + " " + leaked + ".", "web"), (102, "too short", "web"), (103, None, None)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leaked)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    index = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    taken = {r.doc_id for r in index}
+    assert taken <= set(range(40)) and len(taken) > 10 and all(r.n_tokens > 0 for r in index)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillroll.llm import decontamination, license_scan, quality_rules, secret_scan
+from tillroll.llm import decontamination, license_scan, near_duplicates, quality_rules, secret_scan, source_mix
 from tillroll.llm.alignment import edits_within
 from tillroll.llm.words import WORD, word_hashes
 
@@ -183,3 +183,12 @@ def test_longest_stretch_equals_full_search():
         start, end = decontamination.longest_stretch(agree)
         assert end - start == max((b - a for a, b in ends), default=0)
         assert start == end or (start, end) in ends
+
+
+def test_filtering_stages_keep_columns_of_any_name_and_measure_once(spark):
+    rows = [(i, " ".join(f"Word{(i * 7 + n * n) % 300} here." for n in range(60)), "s", i) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, `x.y` int")
+    good = quality_rules.keep_good(docs)
+    assert good._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    for kept in (good, near_duplicates.keep_one_of_each(docs), source_mix.apply_mix(docs)):
+        assert kept.columns == docs.columns and kept.count() > 0

@@ -288,7 +288,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     )
     firsts.select("class_id", "first.*").write.parquet(f"{run}/firsts")
     firsts = spark.read.parquet(f"{run}/firsts")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("id"), *_identity(text)).alias("d")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), *_identity(text)).alias("d")
 
     def chosen(some: DataFrame) -> DataFrame:
         same = F.expr("d.text_a = f.text_a AND d.text_b = f.text_b AND d.id <=> f.class_id")

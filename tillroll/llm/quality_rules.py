@@ -183,7 +183,9 @@ def statistics_of(text: Column) -> Column:
     def measure_all(texts: pa.Array) -> pa.Array:
         return in_slices(measure, texts)
 
-    return F.arrow_udf(measure_all, ", ".join(f"{name} {kind}" for name, kind in STATISTICS.items()))(text)
+    measured = F.arrow_udf(measure_all, ", ".join(f"{name} {kind}" for name, kind in STATISTICS.items()))
+    # Spark would measure the texts again for a filter on the result if it could move that filter below.
+    return measured.asNondeterministic()(text)
 
 
 def measure_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,5 +230,5 @@ def judge_quality(measured: DataFrame, rules: list[Rule] | None = None, least: f
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that :func:`judge_quality` keeps, with all their columns."""
-    measured = docs.select(F.struct(*docs.columns).alias("row"), statistics_of(F.col(text)).alias("found"))
+    measured = docs.select(F.struct("*").alias("row"), statistics_of(F.col(text)).alias("found"))
     return judge_quality(measured.select("row", "found.*")).where("kept").select("row.*")

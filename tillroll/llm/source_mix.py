@@ -172,7 +172,7 @@ def apply_mix(
 ) -> DataFrame:
     """The rows the mix takes, each as often as :func:`mix_sources` repeats it, with the same columns."""
     _, plan = _sizes_and_plan(docs, weights, share, most_repeats, key, text, source)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), _place(key, text).alias("place"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), _place(key, text).alias("place"))
     return (
         rows.alias("d")
         .join(plan.alias("p"), F.expr("d.source <=> p.source"))
