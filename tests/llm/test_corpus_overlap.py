@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -90,12 +91,14 @@ def test_copies_of_a_very_common_text_are_all_found(spark):
 @pytest.mark.parametrize("alphabet", [b"ab", bytes(range(256)), b"\0"])
 def test_suffixes_are_sorted_and_their_prefixes_measured(alphabet):
     data = bytes(random.Random(3).choices(alphabet, k=400)) * 2
-    array = np.frombuffer(data, np.uint8)
-    order = suffix_array.suffix_order(array)
-    assert order.tolist() == sorted(range(len(data)), key=lambda i: data[i:])
-    shared = suffix_array.common_prefixes(array, order, np.array([0, 130, 131, 500]), 30)
-    for (a, b), length in zip(zip(order, order[1:]), shared[1:], strict=True):
-        assert length == next((n for n in range(30) if data[a + n : a + n + 1] != data[b + n : b + n + 1] or max(a, b) + n >= len(data)), 30)
+    array, starts = np.frombuffer(data, np.uint8), np.array([0, 130, 131, 500])
+    text = [int(np.searchsorted(starts, i, side="right")) for i in range(len(data))]
+    rest = [data[i : [130, 131, 500, 800][text[i] - 1]] for i in range(len(data))]
+    order = suffix_array.suffix_order(array, starts)
+    assert order.tolist() == sorted(range(len(data)), key=lambda i: (rest[i], text[i]))
+    shared = suffix_array.common_prefixes(array, order, starts, 30)
+    for a, b, length in zip(order, order[1:], shared[1:], strict=False):
+        assert length == min(30, len(os.path.commonprefix([rest[a], rest[b]])))
 
 
 def without_repeats(rows, size):

@@ -25,7 +25,7 @@ from tillroll.llm.suffix_array import EarlierStrings, eight_bytes, repeated_wind
 from tillroll.llm.words import scatter
 
 #: Bytes of the part whose hash decides where segments are cut.
-PART = 16
+PART = 20
 #: Positions hashed at a time, and bytes of segments that one suffix array covers.
 BLOCK, SHARD = 1 << 18, 4 << 20
 #: With more different segments than this around one part, their strings are dealt out one by one.

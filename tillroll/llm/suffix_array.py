@@ -13,26 +13,31 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return words
 
 
-def suffix_order(data: np.ndarray) -> np.ndarray:
-    """Positions of ``data`` sorted by the bytes from each on.
+def suffix_order(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Positions of ``data`` sorted by the bytes from each on to the end of its text.
 
-    Larsson and Sadakane's refinement: once suffixes are sorted by their
+    ``starts`` cuts ``data`` into texts.  Equal suffixes come in the order of
+    their texts.  Larsson and Sadakane's refinement: once suffixes are sorted by their
     first h bytes, the ranks of the suffixes h bytes further on sort them by
     2h.  Only groups that are still tied are sorted again.
     """
-    words = eight_bytes(data)
+    here, sizes = np.arange(len(data)), np.diff(np.append(starts, len(data)))
+    text, end = np.repeat(np.arange(len(starts)), sizes), np.repeat(starts + sizes, sizes)
+    beyond = (8 * np.maximum(8 - (end - here), 0)).astype(np.uint64)
+    words = eight_bytes(data) >> beyond << beyond
     order = np.argsort(words)
     opens = np.ones(len(data) + 1, bool)  # whether a group of ties starts at this place
     opens[1:-1] = words[order[1:]] != words[order[:-1]]
     rank = np.empty(len(data), np.int64)
-    rank[order] = np.maximum.accumulate(np.where(opens[:-1], np.arange(len(data)), 0))
+    rank[order] = np.maximum.accumulate(np.where(opens[:-1], here, 0))
     known = 8
     while len(places := np.flatnonzero(~(opens[:-1] & opens[1:]))):
         tied = order[places]
         further = tied + known
-        # Past the end, the shorter suffix comes first.
-        after = np.where(further < len(data), rank[np.minimum(further, len(data) - 1)], len(data) - 1 - further)
-        keys = rank[tied] * (len(data) + known) + after + known
+        # A text that has ended comes first, the one that ended earlier before others.
+        past = (further - end[tied] + 1) * len(starts) - text[tied]
+        after = np.where(past > 0, -past, rank[np.minimum(further, len(data) - 1)])
+        keys = rank[tied] * (len(data) + (known + 1) * len(starts)) + after
         by_key = np.argsort(keys)
         order[places], keys = tied[by_key], keys[by_key]
         opens[places] = np.concatenate(([True], keys[1:] != keys[:-1]))
@@ -45,29 +50,28 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, mos
     """Bytes that each suffix in ``order`` shares with the one before it, up to ``most``.
 
     Kasai's rule: the next position of a text shares at least one byte less
-    than this one, so no byte is compared twice.  ``starts`` cuts ``data``
-    into pieces, which are all read side by side.
+    than this one, so no byte is compared twice.  All texts are read side by
+    side.
     """
-    padded = np.concatenate((data, np.zeros(most, np.uint8)))
+    sizes = np.diff(np.append(starts, len(data)))
+    end = np.repeat(starts + sizes, sizes)
     before = np.full(len(data), -1)
     before[order[1:]] = order[:-1]
     shared = np.zeros(len(data), np.int64)
-    sizes = np.diff(np.append(starts, len(data)))
     by_size = np.argsort(-sizes)
     position, sizes, length = starts[by_size], sizes[by_size], np.zeros(len(starts), np.int64)
     for step in range(int(sizes.max(initial=0))):
-        live = int(np.searchsorted(-sizes, -step, side="left"))  # pieces longer than this
+        live = int(np.searchsorted(-sizes, -step, side="left"))  # texts longer than this
         here, length = position[:live] + step, np.maximum(length[:live] - 1, 0)
         other = before[here]
         length[other < 0] = 0
-        growing = np.flatnonzero((other >= 0) & (length < most))
+        room = np.where(other < 0, 0, np.minimum(most, np.minimum(end[here] - here, end[other] - other)))
+        growing = np.flatnonzero(length < room)
         while len(growing):
             at = length[growing]
-            a, b = here[growing] + at, other[growing] + at
-            same = (np.maximum(a, b) < len(data)) & (padded[a] == padded[b])
-            growing = growing[same]
+            growing = growing[data[here[growing] + at] == data[other[growing] + at]]
             length[growing] += 1
-            growing = growing[length[growing] < most]
+            growing = growing[length[growing] < room[growing]]
         shared[here] = length
     return shared[order]
 
@@ -112,10 +116,10 @@ def repeated_windows(
     data = np.frombuffer(b"".join(pieces), np.uint8)
     owner = np.repeat(np.arange(len(pieces)), sizes)
     whole = np.arange(len(data)) + size <= (starts + sizes)[owner]
-    order = suffix_order(data)
+    order = suffix_order(data, starts)
     new = common_prefixes(data, order, starts, size) < size
     group = np.cumsum(new) - 1
-    # Strings that run past their piece are in the order, but belong to no document.
+    # Suffixes shorter than the searched strings are in the order too.
     real = whole[order]
     order, group = order[real], group[real]
     heads = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))) if len(group) else group
