@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["users", "products", "store_orders", "order_items", "transactions", "daily_sales_summary"]
+TABLES = ["users", "products", "store_orders", "order_items", "transactions", "daily_sales_summary", "product_prices", "order_changes"]
 
 
 def data_root() -> str:

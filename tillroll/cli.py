@@ -22,6 +22,7 @@ import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.plans import (
@@ -31,6 +32,10 @@ from tillroll.plans import (
     customers,
     daily_report,
     exports,
+    forecasts,
+    order_changes,
+    price_history,
+    publishing,
     revenue_series,
     sales,
     seed,
@@ -44,7 +49,7 @@ log = logging.getLogger(__name__)
 
 _MODULES = [
     daily_report, sales, customers, revenue_series, audits, validation, transactions,
-    approx, baskets, exports, seed,
+    approx, baskets, exports, seed, order_changes, price_history, publishing, forecasts,
 ]
 
 
@@ -65,6 +70,8 @@ def jobs() -> dict:
 
 def failed_checks(result: DataFrame) -> int:
     """Log every failed check of a result that lists checks; returns how many there are."""
+    if "failed_check" in result.columns:
+        result = result.where("failed_check IS NOT NULL").groupBy("failed_check").count().withColumn("passed", F.lit(False))
     if dict(result.dtypes).get("passed") != "boolean":
         return 0
     failed = result.where("NOT passed").collect()

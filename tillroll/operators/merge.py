@@ -114,6 +114,7 @@ def update_by_key(target: DataFrame, changes: DataFrame, key: list[str] | str, c
 
 def append_rows(rows: DataFrame, target_path: str) -> None:
     """Append rows to a table with no de-duplication; a rerun appends again."""
+    restore_replaced(rows.sparkSession, target_path)
     append_parquet(rows, target_path)
 
 
@@ -140,6 +141,7 @@ def append_with_keys(rows: DataFrame, target_path: str, key: str, source_key: st
     Returns the appended rows (with their new keys) as written.
     """
     spark = rows.sparkSession
+    restore_replaced(spark, target_path)
     target = spark.read.parquet(target_path)
     keyed = assign_new_keys(rows, target, key, source_key)
     append_parquet(keyed.select(*target.columns), target_path)

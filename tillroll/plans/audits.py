@@ -21,7 +21,7 @@ from tillroll.functions.columns import month_of, seconds_between, trimmed_lower
 from tillroll.operators.joins import anti_join_unique, lookup_join
 from tillroll.operators.merge import append_with_keys, update_by_key
 from tillroll.sources.tables import RetailSources
-from tillroll.sources.workspace import replace_table
+from tillroll.sources.workspace import replace_table, restore_replaced
 
 
 def category_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,6 +172,7 @@ def fill_order_totals_table(
 
     The table is replaced as one unit; no order is inserted.
     """
+    restore_replaced(spark, orders_path)
     orders = spark.read.parquet(orders_path)
     replace_table(filled_order_totals(orders, items, null_if_any_null), orders_path)
     return spark.read.parquet(orders_path)

@@ -311,3 +311,78 @@ SELECT a.month, CAST(a.buyers AS BIGINT) AS buyers, CAST(a.new_buyers AS BIGINT)
        CAST(COALESCE(l.lapsed, 0) AS BIGINT) AS lapsed
 FROM a LEFT JOIN l USING (month)
 """
+
+
+def buyer_reactivation_months(spark: SparkSession, source_dir: str, quiet_months: int = 3) -> DataFrame:
+    """Per month with completed orders: buyers who return after ``quiet_months`` or more full months without any.
+
+    Days away run from a buyer's last order before the gap to the first after
+    it.  Orders are reduced to one row per buyer and month first, and the
+    medians count equal numbers of days together, so neither grows with a busy buyer or month.
+    """
+    orders = RetailSources(spark, source_dir).store_orders.where(
+        is_completed() & F.col("user_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    day = F.to_date("order_date")
+    months = orders.groupBy("user_id", month_of("order_date").alias("month")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    away = F.datediff("first", F.lag("last").over(by_month))
+    gap = F.months_between("month", F.lag("month").over(by_month)) > quiet_months
+    return months.select("month", F.when(gap, away).alias("away")).groupBy("month").agg(
+        F.count("away").alias("returning_buyers"),
+        F.avg("away").alias("avg_days_away"),
+        F.median("away").alias("median_days_away"),
+    )
+
+
+BUYER_REACTIVATION_MONTHS_SQL = """
+WITH o AS (
+    SELECT user_id, CAST(order_date AS DATE) AS day, date_trunc('month', order_date)::DATE AS month,
+           LAG(CAST(order_date AS DATE)) OVER (PARTITION BY user_id ORDER BY order_date) AS before
+    FROM store_orders WHERE status = 'Completed' AND user_id IS NOT NULL AND order_date IS NOT NULL
+), r AS (SELECT month, CASE WHEN date_diff('month', before, day) >= 4 THEN day - before END AS away FROM o)
+SELECT month, CAST(COUNT(away) AS BIGINT) AS returning_buyers, AVG(away) AS avg_days_away,
+       CAST(MEDIAN(away) AS DOUBLE) AS median_days_away
+FROM r GROUP BY month
+"""
+
+
+def active_buyers_trailing(spark: SparkSession, source_dir: str, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Per calendar day: different buyers in the periods of so many days that end with it.
+
+    A purchase keeps its buyer active until the period runs out or the next
+    purchase takes over, so stretches of one buyer never overlap.  Counting
+    where stretches begin and end per day, and adding up along the calendar,
+    gives distinct buyers without repeating a purchase for every day it counts on.
+    """
+    orders = RetailSources(spark, source_dir).store_orders.where(
+        is_completed() & F.col("user_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    days = orders.select("user_id", F.to_date("order_date").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    stretches = days.select("day", *(F.least(F.date_add("day", n), following).alias(f"until_{n}") for n in periods))
+    events = [F.struct(F.col("day").alias("day"), *(F.lit(1).alias(f"n_{n}") for n in periods))]
+    for period in periods:
+        changes = (F.lit(-1 if n == period else 0).alias(f"n_{n}") for n in periods)
+        events.append(F.struct(F.col(f"until_{period}").alias("day"), *changes))
+    counts = stretches.select(F.inline(F.array(*events))).groupBy("day").agg(*(F.sum(f"n_{n}").alias(f"n_{n}") for n in periods))
+    # From here on there is one row per calendar day.
+    ends = days.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a IS NOT NULL")
+    calendar = ends.select(F.explode(F.sequence("a", "b")).alias("day")).join(counts, "day", "left")
+    so_far = Window.orderBy("day")
+    return calendar.select(
+        F.col("day").alias("report_date"), *(F.coalesce(F.sum(f"n_{n}").over(so_far), F.lit(0)).alias(f"buyers_{n}") for n in periods)
+    )
+
+
+ACTIVE_BUYERS_TRAILING_SQL = """
+WITH o AS (
+    SELECT DISTINCT user_id, CAST(order_date AS DATE) AS day FROM store_orders
+    WHERE status = 'Completed' AND user_id IS NOT NULL AND order_date IS NOT NULL
+), c AS (SELECT CAST(UNNEST(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS d FROM o)
+SELECT d AS report_date,
+       CAST(COUNT(DISTINCT user_id) FILTER (day = d) AS BIGINT) AS buyers_1,
+       CAST(COUNT(DISTINCT user_id) FILTER (day > d - 7) AS BIGINT) AS buyers_7,
+       CAST(COUNT(DISTINCT user_id) AS BIGINT) AS buyers_30
+FROM c LEFT JOIN o ON day <= d AND day > d - 30 GROUP BY d
+"""

@@ -147,6 +147,14 @@ def daily_report_model(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_report(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """The daily report with revenue left null where all amounts are, and the check each day fails, if any."""
+    revenue = F.col("total_revenue")
+    failed = F.when(revenue.isNull(), "check_no_nulls_total_revenue").when(revenue < 0, "check_positive_total_revenue")
+    report = _report(completed_lines(orders, items, products), nulls_compete=False)
+    return report.withColumn("total_revenue", revenue.cast("decimal(28,2)")).select(*REPORT_COLUMNS, failed.alias("failed_check"))
+
+
 def category_line_counts(lines: DataFrame) -> DataFrame:
     """Completed lines per day and category (null category is a value)."""
     return (

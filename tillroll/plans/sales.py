@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import day_of, is_completed, month_of, sum_or_zero
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.tables import RetailSources
+from tillroll.sources.workspace import new_run_dir, replace_table
 
 
 def completed(orders: DataFrame) -> DataFrame:
@@ -305,3 +307,104 @@ SELECT report_date, category, lines, revenue,
             ELSE CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY report_date) AS DOUBLE) END AS revenue_share
 FROM c
 """
+
+
+def sales_dashboard_totals(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
+    """Totals of completed sales for the shop, each category and each product, per month and for the whole period.
+
+    All levels come from one pass over the joined lines and go to one table,
+    which replaces the earlier one.
+    """
+    s = RetailSources(spark, source_dir)
+    orders = s.store_orders.where(is_completed() & F.col("order_date").isNotNull())
+    orders = orders.select("order_id", "user_id", month_of("order_date").alias("month"))
+    lines = lookup_join(
+        s.order_items.join(orders, "order_id"), s.products.select("product_id", "category"), "product_id",
+        key_source=s.order_items.select("product_id"),
+    )
+    # Lines of one product in one order are added up before they are repeated for every level.
+    sold = lines.groupBy("month", "category", "product_id", "order_id", "user_id").agg(
+        F.sum("quantity").alias("units"), F.sum("price_at_purchase").alias("revenue")
+    )
+    levels = [["month", *level] for level in ([], ["category"], ["category", "product_id"])]
+    totals = sold.groupingSets([*levels, *(level[1:] for level in levels)], "month", "category", "product_id").agg(
+        F.when(F.grouping("category") == 1, "all").when(F.grouping("product_id") == 1, "category").otherwise("product").alias("level"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("user_id").alias("buyers"),
+    )
+    target_path = target_path or new_run_dir(spark, "sales_dashboard_totals") + "/sales_dashboard_totals"
+    replace_table(totals.select("level", "month", "category", "product_id", "units", "revenue", "orders", "buyers"), target_path)
+    return spark.read.parquet(target_path)
+
+
+SALES_DASHBOARD_TOTALS_SQL = """
+WITH l AS (
+    SELECT date_trunc('month', order_date)::DATE AS month, category, i.*, user_id
+    FROM order_items i JOIN store_orders o USING (order_id) JOIN products p ON p.product_id = i.product_id
+    WHERE status = 'Completed' AND order_date IS NOT NULL)
+SELECT CASE WHEN GROUPING(category) = 1 THEN 'all' WHEN GROUPING(product_id) = 1 THEN 'category' ELSE 'product' END AS level,
+       month, category, product_id, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(price_at_purchase), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS buyers
+FROM l GROUP BY GROUPING SETS ((month), (month, category), (month, category, product_id), (), (category), (category, product_id))
+HAVING COUNT(*) > 0
+"""
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into more or fewer units, other prices, and products that came and went.
+
+    A month is compared with the calendar month before; months without it give
+    no row.  Sales are added up per product and month before anything else.
+    """
+    s = RetailSources(spark, source_dir)
+    orders = s.store_orders.where(is_completed() & F.col("order_date").isNotNull())
+    sold = s.order_items.where("quantity IS NOT NULL AND price_at_purchase IS NOT NULL").join(
+        orders.select("order_id", month_of("order_date").alias("month")), "order_id"
+    )
+    monthly = sold.groupBy("month", "product_id").agg(F.sum("quantity").alias("u"), F.sum("price_at_purchase").alias("r"))
+    sides = F.array(
+        F.struct(F.col("month").alias("month"), F.col("u").alias("u1"), F.col("r").alias("r1"), F.lit(None).cast("bigint").alias("u0"), F.lit(None).cast("decimal(28,2)").alias("r0")),
+        F.struct(F.add_months("month", 1).alias("month"), F.lit(None).cast("bigint").alias("u1"), F.lit(None).cast("decimal(28,2)").alias("r1"), F.col("u").alias("u0"), F.col("r").alias("r0")),
+    )
+    compared = monthly.select("product_id", F.inline(sides)).groupBy("month", "product_id").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("u1", "r1", "u0", "r0")), F.count("u1").alias("now"), F.count("u0").alias("before")
+    )
+    both = (F.col("u0") > 0) & (F.col("u1") > 0)
+    before, now = F.col("r0").cast("double"), F.col("r1").cast("double")
+    same_price = before * F.col("u1") / F.col("u0")
+    change = F.col("r1") - F.col("r0")
+    zero = F.lit(0).cast("decimal(28,2)")
+    return (
+        compared.groupBy("month")
+        .agg(
+            F.sum(change).cast("decimal(28,2)").alias("change"),
+            F.coalesce(F.sum(F.when(both, same_price - before)), F.lit(0.0)).alias("volume_effect"),
+            F.coalesce(F.sum(F.when(both, now - same_price)), F.lit(0.0)).alias("price_effect"),
+            F.coalesce(F.sum(F.when(~both, change)), zero).cast("decimal(28,2)").alias("range_effect"),
+            F.sum("now").alias("now"),
+            F.sum("before").alias("before"),
+        )
+        .where("now > 0 AND before > 0")
+        .drop("now", "before")
+    )
+
+
+REVENUE_CHANGE_DRIVERS_SQL = """
+WITH m AS (
+    SELECT date_trunc('month', order_date)::DATE AS month, product_id, SUM(quantity) AS u, SUM(price_at_purchase) AS r
+    FROM order_items JOIN store_orders USING (order_id)
+    WHERE status = 'Completed' AND order_date IS NOT NULL AND quantity IS NOT NULL AND price_at_purchase IS NOT NULL GROUP BY 1, 2
+), p AS (SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month, product_id, u, r FROM m
+), c AS (
+    SELECT month, COALESCE(m.u, 0) AS u1, COALESCE(m.r, 0) AS r1, COALESCE(p.u, 0) AS u0, COALESCE(p.r, 0) AS r0
+    FROM m FULL JOIN p USING (month, product_id)
+    WHERE month IN (SELECT month FROM m) AND month IN (SELECT month FROM p))
+SELECT month, CAST(SUM(r1 - r0) AS DECIMAL(28,2)) AS change,
+       ROUND(COALESCE(SUM(r0::DOUBLE * u1 / u0 - r0) FILTER (u0 > 0 AND u1 > 0), 0)) AS volume_effect,
+       ROUND(COALESCE(SUM(r1 - r0::DOUBLE * u1 / u0) FILTER (u0 > 0 AND u1 > 0), 0)) AS price_effect,
+       CAST(COALESCE(SUM(r1 - r0) FILTER (NOT (u0 > 0 AND u1 > 0)), 0) AS DECIMAL(28,2)) AS range_effect
+FROM c GROUP BY month
+"""

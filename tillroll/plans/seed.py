@@ -44,7 +44,7 @@ def generate_orders(
 ) -> tuple[DataFrame, DataFrame]:
     """Return (orders, lines) of ``n_orders`` new orders; no rows if users or products are empty.
 
-    ``as_of`` defaults to the latest existing order time.  New order ids
+    ``as_of`` defaults to the latest existing order time, in a shop without orders to now.  New order ids
     start above the largest existing one.  ``total_amount`` is the sum of
     the order's subtotals (null when a subtotal is null).
     """
@@ -53,7 +53,7 @@ def generate_orders(
     if as_of is not None:
         end = F.lit(str(as_of)).cast("timestamp_ntz")
     else:
-        end = existing_orders.select(F.max("order_date")).scalar()
+        end = existing_orders.select(F.coalesce(F.max("order_date"), F.localtimestamp())).scalar()
     start = F.timestamp_add("YEAR", F.lit(-1), end)
     span = seconds_between(start, end)
 

@@ -58,6 +58,23 @@ DAILY_SALES_SUMMARY = T.StructType([
     T.StructField("top_selling_category", T.StringType()),
 ])
 
+PRODUCT_PRICES = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("price", MONEY),
+    T.StructField("valid_from", T.TimestampNTZType()),
+])
+
+ORDER_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("change_type", T.StringType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("order_date", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("total_amount", MONEY),
+    T.StructField("changed_at", T.TimestampNTZType()),
+])
+
 CHECK_RESULTS = T.StructType([
     T.StructField("position", T.IntegerType()),
     T.StructField("check", T.StringType()),
@@ -72,4 +89,6 @@ TABLES = {
     "order_items": ORDER_ITEMS,
     "transactions": TRANSACTIONS,
     "daily_sales_summary": DAILY_SALES_SUMMARY,
+    "product_prices": PRODUCT_PRICES,
+    "order_changes": ORDER_CHANGES,
 }

@@ -47,6 +47,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.schema(schema).option("mode", "FAILFAST").csv(path)
 
 
+def read_csv_leniently(spark: SparkSession, path: str, schema: T.StructType, malformed: str) -> DataFrame:
+    """Read a headed CSV; lines that do not fit ``schema`` have their original text in the column ``malformed``.
+
+    That column is null for all other lines.  Store the result before
+    filtering on it: Spark parses only the columns that a query reads, and
+    finds no fault in the others.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", _NO_VALUE).option("multiLine", True)
+    with_text = T.StructType([*schema.fields, T.StructField(malformed, T.StringType())])
+    return reader.schema(with_text).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", malformed).csv(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder with no index column, replacing earlier output.
 

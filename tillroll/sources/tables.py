@@ -72,6 +72,14 @@ class RetailSources:
     def daily_sales_summary(self) -> DataFrame:
         return self.table("daily_sales_summary")
 
+    @property
+    def product_prices(self) -> DataFrame:
+        return self.table("product_prices")
+
+    @property
+    def order_changes(self) -> DataFrame:
+        return self.table("order_changes")
+
     def register_views(self, names=tuple(schemas.TABLES)) -> None:
         """Expose tables as temp views so SQL jobs can name them as sources."""
         for name in names:
