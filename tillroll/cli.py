@@ -34,6 +34,7 @@ from tillroll.plans import (
     exports,
     forecasts,
     order_changes,
+    order_lines,
     price_history,
     publishing,
     revenue_series,
@@ -49,7 +50,7 @@ log = logging.getLogger(__name__)
 
 _MODULES = [
     daily_report, sales, customers, revenue_series, audits, validation, transactions,
-    approx, baskets, exports, seed, order_changes, price_history, publishing, forecasts,
+    approx, baskets, exports, seed, order_changes, order_lines, price_history, publishing, forecasts,
 ]
 
 

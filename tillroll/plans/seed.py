@@ -12,6 +12,7 @@ equi-joins on that number, so neither table is collected.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,25 @@ from tillroll.operators.merge import append_rows
 from tillroll.operators.ordering import with_row_index
 from tillroll.plans.audits import fill_order_totals_table
 from tillroll.sources.tables import RetailSources
-from tillroll.sources.workspace import new_run_dir
+from tillroll.sources.workspace import new_run_dir, path_exists, replace_tables, restore_replaced
 
 # Order statuses the generator draws from, uniformly.
 STATUSES = ["Completed", "Pending", "Cancelled"]
 
+# The catalog of a new shop: name, category and unit price.
+NEW_SHOP_CATALOG = [
+    ("Laptop Gaming", "Electronics", 15_000_000),
+    ("Mouse Wireless", "Electronics", 150_000),
+    ("Keyboard Mechanical", "Electronics", 500_000),
+    ("Monitor 24 inch", "Electronics", 2_000_000),
+    ("Meja Kerja", "Furniture", 1_200_000),
+    ("Kursi Ergonomis", "Furniture", 2_500_000),
+    ("Lampu Belajar", "Furniture", 300_000),
+    ("Kopi Arabika", "F&B", 75_000),
+    ("Tumbler Keren", "Merchandise", 100_000),
+    ("Kaos Developer", "Apparel", 120_000),
+]
+
 GENERATED_ORDERS_SCHEMA = T.StructType(
     [f for f in schemas.STORE_ORDERS.fields if f.name != "updated_at"] + [T.StructField("line_count", T.IntegerType())]
 )
@@ -141,3 +156,46 @@ def seed_tables(
     fill_order_totals_table(spark, orders_path, written, null_if_any_null=True)
     filled = spark.read.parquet(orders_path).join(orders.select("order_id", "line_count"), "order_id")
     return filled.select("order_id", "user_id", "order_date", "status", "total_amount", "line_count")
+
+
+def fill_new_shop(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    n_orders: int = 500,
+    seed: int = 0,
+    as_of: str | None = None,
+) -> DataFrame:
+    """Give a shop that has accounts but no products or orders a catalog and a year of orders up to ``as_of`` (now).
+
+    Writes the tables products, store_orders and order_items in ``target_dir``,
+    where the reports can read them, and returns one row per line.  A table
+    that holds rows already stops the run; if it fails, all three stay as they were.
+    Equal seeds and parameters give equal rows.
+    """
+    run = new_run_dir(spark, "fill_new_shop")
+    target_dir = (target_dir or f"{run}/shop").rstrip("/")
+    paths = {name: f"{target_dir}/{name}.parquet" for name in ("products", "store_orders", "order_items")}
+    for path in paths.values():
+        restore_replaced(spark, path)
+        if path_exists(spark, path) and not spark.read.parquet(path).isEmpty():
+            raise ValueError(f"the shop is not new: {path} holds rows")
+
+    catalog = [(number, name, category, Decimal(price)) for number, (name, category, price) in enumerate(NEW_SHOP_CATALOG, 1)]
+    products = spark.createDataFrame(catalog, schemas.PRODUCTS)
+    no_orders = spark.createDataFrame([], schemas.STORE_ORDERS)
+    orders, lines = generate_orders(RetailSources(spark, source_dir).users, products, no_orders, n_orders, seed, as_of)
+    # Stored first: without ``as_of``, order times depend on when they are computed.
+    orders.write.parquet(f"{run}/orders")
+    orders = spark.read.parquet(f"{run}/orders").drop("line_count")
+    replace_tables({
+        paths["products"]: products,
+        paths["store_orders"]: orders.withColumn("updated_at", F.col("order_date")),
+        paths["order_items"]: lines,
+    })
+    shop = RetailSources(spark, target_dir)
+    names = shop.products.select("product_id", "product_name", "category")
+    return shop.store_orders.drop("updated_at").join(shop.order_items, "order_id").join(names, "product_id").select(
+        "order_id", "user_id", "order_date", "status", "total_amount",
+        "product_id", "product_name", "category", "quantity", "price_at_purchase",
+    )

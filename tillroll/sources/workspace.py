@@ -110,3 +110,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         raise
     log.info("replaced table %s (previous version kept at %s)", path, aside)
     return aside
+
+
+def replace_tables(tables: dict[str, DataFrame]) -> None:
+    """Replace several Parquet tables, named by their paths; if one fails, all are put back as they were."""
+    done: dict[str, tuple[SparkSession, str | None]] = {}
+    try:
+        for path, df in tables.items():
+            done[path] = df.sparkSession, replace_table(df, path)
+    except Exception:
+        for path, (spark, aside) in done.items():
+            rename_path(spark, path, f"{path}.__withdrawn-{uuid.uuid4().hex[:8]}")
+            if aside:
+                rename_path(spark, aside, path)
+        raise
