@@ -8,11 +8,11 @@ are compared in full: at least 0.8 of all their distinct runs must be common,
 and aligning the words within a band must leave at least 0.8 of them in place.
 Linked texts, directly or through others, form a class.
 
-Large groups are searched in two steps.  First every text is compared with two
-hubs of each of its groups: the text that shares the most with others, and the
-one that does so outside the first one's class.  Such texts lie in the middle of
-a group of variants, where most links are.  Further rounds take other hubs, for
-texts that are not in their hub's class yet, until a round finds no new link.
+Large groups are searched in two steps.  First every text is compared with the
+hub of its largest group: the text that shares the most with others.  Such texts
+lie in the middle of a group of variants, where most links are.  Further rounds
+take two hubs of different classes from every group, for texts that are not in
+their hub's class yet, until a round adds hardly any links.
 
 Then the groups that still hold several classes are searched in full.  Two
 similar texts must share a run among the rarest of each, so only texts that do,
@@ -36,6 +36,8 @@ from tillroll.sources.workspace import new_run_dir
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
+#: The search turns from hubs to whole groups after a round that adds at most this share of all links.
+FEW_LINKS = 0.01
 #: At similarity 0.8 two texts share an entry with probability 0.8 cubed; that none of these matches has odds of 1 to 90,000.
 ENTRIES, ENTRY_RUNS = 16, 3
 #: Hash values computed at once for a long text.
@@ -137,18 +139,22 @@ def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame
 
 
 def _pairs(shared: DataFrame, components: DataFrame | None, number: int) -> DataFrame:
-    """(a, b) of texts to compare in this round: every text with the hubs of its groups."""
+    """(a, b) of texts to compare in this round: every text with the hubs of its groups.
+
+    In the first round that is one hub of the text's largest group.
+    """
     rows = _with_components(shared, components)
     # Later rounds draw the hubs of each group anew, with chances that still grow with what a text shares.
     chance = F.pmod(F.xxhash64("node", "entry", F.lit(number)), F.lit(1 << 20)) if number else F.lit(1)
     hub = F.struct((F.col("shares") * chance).alias("rank"), *(F.col(c).alias(f"hub_{c}") for c in ("node", "n_runs")))
     firsts = rows.groupBy("entry", F.col("component").alias("hub_component")).agg(F.max(hub).alias("hub"))
     place = F.row_number().over(Window.partitionBy("entry").orderBy(F.desc("hub")))
-    hubs = firsts.withColumn("place", place).where("place <= 2").select("entry", "hub_component", "hub.*")
+    hubs = firsts.withColumn("place", place).where(F.col("place") <= (2 if number else 1))
+    hubs = hubs.select("entry", "hub_component", "hub.*")
     # Texts of too different lengths cannot align.
     shorter, longer = F.least("n_runs", "hub_n_runs") + RUN_WORDS, F.greatest("n_runs", "hub_n_runs") + RUN_WORDS
     return (
-        rows.join(hubs, "entry")
+        (rows if number else rows.where("entry = widest")).join(hubs, "entry")
         .where((F.col("component") != F.col("hub_component")) & (shorter >= SIMILARITY * longer - 1))
         .select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b"))
         .distinct()
@@ -160,7 +166,7 @@ def _remaining_pairs(
 ) -> DataFrame:
     """(a, b) of all texts that can still be similar, in groups of several components."""
     rows = _with_components(shared.select("node", "entry"), components)
-    # With two hubs, every two texts of a group of three have been compared.
+    # The last round took two hubs, so every two texts of a group of three have been compared.
     mixed = rows.groupBy("entry").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_texts = rows.join(mixed.where("n > 3 AND low < high").select("entry"), "entry").select("node", "component").distinct()
     runs = F.arrow_udf(distinct_runs, "array<bigint>")
@@ -226,7 +232,7 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     entries = texts.select("node", "n_runs", F.explode("entries").alias("entry"))
     several = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
     grouped = stored("grouped", entries.join(several, "entry"))
-    shares = grouped.groupBy("node").agg(F.sum("n").alias("shares"))
+    shares = grouped.groupBy("node").agg(F.sum("n").alias("shares"), F.max(F.struct("n", "entry"))["entry"].alias("widest"))
     shared = stored("shared", grouped.drop("n").join(shares, "node"))
     suspects = texts.join(shared.select("node").distinct(), "node").select("node", "doc_id", "text_a", "text_b")
     bodies = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), *identity).alias("d").join(
@@ -237,7 +243,7 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     words = stored("words", packed.dropDuplicates(["node"]))
 
     tried = components = None
-    number, last = 0, False
+    number, links, last = 0, 0, False
     while True:
         pairs = _remaining_pairs(shared, components, words, stored) if last else _pairs(shared, components, number)
         if tried is not None:
@@ -250,14 +256,15 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         compared = stored(f"compared_{number}", compared)
         tried = compared.select("a", "b") if tried is None else tried.unionAll(compared.select("a", "b"))
         found = compared.where("near").select("a", "b")
-        some = not found.isEmpty()
-        if some:
+        new = found.count()
+        links += new
+        if new:
             # Earlier links are held by the components they made.
-            links = found if components is None else found.unionAll(components.select("node", "component"))
-            components = connected_components(links, f"{run}/components_{number}")
+            graph = found if components is None else found.unionAll(components.select("node", "component"))
+            components = connected_components(graph, f"{run}/components_{number}")
         if last:
             break
-        number, last = number + 1, not some
+        number, last = number + 1, number > 0 and new <= FEW_LINKS * links
 
     classes = texts.select("text_a", "text_b", "doc_id", "node")
     if components is None:
