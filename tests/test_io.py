@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from tests.conftest import dec, ts
 from tests.retail_fixtures import write_golden_sources
 from tillroll import schemas
@@ -104,3 +106,11 @@ def test_one_csv_without_line_breaks_is_split(spark, tmp_path):
         assert sorted(split.collect()) == sorted(whole.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_timestamp_that_does_not_parse_stops_the_read(spark, tmp_path):
+    # Made-up export with one deliberately malformed time.
+    lines = ["order_id,product_name,category,quantity,price,order_date", "1,Mouse,Accessories,1,5,2024-01-01 10:00:00", "2,Mouse,Accessories,1,5,yesterday"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, str(tmp_path / "export.csv"), schemas.TRANSACTIONS).collect()
