@@ -48,14 +48,49 @@ def test_many_near_copies_form_one_class(spark):
 
 def test_near_pairs_in_a_family_with_a_shared_passage(spark):
     # Made-up texts: all share a passage too short to make them near; every two neighbours also share half of the rest.
-    shared = prose(4, 170)
-    pairs = [(prose(100 + i, 15), prose(1000 + i, 15), prose(2000 + i, 15)) for i in range(150)]
+    shared = prose(4, 140)
+    pairs = [(prose(100 + i, 30), prose(1000 + i, 30), prose(2000 + i, 30)) for i in range(150)]
     texts = [shared + common + own for common, *owns in pairs for own in owns]
     docs = spark.createDataFrame([(i, " ".join(words), "s") for i, words in enumerate(texts)], DOCS).repartition(8)
     found = {r.doc_id: r.class_id for r in near_duplicates.classify_documents(docs).collect()}
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def edit_distance(a: list[str], b: list[str]) -> int:
+    """The whole table of the textbook, row by row."""
+    row = list(range(len(b) + 1))
+    for i, word in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (word != other))
+    return row[-1]
+
+
+def test_edited_copies_against_brute_force(spark):
+    # Made-up texts: copies with 2 to 30 percent of their words replaced, dropped or doubled.
+    draw, texts = random.Random(11), []
+    for family in range(14):
+        base = prose(500 + family, draw.randrange(80, 140))
+        for share in (0, 0.02, 0.08, 0.14, 0.3):
+            edits = {"same": lambda w: [w], "new": lambda w: [f"e{draw.random()}"], "gone": lambda w: [], "twice": lambda w: [w, w]}
+            kinds = [draw.choice(["new", "gone", "twice"]) if draw.random() < share else "same" for _ in base]
+            texts.append([word for kind, w in zip(kinds, base, strict=True) for word in edits[kind](w)])
+    docs = spark.createDataFrame([(i, " ".join(words), "s") for i, words in enumerate(texts)], DOCS)
+    classes = {r.doc_id: r.class_id for r in near_duplicates.classify_documents(docs).collect()}
+    near = {
+        (i, j) for j in range(len(texts)) for i in range(j)
+        if edit_distance(texts[i], texts[j]) <= 0.2 * max(len(texts[i]), len(texts[j])) + 1e-9
+    }
+    assert len(near) > 50
+    assert sum(classes[i] == classes[j] for i, j in near) >= 0.9 * len(near)
+    # No class joins texts that brute force does not link, directly or through others.
+    linked = list(range(len(texts)))
+    for _ in texts:
+        for i, j in near:
+            linked[i] = linked[j] = min(linked[i], linked[j])
+    assert all(linked[i] == linked[classes[i]] for i in classes)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), new_run_dir(spark, "test"))

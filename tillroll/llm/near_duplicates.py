@@ -1,12 +1,12 @@
 """Near-duplicate documents by Order MinHash, verified by alignment.
 
 A text is a sequence of five-word runs, each labelled with how often it has
-occurred before.  For each of several hash functions the text keeps its three
-smallest labelled runs *in text order* as one sketch entry, so texts share an
-entry only if they share content in the same order.  Texts that share an entry
-are compared in full: at least 0.8 of all their distinct runs must be common,
-and aligning the words within a band must leave at least 0.8 of them in place.
-Linked texts, directly or through others, form a class.
+occurred before.  For each of several hash functions the text keeps its two smallest
+labelled runs *in text order* as one sketch entry, so texts share an entry only
+if they share content in the same order.  Texts that share an entry are aligned
+word by word: they are near if inserting, deleting or replacing at most a fifth
+of the longer one's words turns one into the other.  Linked texts, directly or
+through others, form a class.
 
 Large groups are searched in two steps.  First every text is compared with the
 hub of its largest group: the text that shares the most with others.  Such texts
@@ -14,10 +14,10 @@ lie in the middle of a group of variants, where most links are.  Further rounds
 take two hubs of different classes from every group, for texts that are not in
 their hub's class yet, until a round adds hardly any links.
 
-Then the groups that still hold several classes are searched in full.  Two
-similar texts must share a run among the rarest of each, so only texts that do,
-and are in different classes, are compared.  A passage that many texts share is
-not among their rarest runs unless it alone makes them similar.
+Then the groups that still hold several classes are searched in full.  Near texts
+have four of five words in common, so they share one of the rarest fifth of each.
+Only texts that do, and are in different classes, are compared.  A passage that
+many texts share is not among their rarest words unless it is most of the text.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: The search turns from hubs to whole groups after a round that adds at most this share of all links.
 FEW_LINKS = 0.01
-#: At similarity 0.8 two texts share an entry with probability 0.8 cubed; that none of these matches has odds of 1 to 90,000.
-ENTRIES, ENTRY_RUNS = 16, 3
+#: Of two long texts with a tenth of the words replaced, these entries miss 1 in 100; with 15% replaced, 1 in 8.
+ENTRIES, ENTRY_RUNS = 24, 2
+#: Alignments start with a band of this many words and widen it while the texts do not fit.
+NARROW_BAND = 16
 #: Hash values computed at once for a long text.
 _BLOCK = 1 << 20
 
@@ -55,12 +57,17 @@ def _occurrences(runs: np.ndarray) -> np.ndarray:
     return out
 
 
+def _labelled(runs: np.ndarray) -> np.ndarray:
+    """Runs told apart by how often they have occurred before."""
+    return scatter(runs + scatter(_occurrences(runs) + np.uint64(1)))
+
+
 def order_sketch(words: np.ndarray) -> np.ndarray:
     """The Order MinHash entries of a text's word hashes; none for a text without words."""
     runs = windows(words, RUN_WORDS)
     if not len(runs):
         return runs
-    labelled = scatter(runs + scatter(_occurrences(runs) + np.uint64(1)))
+    labelled = _labelled(runs)
     kept = min(ENTRY_RUNS, len(runs))
     seeds = scatter(np.arange(1, ENTRIES + 1, dtype=np.uint64))
     entries = seeds.copy()
@@ -100,14 +107,25 @@ def packed_words(texts: pa.Array) -> pa.Array:
     return in_slices(pack, texts)
 
 
+def _distinct_words(words: np.ndarray) -> np.ndarray:
+    """The words of a text in order, repeats told apart."""
+    return _labelled(words.astype(np.uint64))
+
+
 def near_duplicates(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two texts (word hashes) are similar in content and in order."""
-    runs_a, runs_b = np.unique(windows(a.astype(np.uint64), RUN_WORDS)), np.unique(windows(b.astype(np.uint64), RUN_WORDS))
-    common = len(np.intersect1d(runs_a, runs_b, assume_unique=True))
-    if common < SIMILARITY * (len(runs_a) + len(runs_b) - common):
+    """Whether at most a fifth of the longer text's words must be edited to get the other (word hashes)."""
+    longer = max(len(a), len(b))
+    most = int((1 - SIMILARITY) * longer + 1e-9)
+    # Far cheaper than an alignment, and it never rejects near texts.
+    common = len(np.intersect1d(_distinct_words(a), _distinct_words(b), assume_unique=True))
+    if common < longer - most:
         return False
-    most = int((1 - SIMILARITY) * max(len(a), len(b)) + 1e-9)
-    return edits_within(a.tolist(), b.tolist(), most) is not None
+    first, second, band = a.tolist(), b.tolist(), min(NARROW_BAND, most)
+    while edits_within(first, second, band) is None:
+        if band == most:
+            return False
+        band = min(4 * band, most)
+    return True
 
 
 def are_near(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -119,10 +137,10 @@ def are_near(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([near_duplicates(x, y) for x, y in zip(unpack(a), unpack(b), strict=True)], pa.bool_())
 
 
-def distinct_runs(packed: pa.Array) -> pa.Array:
-    """The distinct runs of packed words, as :func:`near_duplicates` counts them."""
-    found = [np.unique(windows(np.frombuffer(v.as_buffer(), "<u4").astype(np.uint64), RUN_WORDS)) for v in packed]
-    return pa.array([runs.view(np.int64) for runs in found], pa.list_(pa.int64()))
+def distinct_words(packed: pa.Array) -> pa.Array:
+    """The words in packed words, as :func:`near_duplicates` counts them."""
+    found = [_distinct_words(np.frombuffer(value.as_buffer(), "<u4")).view(np.int64) for value in packed]
+    return pa.array(found, pa.list_(pa.int64()))
 
 
 def _identity(text: str) -> tuple[Column, Column]:
@@ -169,38 +187,33 @@ def _remaining_pairs(
     # The last round took two hubs, so every two texts of a group of three have been compared.
     mixed = rows.groupBy("entry").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_texts = rows.join(mixed.where("n > 3 AND low < high").select("entry"), "entry").select("node", "component").distinct()
-    runs = F.arrow_udf(distinct_runs, "array<bigint>")
-    texts = open_texts.join(words, "node").select("node", "component", runs("words").alias("runs"))
-    each = stored("runs", texts.select("node", "component", F.size("runs").alias("size"), F.explode("runs").alias("run")))
-
-    # In order of rarity, "rest" runs of the text are left from this one on: no more can be shared if it is the first shared one.
-    counts = each.groupBy("run").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("node").orderBy("n", "run")
-    ranked = each.join(counts, "run").withColumn("rest", F.col("size") - F.row_number().over(order) + 1)
+    split = F.arrow_udf(distinct_words, "array<bigint>")
+    texts = open_texts.join(words, "node").select("node", "component", split("words").alias("list"))
+    each = stored("each", texts.select("node", "component", F.size("list").alias("size"), F.explode("list").alias("word")))
+
+    # In order of rarity, "rest" words of the text are left from this one on: no more can be shared if it is the first shared one.
+    counts = each.groupBy("word").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("node").orderBy("n", "word")
+    ranked = each.join(counts, "word").withColumn("rest", F.col("size") - F.row_number().over(order) + 1)
     rare = ranked.where((F.col("n") > 1) & (F.col("rest") >= SIMILARITY * F.col("size") - 1e-6))
-    rare = stored("rare", rare.select("run", "node", "component", "size", "rest"))
+    rare = stored("rare", rare.select("word", "node", "component", "size", "rest"))
 
-    # Two texts of different components are not both in the one that most texts with this run belong to.
-    held = rare.groupBy("run", "component").agg(F.count("*").alias("n"))
-    main = held.groupBy("run").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
-    rare = rare.join(main.where("components > 1").select("run", F.col("main.component").alias("main")), "run")
+    # Two texts of different components are not both in the one that most texts with this word belong to.
+    held = rare.groupBy("word", "component").agg(F.count("*").alias("n"))
+    main = held.groupBy("word").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+    rare = rare.join(main.where("components > 1").select("word", F.col("main.component").alias("main")), "word")
     rare = stored("candidates", rare.withColumn("stray", F.col("component") != F.col("main")).drop("main"))
 
-    share = SIMILARITY / (1 + SIMILARITY)
-    # The shorter text of a pair has to share more of its runs, so fewer of its rarest ones count.
-    short = rare.where(F.col("rest") >= 2 * share * F.col("size") - 1e-6)
-
     def joined(some: DataFrame, others: DataFrame) -> DataFrame:
-        needed = share * (F.col("s.size") + F.col("o.size")) - 1e-6
         return (
             some.alias("s")
-            .join(others.alias("o"), F.col("s.run") == F.col("o.run"))
+            .join(others.alias("o"), F.col("s.word") == F.col("o.word"))
             .where((F.col("s.component") != F.col("o.component")) & (F.col("s.size") <= F.col("o.size")))
-            .where(F.least("s.rest", "o.rest") >= needed)
+            .where(F.least("s.rest", "o.rest") >= SIMILARITY * F.col("o.size") - 1e-6)
             .select(F.least("s.node", "o.node").alias("a"), F.greatest("s.node", "o.node").alias("b"))
         )
 
-    return joined(short.where("stray"), rare).unionAll(joined(short.where("NOT stray"), rare.where("stray"))).distinct()
+    return joined(rare.where("stray"), rare).unionAll(joined(rare.where("NOT stray"), rare.where("stray"))).distinct()
 
 
 def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,7 +222,8 @@ def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ``class_id`` is the smallest key in the document's class.  Documents with
     equal texts always share a class.  A document without words stands alone
     in its class with those of exactly the same text; null counts as an empty
-    text.  Texts under five words are near only to texts of the same words.
+    text.  Texts under five words are near only to texts of the same words;
+    other short ones are found if they share a run of five.
     Keys may repeat.  An empty table gives no rows.
     """
     spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "near_duplicates")
