@@ -145,6 +145,26 @@ def test_masks_hit_every_overlap_with_two_replaced_words():
     assert set(index.hits(words, offsets)[:, 0].tolist()) == set(range(len(texts)))
 
 
+def test_benchmark_in_blocks_and_short_items(spark, monkeypatch):
+    long = [f"b{i}" for i in range(40)]
+    items = [(1, " ".join(long)), (2, "five words make this item"), (3, "lone"), (4, ""), (5, " ".join(long[20:]))]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = [
+        (1, "Here five words make this item whole."), (1, "Here five words make this item whole."), (1, "x " + " ".join(long)),
+        (2, "five words make this thing"), (3, None), (4, "a lone word"), (5, ""), (None, " ".join(long[:15])),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    results = []
+    for words in (decontamination.BLOCK_WORDS, 10):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", words)
+        rows = decontamination.find_benchmark_passages(docs, benchmark).collect()
+        results.append(sorted((str(r.doc_id), [tuple(o) for o in r.overlaps]) for r in rows))
+        assert sorted(r.doc_id for r in decontamination.drop_benchmark_passages(docs, benchmark).collect()) == [2, 3, 5]
+    assert results[0] == results[1] == [
+        ("1", [(1, 1, 41, 40), (5, 21, 41, 20)]), ("1", [(2, 1, 6, 5)]), ("4", [(3, 1, 2, 1)]), ("None", [(1, 0, 15, 15)]),
+    ]
+
+
 def test_benchmark_passages(spark):
     item = " ".join(f"w{i}" for i in range(20))
     replaced = item.replace("w5 ", "other ").replace("w14 ", "other ")

@@ -4,13 +4,13 @@ A spaced seed hashes only some positions of a short stretch of words, so a
 stretch with a replaced word at an ignored position still hashes alike.  Where
 a text and a benchmark item share a seed hash, the two are compared word by
 word at that offset, and the longest stretch in which at least four of five
-words agree counts as an overlap.
+words agree counts as an overlap.  An item too short for these seeds is hashed
+whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +41,10 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.replace_substring_regex(lowered, r"[^\pL\pM\pN\t-\r ]+", ""))
 
 
-def _seeds(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _seeds(words: np.ndarray, offsets: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the positions at which it fits into one text, and its hashes there."""
     ends = np.repeat(offsets[1:], np.diff(offsets))
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         count = max(0, len(words) - len(mask) + 1)
         hashed = np.full(count, number + 1, np.uint64)
         for place in (i for i, c in enumerate(mask) if c == "1"):
@@ -59,7 +59,15 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str | None]]) -> None:
         self.keys = [key for key, _ in items]
         self.words, self.offsets = plain_words(pa.array([text for _, text in items], pa.string()))
-        found = list(_seeds(self.words, self.offsets))
+        lengths = np.diff(self.offsets)
+        short = np.unique(lengths[(lengths > 0) & (lengths < min(map(len, MASKS)))])
+        self.masks = (*MASKS, *("1" * int(length) for length in short))
+        found = list(_seeds(self.words, self.offsets, self.masks))
+        # Whole items only, not every few words of the longer ones.
+        for number, length in enumerate(short, len(MASKS)):
+            places, hashed = found[number]
+            whole = lengths[np.searchsorted(self.offsets, places, "right") - 1] == length
+            found[number] = places[whole], hashed[whole]
         places = np.concatenate([p for p, _ in found])
         hashed = np.concatenate([h for _, h in found])
         order = np.argsort(hashed, kind="stable")
@@ -74,7 +82,7 @@ class BenchmarkIndex:
     def hits(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Distinct (text, item, offset of the item's first word in all words) where a seed agrees."""
         found = []
-        for places, hashed in _seeds(words, offsets):
+        for places, hashed in _seeds(words, offsets, self.masks):
             likely = self.filled[self._slot(hashed)]
             places, hashed = places[likely], hashed[likely]
             low, high = (np.searchsorted(self.hashes, hashed, side) for side in ("left", "right"))
@@ -149,25 +157,29 @@ def find_benchmark_passages(
     ``overlaps`` is an array of (item_id, start, end, same): the item, the
     word span in the document (from 0, end exclusive, words without
     punctuation) and how many of its words agree.  Documents without any are
-    left out.  Null and empty texts match nothing, and so do items of fewer
-    words than the shortest mask; repeated rows give repeated results.
+    left out.  Null and empty texts match nothing.  An item under 13 words must
+    occur whole, so one of a word or two is found wherever these stand.  Keys may
+    repeat; rows that repeat both key and text count once.
     """
-    key_type = benchmark.schema[item].dataType
-    # One pass over the documents for each block, so that a task holds one block at a time.
-    passes = [
-        docs.select(F.col(key).alias("doc_id"), _overlaps_with(index, text, key_type).alias("overlaps"))
-        .where(F.size("overlaps") > 0)
-        for index in _blocks(benchmark, item, item_text)
-    ]
-    if len(passes) == 1:
-        return passes[0]
-    return reduce(DataFrame.unionAll, passes).groupBy("doc_id").agg(F.flatten(F.collect_list("overlaps")).alias("overlaps"))
+    spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "decontamination")
+    key_type, parts = benchmark.schema[item].dataType, []
+    # One pass over the documents for each block, so that the driver and every task hold one block at a time.
+    for index in _blocks(benchmark, item, item_text):
+        overlaps = _overlaps_with(index, text, key_type).alias("overlaps")
+        found = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("version"), overlaps).where(F.size("overlaps") > 0)
+        parts.append(f"{run}/{len(parts)}")
+        found.dropDuplicates(["doc_id", "version"]).write.parquet(parts[-1])
+    together = F.array_sort(F.flatten(F.collect_list("overlaps"))).alias("overlaps")
+    return spark.read.parquet(*parts).groupBy("doc_id", "version").agg(together).drop("version")
 
 
 def drop_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
+    """The documents without any benchmark passage, with all their columns.
+
+    Null and empty texts stay, and so do repeated rows.  Nothing goes if the benchmark is empty.
+    """
     spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "decontamination")
     for number, index in enumerate(_blocks(benchmark, item, item_text)):
         if number:
