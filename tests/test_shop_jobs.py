@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.conftest import d, dec, ts
@@ -73,6 +75,13 @@ def test_a_sale_counts_around_every_price_change_near_it(spark, priced_shop):
     }
 
 
+def test_price_changes_are_never_copied_to_every_task(spark, priced_shop, capsys):
+    price_change_sales_effect(spark, priced_shop).explain()
+    plan = capsys.readouterr().out
+    # They grow with the shop, and each is repeated for the periods that it touches.
+    assert re.search(r"SortMergeJoin \[product_id#\w+, period#\w+\]", plan)
+
+
 def test_import_sets_malformed_lines_aside_and_loads_each_order_once(spark, tmp_path):
     # Made-up delivery with deliberately malformed values.
     header = "order_id,product_name,category,quantity,price,order_date\n"

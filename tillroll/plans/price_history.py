@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_completed
@@ -61,40 +61,42 @@ def price_changes(prices: DataFrame) -> DataFrame:
 def price_change_sales_effect(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
     """Completed units sold in the ``days`` before and after every price change.
 
-    Changes and sales meet by product and calendar day, so a best seller is
-    spread over its days, and a sale meets every change whose period it falls
-    in.  Sales of one moment are added up before they are sent.
+    Changes and sales meet by product and period of ``days`` days, so a best
+    seller is spread over its periods, and a sale meets every change near it.
+    Sales of one moment are added up before they are sent.
     """
     s = RetailSources(spark, source_dir)
-    changes = price_changes(s.product_prices)
     orders = s.store_orders.where(is_completed() & F.col("order_date").isNotNull()).select("order_id", "order_date")
+
+    def period(ts: str) -> Column:
+        return F.floor(F.unix_date(F.to_date(ts)) / days)
+
     sales = (
         s.order_items.select("order_id", "product_id", "quantity")
         .join(orders, "order_id")
         .groupBy("product_id", "order_date")
         .agg(F.sum("quantity").alias("units"))
-        .withColumn("day", F.to_date("order_date"))
+        .withColumn("period", period("order_date"))
     )
-    day = F.to_date("valid_from")
-    periods = changes.select("product_id", "valid_from", F.explode(F.sequence(F.date_sub(day, days), F.date_add(day, days))).alias("day"))
+    # A sale near a change lies in the change's own period or in one beside it.
+    own = period("valid_from")
+    changes = price_changes(s.product_prices).withColumn("period", F.explode(F.array(own - 1, own, own + 1)))
     start, end = (F.timestamp_add("DAY", F.lit(n), F.col("valid_from")) for n in (-days, days))
     sold = F.col("order_date")
-    effect = (
-        periods.join(sales, ["product_id", "day"])
-        .groupBy("product_id", "valid_from")
+
+    def units(within: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(within, F.col("units"))), F.lit(0)).cast("bigint").alias(name)
+
+    # Both sides grow with the shop: Spark underrates the repeated changes and would copy them to every task.
+    return (
+        changes.hint("merge")
+        .join(sales, ["product_id", "period"], "left")
+        .groupBy("product_id", "valid_from", "old_price", "new_price")
         .agg(
-            F.sum(F.when((sold >= start) & (sold < F.col("valid_from")), F.col("units"))).alias("before"),
-            F.sum(F.when((sold >= F.col("valid_from")) & (sold < end), F.col("units"))).alias("after"),
+            units((sold >= start) & (sold < F.col("valid_from")), "units_before"),
+            units((sold >= F.col("valid_from")) & (sold < end), "units_after"),
         )
     )
-    return changes.join(effect, ["product_id", "valid_from"], "left").select(
-        "product_id",
-        "valid_from",
-        "old_price",
-        "new_price",
-        F.coalesce("before", F.lit(0)).cast("bigint").alias("units_before"),
-        F.coalesce("after", F.lit(0)).cast("bigint").alias("units_after"),
-    )
 
 
 ORDER_LINE_PRICE_AUDIT_SQL = """
