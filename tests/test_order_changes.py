@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import permutations
 
 import pytest
@@ -20,7 +21,7 @@ from tillroll.plans.order_changes import (
 )
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import rename_path
-from tillroll.streaming.order_changes import start_order_change_stream
+from tillroll.streaming.order_changes import order_differences, start_order_change_stream
 from tillroll.streaming.reports import read_published
 
 JAN = "2024-01-{:02d} {}:00"
@@ -145,3 +146,17 @@ def test_streamed_report_follows_changes_across_restarts(spark, shop, tmp_path):
     ]
     # Nothing counts twice when changes are delivered again.
     assert arrive(CHANGES) == arrive([])
+
+
+def test_differences_of_a_batch_come_from_joins_alone(spark, capsys):
+    columns = "order_id bigint, change_id bigint, day int, cents bigint"
+    earlier = spark.createDataFrame([(1, 1, 10, 500), (1, 3, 11, 500), (2, 9, 10, 70), (3, 4, 10, 5), (4, 5, None, 0), (6, 1, 1, 1)], columns)
+    # Order 1 moves to another day, 2 is late, 3 no longer counts, 4 starts to count, 5 is new.
+    arrived = spark.createDataFrame([(1, 6, 12, 500), (2, 8, 11, 70), (3, 7, None, 5), (4, 10, 13, 20), (5, 11, 13, 0)], columns)
+    differences = order_differences(arrived, earlier)
+    assert sorted(tuple(r) for r in differences.collect()) == [
+        (1, -1, 11, 500), (1, 1, 12, 500), (3, -1, 10, 5), (4, 1, 13, 20), (5, 1, 13, 0),
+    ]
+    differences.explain()
+    # A call into Python for every order would take hours on a large shop.
+    assert not re.search("Pandas|Python|Arrow", capsys.readouterr().out)

@@ -1,25 +1,20 @@
 """The daily sales report, kept right while orders change after they arrive.
 
 The report is made of sums, so a change of an order is the difference between
-what its new version adds and what its earlier one added.  Spark's state store
-keeps the version of each order that counts; a batch therefore touches only the
-orders that it changes and their lines, never the orders received before.
+what its new version adds and what its earlier one added.  The newest version
+of each order in a batch is stored under the batch's number; a batch looks up
+the earlier versions of its own orders there, and their lines.
 
-The differences of each batch are stored per day and category under the batch's
-number.  A batch that is repeated after a stop writes the same differences
-again instead of adding them twice.
+The differences of each batch are stored per day and category, also under the
+batch's number.  A batch that is repeated after a stop writes the same versions
+and differences again instead of adding them twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll import schemas
 from tillroll.functions.columns import is_completed
@@ -28,43 +23,40 @@ from tillroll.operators.merge import replace_keys
 from tillroll.plans.daily_report import REPORT_COLUMNS
 from tillroll.plans.order_changes import not_removed
 
-_VERSION = "change_id bigint, counts boolean, day int, cents bigint"
+
+def order_versions(changes: DataFrame) -> DataFrame:
+    """What each change makes of its order: order_id, change_id, day and cents; day is null if the order does not count."""
+    counts = not_removed() & is_completed()
+    return changes.where("change_id IS NOT NULL AND order_id IS NOT NULL").select(
+        "order_id",
+        "change_id",
+        F.when(counts, F.unix_date(F.to_date("order_date"))).alias("day"),
+        F.coalesce(F.col("total_amount") * 100, F.lit(0)).cast("bigint").alias("cents"),
+    )
 
 
-def _follow_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an order adds to the report (sign 1) and no longer adds (sign -1) after its latest changes."""
-    before: tuple[Any, ...] = state.get if state.exists else (-1, False, 0, 0)
-    now = before
-    for batch in batches:
-        changes = batch["change_id"].to_numpy()
-        latest = changes.argmax()
-        if changes[latest] > now[0]:
-            now = tuple(batch[name].to_numpy()[latest].item() for name in ("change_id", "counts", "day", "cents"))
-    if now == before:
-        return
-    state.update(now)
-    if now[1:] != before[1:]:
-        rows = [(key[0], sign, day, cents) for sign, (_, counts, day, cents) in ((-1, before), (1, now)) if counts]
-        yield pd.DataFrame(rows, columns=["order_id", "sign", "day", "cents"])
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The version with the largest change_id of every order, in whatever order versions arrive."""
+    newest = (F.max_by(c, "change_id").alias(c) for c in ("day", "cents"))
+    return versions.groupBy("order_id").agg(F.max("change_id").alias("change_id"), *newest)
 
 
-def order_differences(changes: DataFrame) -> DataFrame:
-    """(order_id, sign, day, cents) by which a stream of changes alters the completed orders.
+def order_differences(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(order_id, sign, day, cents) by which ``arrived`` alters the completed orders.
 
-    An order's version with the largest change_id holds, in whatever order
-    versions arrive; copies and late versions alter nothing.
+    ``arrived`` has one version per order, ``earlier`` all those stored before.
+    sign is 1 for what an order adds to the report and -1 for what it no longer
+    adds.  Copies and late versions alter nothing.
     """
-    counts = not_removed() & is_completed() & F.col("order_date").isNotNull()
-    versions = changes.where("change_id IS NOT NULL AND order_id IS NOT NULL").select(
-        "order_id",
-        "change_id",
-        F.coalesce(counts, F.lit(False)).alias("counts"),
-        F.when(counts, F.unix_date(F.to_date("order_date"))).otherwise(0).alias("day"),
-        F.when(counts, F.coalesce(F.col("total_amount") * 100, F.lit(0))).otherwise(0).cast("bigint").alias("cents"),
-    )
-    return versions.groupBy("order_id").applyInPandasWithState(
-        _follow_order, "order_id bigint, sign int, day int, cents bigint", _VERSION, "update", GroupStateTimeout.NoTimeout
+    known = newest_versions(earlier.join(arrived.select("order_id"), "order_id", "left_semi"))
+    before = known.select("order_id", *(F.col(c).alias(f"{c}_before") for c in ("change_id", "day", "cents")))
+    newer = F.col("change_id_before").isNull() | (F.col("change_id") > F.col("change_id_before"))
+    same = F.col("day").eqNullSafe(F.col("day_before")) & F.col("cents").eqNullSafe(F.col("cents_before"))
+    sides = F.array(
+        F.struct(F.lit(-1).alias("sign"), F.col("day_before").alias("day"), F.col("cents_before").alias("cents")),
+        F.struct(F.lit(1).alias("sign"), "day", "cents"),
     )
+    return arrived.join(before, "order_id", "left").where(newer & ~same).select("order_id", F.inline(sides)).where("day IS NOT NULL")
 
 
 def report_differences(orders: DataFrame, items: DataFrame, products: DataFrame, best_sellers: list | None = None) -> DataFrame:
@@ -121,18 +113,21 @@ def start_order_change_stream(
     """Maintain the daily sales report at ``report_path`` from arriving files of the change feed.
 
     ``items`` and ``products`` are tables that do not change meanwhile.
-    ``state_dir`` holds the differences of each batch: a row per day and
-    category that it touched.  Changes count however late they arrive, and a day
-    that loses its last completed order loses its row.
+    ``state_dir`` holds, for each batch, a small row per order that it changed
+    and one per day and category that it touched.  Changes count however late
+    they arrive, and a day that loses its last completed order loses its row.
     """
     stream = spark.readStream.schema(schemas.ORDER_CHANGES).option("maxFilesPerTrigger", files_per_batch).parquet(changes_dir)
-    stored = f"{state_dir.rstrip('/')}/differences"
+    stored, versions = (f"{state_dir.rstrip('/')}/{name}" for name in ("differences", "versions"))
     best_sellers = hot_keys(items.select("product_id"), "product_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session, orders_path = batch.sparkSession, f"{state_dir.rstrip('/')}/orders/batch_id={batch_id}"
-        # Written first: every read of the batch would run the stateful step again.
-        batch.write.mode("overwrite").parquet(orders_path)
+        newest_versions(batch).write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
+        received = session.read.parquet(versions)
+        arrived, earlier = (received.where(F.col("batch_id") == batch_id), received.where(F.col("batch_id") < batch_id))
+        # Written first, as the lines are looked up for them and then joined to them.
+        order_differences(arrived.drop("batch_id"), earlier).write.mode("overwrite").parquet(orders_path)
         orders = session.read.parquet(orders_path)
         here = f"{stored}/batch_id={batch_id}"
         report_differences(orders, items, products, best_sellers).write.mode("overwrite").parquet(here)
@@ -141,6 +136,6 @@ def start_order_change_stream(
             on_these_days = session.read.parquet(stored).join(touched, "report_date", "left_semi")
             replace_keys(report_from_differences(on_these_days), touched, report_path, "report_date")
 
-    writer = order_differences(stream).writeStream.outputMode("update").foreachBatch(publish)
+    writer = order_versions(stream).writeStream.outputMode("append").foreachBatch(publish)
     writer = writer.option("checkpointLocation", checkpoint_dir).queryName("order_change_stream")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
