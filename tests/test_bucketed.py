@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillroll.operators.partitioning import TASK_ROWS, partition_count, spread_by
 from tillroll.plans import daily_report
 from tillroll.sources.tables import RetailSources, write_bucketed_tables
 
@@ -25,3 +26,11 @@ def test_bucketed_sources_give_same_report_without_join_shuffle(spark, sf001, tm
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_more_rows_give_more_tasks_not_larger_ones(spark):
+    rows, lines = 40 * TASK_ROWS, spark.range(100).withColumnRenamed("id", "order_id")
+    spread = spread_by(lines, rows, "order_id")
+    assert partition_count(spread) == 40
+    # Grouping keeps these tasks, so none of them sees more rows.
+    assert partition_count(spread.groupBy("order_id").count()) == 40

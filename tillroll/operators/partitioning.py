@@ -11,6 +11,22 @@ def spread_evenly(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
+#: Rows that one task groups or sorts at a time: small enough for any executor.
+TASK_ROWS = 500_000
+
+
+def spread_by(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into as many partitions as ``rows`` rows need.
+
+    Grouping by ``keys`` afterwards needs no further shuffle, and the memory of
+    a task stays the same however large the table is.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-rows // TASK_ROWS)
+    # A small table is left to Spark, which joins partitions that are nearly empty.
+    return df.repartition(max(wanted, least), *keys) if wanted > 1 else df.repartition(*keys)
+
+
 def partition_count(df: DataFrame) -> int:
     """Number of partitions the frame's plan produces."""
     return df.rdd.getNumPartitions()

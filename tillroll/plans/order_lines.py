@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.operators.partitioning import spread_by
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import new_run_dir, replace_table
 
@@ -25,10 +26,13 @@ def repeated_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     only the second sum is the order's total, and ``unclear`` if neither is.
     """
     # Counting equal lines first keeps a very long order from filling one task.
-    sets = items.groupBy(*_LINE).agg(F.count("*").alias("n"))
+    # Most lines are unique, so they are dealt out before they are counted.
+    rows = items.count()
+    sets = spread_by(items, rows, *_LINE).groupBy(*_LINE).agg(F.count("*").alias("n"))
     price = F.coalesce("price_at_purchase", F.lit(0))
     sums = (
-        sets.groupBy("order_id")
+        spread_by(sets, rows, "order_id")
+        .groupBy("order_id")
         .agg(
             F.sum(price * F.col("n")).cast("decimal(28,2)").alias("with_repeats"),
             F.sum(price).cast("decimal(28,2)").alias("without_repeats"),
