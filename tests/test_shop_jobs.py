@@ -13,7 +13,7 @@ from tillroll.plans.customers import active_buyers_trailing, buyer_reactivation_
 from tillroll.plans.order_lines import order_lines_without_resends
 from tillroll.plans.price_history import order_line_price_audit, price_change_sales_effect
 from tillroll.plans.publishing import import_transactions, publish_checked_report
-from tillroll.plans.sales import revenue_change_drivers, sales_dashboard_totals
+from tillroll.plans.sales import _first_seen, revenue_change_drivers, sales_dashboard_totals
 from tillroll.plans.seed import fill_new_shop
 from tillroll.plans.validation import build_and_validate_report
 from tillroll.sources.workspace import replace_tables
@@ -210,3 +210,15 @@ def test_dashboard_levels_add_up(spark, sales_shop):
         ("product", None, "Kitchen", 1): (10, dec("134.00"), 4, 2), ("product", None, "Kitchen", 3): (1, dec("8.00"), 1, 1),
         ("product", None, None, 2): (1, dec("5.00"), 1, 1),
     }
+
+
+def test_each_buyer_counts_where_a_level_sees_them_first(spark):
+    schema = "user_id bigint, month date, category string, product_id bigint"
+    jan, feb = d("2024-01-01"), d("2024-02-01")
+    sold = spark.createDataFrame([(7, jan, None, 1), (7, jan, "A", 2), (7, feb, "A", 2), (7, feb, "A", 2), (8, feb, "A", 3), (None, jan, "A", 2)], schema)
+    seen = _first_seen(sold, "user_id", 6)
+    # One row per month and product, however many buyers there are, and the flags add up to distinct buyers.
+    assert seen.count() == 4
+    totals = seen.groupBy().sum().first().asDict()
+    got = {level: totals[f"sum(user_id_{level})"] for level in ("all", "category", "product", "all_month", "category_month", "product_month")}
+    assert got == {"all": 2, "category": 3, "product": 3, "all_month": 3, "category_month": 4, "product_month": 4}

@@ -11,11 +11,14 @@ and only those sums meet the catalog, so no join key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import day_of, is_completed, month_of, sum_or_zero
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.partitioning import spread_by
 from tillroll.sources.tables import RetailSources
 from tillroll.sources.workspace import new_run_dir, replace_table
 
@@ -309,33 +312,76 @@ FROM c
 """
 
 
+_SOLD = ["month", "category", "product_id"]
+# The levels of the dashboard: what their totals are grouped by, besides the month.
+_LEVELS = {"all": [], "category": ["category"], "product": ["category", "product_id"]}
+
+
+def _first_seen(sold: DataFrame, member: str, rows: int) -> DataFrame:
+    """Per month, category and product, how many ``member`` values each level counts there.
+
+    A member that occurs in several places of a level counts at the first of
+    them only, so these numbers add up to distinct counts: ``<member>_<level>``
+    for the whole period and ``<member>_<level>_month`` within each month.
+    """
+    seen = spread_by(sold.where(F.col(member).isNotNull()).select(member, *_SOLD), rows, member)
+    by_month = Window.partitionBy(member).orderBy("month", "category", "product_id")
+    by_level = Window.partitionBy(member).orderBy("category", "product_id", "month")
+
+    def first(columns: list[str], order) -> Column:
+        here, before = F.struct(F.lit(1), *columns), F.lag(F.struct(F.lit(1), *columns)).over(order)
+        return (~here.eqNullSafe(before)).cast("int")
+
+    seen = seen.withColumns({f"{member}_{level}_month": first(["month", *columns], by_month) for level, columns in _LEVELS.items()})
+    seen = seen.withColumns({f"{member}_{level}": first(columns, by_level) for level, columns in _LEVELS.items()})
+    return seen.groupBy(*_SOLD).agg(*(F.sum(c).alias(c) for c in seen.columns if c.startswith(f"{member}_")))
+
+
 def sales_dashboard_totals(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
     """Totals of completed sales for the shop, each category and each product, per month and for the whole period.
 
-    All levels come from one pass over the joined lines and go to one table,
-    which replaces the earlier one.
+    Sales are added up per month and product before they are repeated for every
+    level.  All levels go to one table, which replaces the earlier one.
     """
-    s = RetailSources(spark, source_dir)
+    s, run = RetailSources(spark, source_dir), new_run_dir(spark, "sales_dashboard_totals")
     orders = s.store_orders.where(is_completed() & F.col("order_date").isNotNull())
     orders = orders.select("order_id", "user_id", month_of("order_date").alias("month"))
+    rows = s.order_items.count()
     lines = lookup_join(
-        s.order_items.join(orders, "order_id"), s.products.select("product_id", "category"), "product_id",
+        spread_by(s.order_items, rows, "order_id").join(orders, "order_id"), s.products.select("product_id", "category"), "product_id",
         key_source=s.order_items.select("product_id"),
     )
-    # Lines of one product in one order are added up before they are repeated for every level.
-    sold = lines.groupBy("month", "category", "product_id", "order_id", "user_id").agg(
-        F.sum("quantity").alias("units"), F.sum("price_at_purchase").alias("revenue")
+    lines.select(*_SOLD, "order_id", "user_id", "quantity", "price_at_purchase").write.parquet(f"{run}/lines")
+    sold = spark.read.parquet(f"{run}/lines")
+    sums = sold.groupBy(*_SOLD).agg(F.sum("quantity").alias("units"), F.sum("price_at_purchase").alias("revenue"))
+    # One account can hold a large share of all orders, but buys a product in a month only once here.
+    buyers = spread_by(sold.select("user_id", *_SOLD), rows, "user_id", *_SOLD).distinct()
+    parts = [sums, _first_seen(sold, "order_id", rows), _first_seen(buyers, "user_id", rows)]
+    monthly = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def members(member: str) -> Column:
+        counts = [
+            F.when((F.col("whole") == whole) & (F.col("level") == level), F.col(f"{member}_{level}{suffix}"))
+            for level in _LEVELS for whole, suffix in ((0, "_month"), (1, ""))
+        ]
+        return F.coalesce(*counts, F.lit(0))
+
+    sets = [[*month, *columns] for columns in _LEVELS.values() for month in (["month"], [])]
+    level = F.when(F.grouping("category") == 1, "all").when(F.grouping("product_id") == 1, "category").otherwise("product")
+    added = [c for c in monthly.columns if c not in _SOLD]
+    totals = monthly.groupingSets(sets, *_SOLD).agg(
+        level.alias("level"), F.grouping("month").alias("whole"), *(F.sum(c).alias(c) for c in added)
     )
-    levels = [["month", *level] for level in ([], ["category"], ["category", "product_id"])]
-    totals = sold.groupingSets([*levels, *(level[1:] for level in levels)], "month", "category", "product_id").agg(
-        F.when(F.grouping("category") == 1, "all").when(F.grouping("product_id") == 1, "category").otherwise("product").alias("level"),
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("buyers"),
+    totals = totals.select(
+        "level",
+        *_SOLD,
+        F.coalesce("units", F.lit(0)).alias("units"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        members("order_id").alias("orders"),
+        members("user_id").alias("buyers"),
     )
-    target_path = target_path or new_run_dir(spark, "sales_dashboard_totals") + "/sales_dashboard_totals"
-    replace_table(totals.select("level", "month", "category", "product_id", "units", "revenue", "orders", "buyers"), target_path)
+    target_path = target_path or f"{run}/sales_dashboard_totals"
+    replace_table(totals, target_path)
     return spark.read.parquet(target_path)
 
 
