@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,20 @@ def test_token_records_round_trip(spark):
     assert sorted(r.doc_id for r in some.collect()) == [3, 9]
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
+    texts = ["naïveté naïveté, naïveté!", None, "", f"{letters} {letters[::-1]}. İI Σας, don't ª² e\u0301t", " A  b\n"]
+    encoder = token_records.WordEncoder(open(path, encoding="utf-8").read())
+    assert len(list(encoder.encode(pa.array(texts[:1])))) == 1
+    assert set(encoder.now) - {b""} == {"naïveté".encode(), b",", b"!"}
+    encode = Tokenizer.from_file(path).encode
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == encode(text or "", add_special_tokens=False).ids
+
+
 def test_damaged_record_is_refused():
     record = token_records.frame(b"\x02payload")
     assert token_records.unframe(record) == b"\x02payload"

@@ -18,10 +18,12 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from tillroll.llm.files import FolderReader, by_file, new_file
 
 #: Distinct pieces whose ids a worker keeps, twice: the current generation and the one before.
 CACHED_PIECES = 500_000
+#: Texts encoded at once.
+ENCODED_ROWS = 5000
 #: Marks that often follow a word.
 _MARKS = b".,:;!?*$%&#"
 
@@ -39,7 +43,8 @@ class WordEncoder:
     Right for tokenizers that drop white space and never join what it
     separates, such as BPE with word ends.  If the tokenizer ignores case, or
     cuts between a word and the marks after it, words that differ only in
-    these are encoded once too.
+    these are encoded once too.  Words of Latin letters go straight to the
+    tokenizer's model if its earlier steps spell each letter by itself.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -47,48 +52,80 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        normal, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = self.tokenizer.normalizer
         self.folds = normal is not None and normal.normalize_str("AZ") == "az"
-        self.cuts = cutter is not None and all(len(cutter.pre_tokenize_str(f"a{chr(m)}")) == 2 for m in _MARKS)
+        self.spelling = self._letters()
+        self.letters = frozenset(map(chr, self.spelling))
+        ends = {"a", *self.letters}
+        self.cuts = all(len(self._spelled(letter + chr(mark))) == 2 for letter in ends for mark in _MARKS)
+        self.accented = frozenset(letter.encode() for letter in self.letters if self.cuts and not letter.isascii())
+        self.model = self.tokenizer.model
         self.now: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
-    def _words(self, text: bytes) -> list[bytes]:
+    def _spelled(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normal, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normal is None else normal.normalize_str(text)
+        return [text] if cutter is None else [piece for piece, _ in cutter.pre_tokenize_str(text)]
+
+    def _letters(self) -> dict[int, str]:
+        """How the model gets to see each Latin letter; empty if that depends on the letters around it."""
+        alone = {letter: self._spelled(letter) for letter in map(chr, range(0x250)) if letter.isalpha()}
+        single = {letter: pieces[0] for letter, pieces in alone.items() if len(pieces) == 1}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if self._spelled("".join(single)) != ["".join(single.values())] or any(t.content.isalpha() for t in added):
+            return {}
+        return {ord(letter): piece for letter, piece in single.items()}
+
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """Texts in small letters, where case makes no difference."""
+        if not self.folds:
+            return texts
         # Special tokens are matched in their own case, and an accent on its own may join a small letter only.
-        exact = not self.folds or b"<|" in text or b"\xcc" in text or b"\xcd" in text
-        return (text if exact else text.lower()).split()
+        raw = texts.cast(pa.binary())
+        exact = reduce(pc.or_, (pc.match_substring(raw, part) for part in (b"<|", b"\xcc", b"\xcd")))
+        return pc.if_else(exact, texts, pc.ascii_lower(texts))
 
     def _cut(self, word: bytes) -> tuple[bytes, bytes]:
         """The word and the marks after it, if they are encoded apart."""
         stem = word.rstrip(_MARKS) if self.cuts else word
-        return (stem, word[len(stem) :]) if stem[-1:].isalpha() else (word, b"")
+        return (stem, word[len(stem) :]) if stem[-1:].isalpha() or stem[-2:] in self.accented else (word, b"")
 
     def _learn(self, pieces: set[bytes]) -> None:
         """Make sure that ``now`` has the ids of all pieces."""
         if len(self.now) > CACHED_PIECES:
             self.now, self.before = {b"": b""}, self.now
-        new = []
+        new, width = [], self.width
         for piece in pieces:
-            if piece not in self.now:
-                ids = self.before.get(piece)
-                if ids is None:
-                    new.append(piece)
-                else:
-                    self.now[piece] = ids
-        encoded = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        letter = "H" if self.width == 2 else "I"
-        for piece, found in zip(new, encoded, strict=True):
-            ids = found.ids
-            self.now[piece] = struct.pack(f"<{len(ids)}{letter}", *ids)
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each UTF-8 text, little-endian, ``width`` bytes each."""
-        split = [self._words(text) for text in texts]
-        cut = {word: self._cut(word) for word in set().union(*split)}
-        self._learn({piece for pair in cut.values() for piece in pair})
-        known = {word: self.now[stem] + self.now[marks] for word, (stem, marks) in cut.items()}
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+            if piece in self.now:
+                continue
+            ids = self.before.get(piece)
+            if ids is None:
+                text = piece.decode()
+                if not self.letters.issuperset(text):
+                    new.append(text)
+                    continue
+                tokens = self.model.tokenize(text.translate(self.spelling))
+                ids = b"".join([token.id.to_bytes(width, "little") for token in tokens])
+            self.now[piece] = ids
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        for text, found in zip(new, encoded, strict=True):
+            self.now[text.encode()] = b"".join([i.to_bytes(width, "little") for i in found.ids])
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text, little-endian, ``width`` bytes each; none for null."""
+        split = pc.ascii_split_whitespace(self._folded(pc.fill_null(texts, "")))
+        words = split.flatten().dictionary_encode()
+        cut = [self._cut(word) for word in words.dictionary.cast(pa.binary()).to_pylist()]
+        self._learn({piece for pair in cut for piece in pair})
+        known = pa.array([self.now[stem] + self.now[marks] for stem, marks in cut], pa.large_binary())
+        ids = known.take(words.indices)
+        ends = np.concatenate(([0], np.cumsum(np.asarray(pc.binary_length(ids)))))
+        ends = ends[np.concatenate(([0], np.cumsum(np.asarray(pc.list_value_length(split)))))].tolist()
+        together = memoryview(ids.buffers()[2] or b"")
+        for first, end in pairwise(ends):
+            yield bytes(together[first:end])
 
 
 @lru_cache(maxsize=1)
@@ -142,11 +179,10 @@ def write_token_records(
         for batch in batches:
             if out is None:
                 name, out = new_file(records, ".records")
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                texts = [value or b"" for value in part.column(1).cast(pa.binary()).to_pylist()]
+            for first in range(0, batch.num_rows, ENCODED_ROWS):
+                part = batch.slice(first, ENCODED_ROWS)
                 rows = []
-                for ids in encoder.encode(texts):
+                for ids in encoder.encode(part.column(1)):
                     record = frame(head + ids + end)
                     out.write(record)
                     n_tokens = len(ids) // encoder.width + 1
