@@ -57,6 +57,14 @@ def test_near_pairs_in_a_family_with_a_shared_passage(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_texts_that_share_many_rare_words_are_paired_once(spark):
+    # Made-up texts of 100 words: all share the words 0 to 19 except one each, and every text is a class of its own.
+    rows = [(word, node, node, 100, 100 - word, node > 0) for node in range(20) for word in range(20) if word != node]
+    rare = spark.createDataFrame(rows, "word bigint, node bigint, component bigint, size int, rest int, stray boolean")
+    found = near_duplicates._pairs_by_words(near_duplicates._with_words_before(rare))
+    assert sorted((r.a, r.b) for r in found.collect()) == [(a, b) for a in range(20) for b in range(a + 1, 20)]
+
+
 def edit_distance(a: list[str], b: list[str]) -> int:
     """The whole table of the textbook, row by row."""
     row = list(range(len(b) + 1))

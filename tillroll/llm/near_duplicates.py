@@ -42,6 +42,8 @@ FEW_LINKS = 0.01
 ENTRIES, ENTRY_RUNS = 24, 2
 #: Alignments start with a band of this many words and widen it while the texts do not fit.
 NARROW_BAND = 16
+#: Two texts that share one of this many words before a word have been paired by it.
+LOOK_BACK = 16
 #: Hash values computed at once for a long text.
 _BLOCK = 1 << 20
 
@@ -202,18 +204,34 @@ def _remaining_pairs(
     held = rare.groupBy("word", "component").agg(F.count("*").alias("n"))
     main = held.groupBy("word").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
     rare = rare.join(main.where("components > 1").select("word", F.col("main.component").alias("main")), "word")
-    rare = stored("candidates", rare.withColumn("stray", F.col("component") != F.col("main")).drop("main"))
+    rare = rare.withColumn("stray", F.col("component") != F.col("main")).drop("main")
+    return _pairs_by_words(stored("candidates", _with_words_before(rare))).distinct()
+
+
+def _with_words_before(rare: DataFrame) -> DataFrame:
+    """``rare`` with the last words that stand before each one in its text's order of rarity."""
+    before = Window.partitionBy("node").orderBy(F.desc("rest")).rowsBetween(-LOOK_BACK, -1)
+    return rare.withColumn("before", F.collect_list("word").over(before))
+
+
+def _pairs_by_words(rare: DataFrame) -> DataFrame:
+    """(a, b) of texts of different components that share a rare word and can still be similar.
+
+    Variants of one text share long runs of words.  Only the first word of a
+    run pairs them, so a pair seldom comes twice.
+    """
 
     def joined(some: DataFrame, others: DataFrame) -> DataFrame:
         return (
             some.alias("s")
             .join(others.alias("o"), F.col("s.word") == F.col("o.word"))
-            .where((F.col("s.component") != F.col("o.component")) & (F.col("s.size") <= F.col("o.size")))
+            .where((F.col("s.component") != F.col("o.component")) & (F.struct("s.size", "s.node") < F.struct("o.size", "o.node")))
             .where(F.least("s.rest", "o.rest") >= SIMILARITY * F.col("o.size") - 1e-6)
+            .where(~F.arrays_overlap("s.before", "o.before"))
             .select(F.least("s.node", "o.node").alias("a"), F.greatest("s.node", "o.node").alias("b"))
         )
 
-    return joined(rare.where("stray"), rare).unionAll(joined(rare.where("NOT stray"), rare.where("stray"))).distinct()
+    return joined(rare.where("stray"), rare).unionAll(joined(rare.where("NOT stray"), rare.where("stray")))
 
 
 def classify_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
