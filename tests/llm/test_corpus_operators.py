@@ -202,6 +202,22 @@ def test_token_records_round_trip(spark):
     assert sorted(r.doc_id for r in some.collect()) == [3, 9]
 
 
+def test_workers_keep_no_words_after_token_records_are_written(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 50)), "s") for i in range(40)], DOCS)
+    token_records.write_token_records(docs, new_run_dir(spark, "tokens"), path, 2)
+    with open(path, encoding="utf-8") as file:
+        tokenizer = file.read()
+
+    def kept(batches):
+        encoder = token_records._encoder(tokenizer)
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([len(encoder.now) + len(encoder.before)], pa.int64())})
+
+    # Spark gives these tasks to the workers that wrote the records.
+    assert {r.n for r in spark.range(0, 8, 1, 4).mapInArrow(kept, "n bigint").collect()} == {0}
+
+
 def test_words_are_encoded_once_whatever_marks_follow():
     from tokenizers import Tokenizer
 

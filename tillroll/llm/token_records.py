@@ -127,9 +127,15 @@ class WordEncoder:
         for first, end in pairwise(ends):
             yield bytes(together[first:end])
 
+    def forget(self) -> None:
+        """Drop the ids of all pieces; the tokenizer stays ready."""
+        self.now, self.before = {}, {}
+        pa.default_memory_pool().release_unused()
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> WordEncoder:
+    """The worker's encoder.  It outlives the task, which therefore forgets what it learnt."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer)
 
@@ -194,6 +200,7 @@ def write_token_records(
                     [part.column(0), *columns[:2], files, *columns[2:]],
                     names=["doc_id", "start", "n_tokens", "file", "offset", "length"],
                 )
+        encoder.forget()
         if out is not None:
             out.close()
 

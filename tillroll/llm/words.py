@@ -57,4 +57,6 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
 def in_slices(measure: Callable[[pa.Array], pa.Array], texts: pa.Array, rows: int = 1000) -> pa.Array:
     """``measure`` of a column, taken some rows at a time to bound a task's working memory."""
     parts = [measure(texts.slice(start, rows)) for start in range(0, len(texts), rows)]
+    # Workers are used again; what Arrow keeps for later would add to the memory of the next job.
+    pa.default_memory_pool().release_unused()
     return pa.concat_arrays(parts) if parts else measure(texts)
